@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def ntz(value: dt.datetime | dt.date) -> Column:
@@ -51,7 +51,7 @@ def parse_iso_utc(text: Column) -> Column:
 def epoch_millis_or_iso(text: Column) -> Column:
     """Epoch milliseconds (number or digit text) or ISO text as UTC wall time; anything else NULL."""
     digits = text.rlike(r"^[0-9]{1,15}$")
-    millis = F.timestamp_add("MILLISECOND", text.cast("long"), _EPOCH)
+    millis = F.timestamp_add("MILLISECOND", text.cast("long"), ntz(_EPOCH))
     return F.when(digits, millis).otherwise(parse_iso_utc(text))
 
 

@@ -6,7 +6,7 @@ small lookup tables (rates, funnel steps) are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crestline import settings as S
@@ -109,10 +109,24 @@ def gmv_in_usd(staged: DataFrame, rates: DataFrame) -> DataFrame:
 def gmv_cohort_benchmark(shops: DataFrame, gmv: DataFrame) -> DataFrame:
     """GMV against the mean of all shops; initial GMV against the mean of the install month."""
     base = gmv.join(shops.select("shop_subdomain", "cohort_month"), "shop_subdomain")
-    # A single-row aggregate and a per-month aggregate: both bounded, both broadcast.
-    overall = base.agg(F.avg("gmv_usd").alias("_all_mean"))
-    monthly = base.groupBy("cohort_month").agg(F.avg("initial_gmv_usd").alias("_cohort_mean"))
-    joined = base.crossJoin(F.broadcast(overall)).join(F.broadcast(monthly), "cohort_month", "left")
+    # One row per install month: the overall mean is folded from the monthly sums, so both
+    # means come from one small table that broadcasts back.
+    monthly = base.groupBy("cohort_month").agg(
+        F.sum("gmv_usd").alias("_s"),
+        F.count("gmv_usd").alias("_n"),
+        F.avg("initial_gmv_usd").alias("_cohort_mean"),
+    )
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    means = monthly.select(
+        "cohort_month",
+        "_cohort_mean",
+        (F.sum("_s").over(everything) / F.sum("_n").over(everything)).alias("_all_mean"),
+    )
+    joined = base.join(
+        F.broadcast(means).withColumnRenamed("cohort_month", "_cm"),
+        base["cohort_month"].eqNullSafe(F.col("_cm")),
+        "left",
+    )
 
     def vs(value: str, mean: str) -> Column:
         return F.when(F.col(mean) != 0, F.col(value) / F.col(mean) - 1)

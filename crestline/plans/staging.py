@@ -309,3 +309,12 @@ def stg_profiles(profiles: DataFrame, rates: DataFrame, s: Settings) -> DataFram
         F.least(*installs).alias("first_installed_at"),
         *[app_owned(stem).alias(f"has_{app}") for app, stem in S.SIBLING_APPS],
     )
+
+
+def workflow_soft_delete_split(workflows: DataFrame) -> DataFrame:
+    """Live, deleted and unflagged workflow counts per shop; a NULL flag is in neither split."""
+    return workflows.groupBy("shop_subdomain").agg(
+        F.count_if(F.col("is_deleted") == F.lit(False)).alias("live"),
+        F.count_if(F.col("is_deleted") == F.lit(True)).alias("deleted"),
+        F.count_if(F.col("is_deleted").isNull()).alias("unflagged"),
+    )

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.plans import marts, shop_features, staging
+from crestline.plans import attribution, marts, products, quality, revenue, shop_features, staging, tasks
 from crestline.settings import Settings
 from crestline.sources import seeds
 from crestline.sources.tables import Sources
@@ -177,3 +177,168 @@ class Workspace:
             self.first_workflow_profile,
             self.virtual_plan,
         )
+
+    # tasks ------------------------------------------------------------------
+    @cached_property
+    def parsed_tasks(self) -> DataFrame:
+        return tasks.parsed_tasks(self.raw("run_tasks"))
+
+    @cached_property
+    def classified_tasks(self) -> DataFrame:
+        return tasks.classify_tasks(self.parsed_tasks)
+
+    @cached_property
+    def billable_tasks(self) -> DataFrame:
+        return tasks.billable_tasks(self.classified_tasks)
+
+    @cached_property
+    def workflow_runs(self) -> DataFrame:
+        return tasks.workflow_runs(self.parsed_tasks)
+
+    @cached_property
+    def task_metadata(self) -> DataFrame:
+        return tasks.task_metadata(self.raw("run_tasks"))
+
+    @cached_property
+    def nth_billable_run(self) -> DataFrame:
+        return tasks.nth_billable_run(self.classified_tasks, self.settings.activation_runs)
+
+    @cached_property
+    def shop_trailing_usage(self) -> DataFrame:
+        return tasks.shop_trailing_usage(self.classified_tasks, self.settings)
+
+    @cached_property
+    def workflow_run_facts(self) -> DataFrame:
+        return tasks.workflow_run_facts(self.raw("workflows"), self.raw("workflow_steps"), self.classified_tasks)
+
+    # attribution ------------------------------------------------------------
+    @cached_property
+    def campaign_param_decode(self) -> DataFrame:
+        return attribution.campaign_param_decode(self.raw("page_views"))
+
+    @cached_property
+    def referrer_channels(self) -> DataFrame:
+        return attribution.referrer_channels(self.raw("page_views"))
+
+    @cached_property
+    def first_touch_attribution(self) -> DataFrame:
+        return attribution.first_touch_attribution(self.raw("page_views"))
+
+    @cached_property
+    def attribution_merge(self) -> DataFrame:
+        return attribution.attribution_merge(self.first_touch_attribution, self.raw("app_lifecycle"))
+
+    # revenue ----------------------------------------------------------------
+    @cached_property
+    def partner_payout_import(self) -> DataFrame:
+        return revenue.partner_payout_import(self.raw("partner_payouts"))
+
+    @cached_property
+    def customer_ltv(self) -> DataFrame:
+        return revenue.customer_ltv(self.partner_payout_import, self.settings)
+
+    @cached_property
+    def daily_revenue_ledger(self) -> DataFrame:
+        return revenue.daily_revenue_ledger(
+            self.raw("shop_installs"), self.raw("usage_charges"), self.raw("special_accounts"), self.settings
+        )
+
+    @cached_property
+    def arr_run_rate(self) -> DataFrame:
+        return revenue.arr_run_rate(
+            self.raw("shop_installs"), self.raw("usage_charges"), self.raw("special_accounts"), self.settings
+        )
+
+    @cached_property
+    def install_spans(self) -> DataFrame:
+        return revenue.install_spans(self.raw("app_lifecycle"), self.settings)
+
+    @cached_property
+    def churn_counts(self) -> DataFrame:
+        return revenue.churn_counts(self.install_spans, self.raw("shop_installs"), self.settings)
+
+    # products ---------------------------------------------------------------
+    @cached_property
+    def apps_used_cleanup(self) -> DataFrame:
+        return products.apps_used_cleanup(self.raw("user_profiles"))
+
+    @cached_property
+    def product_ownership(self) -> DataFrame:
+        return products.product_ownership(self.latest_profiles)
+
+    @cached_property
+    def lead_qualification(self) -> DataFrame:
+        return products.lead_qualification(self.stg_profiles, self.latest_profiles)
+
+    @cached_property
+    def sibling_app_facts(self) -> DataFrame:
+        return products.sibling_app_facts(self.stg_profiles, self.customer_ltv, self.staff)
+
+    @cached_property
+    def product_installs(self) -> DataFrame:
+        return products.product_installs(self.raw("shop_installs"), self.staff, self.settings)
+
+    @cached_property
+    def event_phase(self) -> DataFrame:
+        return products.event_phase(self.raw("product_events"), self.raw("user_profiles"), self.settings)
+
+    @cached_property
+    def billing_detail(self) -> DataFrame:
+        return products.billing_detail(self.raw("shop_installs"), self.staff)
+
+    # quality ----------------------------------------------------------------
+    @cached_property
+    def key_uniqueness_audit(self) -> DataFrame:
+        return quality.key_uniqueness_audit(self.raw)
+
+    @cached_property
+    def not_null_audit(self) -> DataFrame:
+        return quality.not_null_audit(self.raw)
+
+    @cached_property
+    def boolean_coverage(self) -> DataFrame:
+        return quality.boolean_coverage(self.raw)
+
+    @cached_property
+    def charge_relationships(self) -> DataFrame:
+        return quality.charge_relationships(self.raw("usage_charges"), self.stg_shops)
+
+    @cached_property
+    def staged_row_floor(self) -> DataFrame:
+        return quality.staged_row_floor(self.stg_shops, quality.scaled_floor(self.raw("shop_installs")))
+
+    @cached_property
+    def orphan_step_percent(self) -> DataFrame:
+        return quality.orphan_step_percent(self.raw("workflow_steps"), self.raw("workflows"))
+
+    @cached_property
+    def source_freshness(self) -> DataFrame:
+        return quality.source_freshness(self.raw, self.settings)
+
+    def model_tables(self) -> dict[str, DataFrame]:
+        return {
+            "stg_shops": self.stg_shops,
+            "stg_workflows": self.stg_workflows,
+            "stg_billing_accounts": self.stg_billing_accounts,
+            "stg_entitlements": self.stg_entitlements,
+            "mart_charges": self.mart_charges,
+            "mart_workflows": self.mart_workflows,
+            "mart_workflow_steps": self.mart_workflow_steps,
+            "mart_shops": self.mart_shops,
+        }
+
+    @cached_property
+    def quality_suite(self) -> DataFrame:
+        return quality.quality_suite(self.model_tables(), self.settings.staged_shop_floor)
+
+    @cached_property
+    def workflow_soft_delete_split(self) -> DataFrame:
+        return staging.workflow_soft_delete_split(self.raw("workflows"))
+
+    @cached_property
+    def shop_install_dates(self) -> DataFrame:
+        return shop_features.shop_install_dates(self.install_dates)
+
+    @cached_property
+    def uninstall_resolution(self) -> DataFrame:
+        return shop_features.uninstall_resolution(self.stg_shops)
