@@ -8,7 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from crestline.plans import build
 from crestline.plans.workspace import Workspace
+from crestline.sources import sinks, storage
+from crestline.sources.tables import Sources
+from crestline.streaming import feeds
 
 
 def stg_shops(spark: SparkSession, root: str) -> DataFrame:
@@ -86,9 +92,6 @@ def launch_sessions(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).launch_sessions
 
 
-def shop_activation(spark: SparkSession, root: str) -> DataFrame:
-    """Activation flag and date, days from install and from launch session."""
-    return Workspace(spark, root).shop_activation
 
 
 def entitlement_features(spark: SparkSession, root: str) -> DataFrame:
@@ -304,3 +307,72 @@ def quality_suite(spark: SparkSession, root: str) -> DataFrame:
 def workflow_soft_delete_split(spark: SparkSession, root: str) -> DataFrame:
     """Live, deleted and unflagged workflow counts per shop."""
     return Workspace(spark, root).workflow_soft_delete_split
+
+
+def shop_activation(spark: SparkSession, root: str) -> DataFrame:
+    """Activation flag and date, days from install and from launch session."""
+    return Workspace(spark, root).shop_activation.drop("activated_at_pt")
+
+
+def json_path_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Every leaf path of the install billing documents, with a flat column name."""
+    return Workspace(spark, root).json_path_discovery
+
+
+def approx_daily_active_shops(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct shops with any product event per Pacific day."""
+    return Workspace(spark, root).approx_daily_active_shops
+
+
+def merchant_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop: trailing usage, activation, first use, workflows, revenue, LTV and attribution."""
+    return Workspace(spark, root).merchant_facts
+
+
+def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """One dated row of the weekly funnel KPIs."""
+    return Workspace(spark, root).kpi_snapshot
+
+
+def _feed(root: str, name: str) -> str:
+    """A glob matching the table's file or folder, as the streaming file source needs."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def streaming_event_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream product events into a deduplicated event table and return it."""
+    base = storage.scratch_path(spark, "event-ingest")
+    schema = Sources(spark, root).schema_of("product_events")
+    return feeds.ingest_events(spark, _feed(root, "product_events"), f"{base}/table", f"{base}/progress", schema)
+
+
+def streaming_funnel_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Stream product events into the first time of each funnel action per user."""
+    base = storage.scratch_path(spark, "funnel-state")
+    schema = Sources(spark, root).schema_of("product_events")
+    return feeds.funnel_firsts(spark, _feed(root, "product_events"), f"{base}/table", f"{base}/progress", schema)
+
+
+def streaming_daily_task_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Stream run tasks into billable runs and tasks per shop and UTC day."""
+    base = storage.scratch_path(spark, "task-usage")
+    schema = Sources(spark, root).schema_of("run_tasks")
+    return feeds.daily_task_usage(spark, _feed(root, "run_tasks"), f"{base}/table", f"{base}/progress", schema)
+
+
+def replicated_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the install change feed, one loaded_at year per batch, into a current-state table."""
+    installs = Sources(spark, root).table("shop_installs").select(
+        "install_id", "shop_subdomain", "created_at", "status", "loaded_at", "is_deleted"
+    )
+    table = sinks.VersionedTable(spark, storage.scratch_path(spark, "installs-current"))
+    years = [r[0] for r in installs.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
+    for y in years:
+        table.merge(installs.where(F.year("loaded_at") == y), "install_id", "loaded_at", "is_deleted")
+    return table.read().select("install_id", "shop_subdomain", "created_at", "status", "loaded_at")
+
+
+def nightly_build(spark: SparkSession, root: str) -> DataFrame:
+    """Run the full refresh into a fresh folder and return its build and test log."""
+    target = storage.scratch_path(spark, "nightly")
+    return build.nightly_build(spark, root, target, run_id="nightly")

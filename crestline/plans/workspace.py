@@ -11,7 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.plans import attribution, marts, products, quality, revenue, shop_features, staging, tasks
+from crestline.operators import json_paths
+from crestline.plans import activity, attribution, facts, marts, products, quality, revenue, shop_features, staging, tasks
 from crestline.settings import Settings
 from crestline.sources import seeds
 from crestline.sources.tables import Sources
@@ -342,3 +343,33 @@ class Workspace:
     @cached_property
     def uninstall_resolution(self) -> DataFrame:
         return shop_features.uninstall_resolution(self.stg_shops)
+
+    # facts and discovery ----------------------------------------------------
+    @cached_property
+    def merchant_facts(self) -> DataFrame:
+        return facts.merchant_facts(
+            self.raw("shop_installs"),
+            self.staff,
+            self.raw("workflows"),
+            self.raw("usage_charges"),
+            self.shop_trailing_usage,
+            self.nth_billable_run,
+            self.classified_tasks,
+            self.customer_ltv,
+            self.attribution_merge,
+            self.settings,
+        )
+
+    @cached_property
+    def kpi_snapshot(self) -> DataFrame:
+        return facts.kpi_snapshot(
+            self.merchant_facts, self.daily_revenue_ledger, self.churn_counts, self.arr_run_rate, self.settings
+        )
+
+    @cached_property
+    def json_path_discovery(self) -> DataFrame:
+        return json_paths.leaf_paths(self.raw("shop_installs"), "billing")
+
+    @cached_property
+    def approx_daily_active_shops(self) -> DataFrame:
+        return activity.approx_daily_active_shops(self.raw("product_events"), self.settings)
