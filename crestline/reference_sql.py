@@ -1,13 +1,51 @@
 """Reference SQL (DuckDB dialect) that states what each query returns.
 
-Each constant is a plain SQL query over the raw tables registered as views under their
-own names. Tests run the same query on Spark and on DuckDB and compare the rows.
+Each `plans/sql/<query>.sql` is a query over the raw tables registered as views under their
+own names. A first line `-- uses: a, b` names other reference queries it reads as tables;
+they are prepended as CTEs in that order. Tests run the job on Spark and this SQL on DuckDB
+over the same files and compare the rows.
 """
 
 from __future__ import annotations
 
-QUERIES: dict[str, str] = {}
+import re
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "plans" / "sql"
+_USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
+
+
+def _raw(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def _uses(text: str) -> list[str]:
+    m = _USES.search(text)
+    return [u.strip() for u in m.group(1).split(",")] if m else []
+
+
+def _body(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip().rstrip(";")
+
+
+def compose(name: str) -> str:
+    """The standalone SQL of one query, with the queries it uses inlined as CTEs."""
+    text = _raw(name)
+    ctes = []
+    for dep in _uses(text):
+        ctes.append(f"{dep} AS (\n{compose(dep)}\n)")
+    body = _body(text)
+    if not ctes:
+        return body
+    head = "WITH " + ",\n".join(ctes)
+    if body[:4].upper() == "WITH" and body[4:5].isspace():
+        return head + ",\n" + body[5:]
+    return head + "\n" + body
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def all_queries() -> dict[str, str]:
-    return dict(QUERIES)
+    return {name: compose(name) for name in available()}
