@@ -376,3 +376,8 @@ def nightly_build(spark: SparkSession, root: str) -> DataFrame:
     """Run the full refresh into a fresh folder and return its build and test log."""
     target = storage.scratch_path(spark, "nightly")
     return build.nightly_build(spark, root, target, run_id="nightly")
+
+
+def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day from the first install day to the day before the run."""
+    return Workspace(spark, root).date_spine

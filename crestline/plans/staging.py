@@ -318,3 +318,14 @@ def workflow_soft_delete_split(workflows: DataFrame) -> DataFrame:
         F.count_if(F.col("is_deleted") == F.lit(True)).alias("deleted"),
         F.count_if(F.col("is_deleted").isNull()).alias("unflagged"),
     )
+
+
+def date_spine(installs: DataFrame, s: Settings) -> DataFrame:
+    """One `date_day` per day from the first install day to the day before the run, so daily
+    metrics can be joined onto a calendar with no gaps. The span is bounded by the calendar,
+    not by the data size."""
+    first = installs.where(F.col("created_at") < times.ntz(s.as_of)).agg(F.to_date(F.min("created_at")).alias("_d"))
+    last = F.date_sub(F.lit(s.as_of.date()), 1)
+    return first.where(F.col("_d").isNotNull()).select(
+        F.explode(F.sequence(F.col("_d"), last, F.expr("INTERVAL 1 DAY"))).alias("date_day")
+    )

@@ -373,3 +373,7 @@ class Workspace:
     @cached_property
     def approx_daily_active_shops(self) -> DataFrame:
         return activity.approx_daily_active_shops(self.raw("product_events"), self.settings)
+
+    @cached_property
+    def date_spine(self) -> DataFrame:
+        return staging.date_spine(self.raw("shop_installs"), self.settings)

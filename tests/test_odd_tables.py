@@ -30,7 +30,7 @@ KEYS = {
     "not_null_audit": ["table_name", "column_name"], "boolean_coverage": ["table_name", "column_name"],
     "charge_relationships": ["charge_id"], "source_freshness": ["source"],
     "workflow_soft_delete_split": ["shop_subdomain"], "json_path_discovery": ["path"],
-    "approx_daily_active_shops": ["day_pt"], "merchant_facts": ["shop_subdomain"],
+    "approx_daily_active_shops": ["day_pt"], "merchant_facts": ["shop_subdomain"], "date_spine": ["date_day"],
     "streaming_event_ingest": ["event_id"], "streaming_funnel_progress": ["user_id", "feed", "action"],
     "streaming_daily_task_usage": ["shop_subdomain", "day"], "replicated_upsert": ["install_id"],
 }
