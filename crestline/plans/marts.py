@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline import settings as S
+from crestline.functions import documents as J
 from crestline.functions import text, times
+from crestline.plans import staging
 from crestline.operators.chains import ordered_chain
 from crestline.settings import Settings
 
@@ -69,7 +71,10 @@ MART_WORKFLOW_COLUMNS = (
 
 
 def workflows_full(workflows: DataFrame, steps: DataFrame) -> DataFrame:
-    """Every staged workflow with its step summary and the workflow's own fields."""
+    """Every staged workflow with its step summary and the workflow's own fields.
+
+    `steps` needs no shop column: steps are summarised per workflow first and the summary
+    joins the staged workflows once, so the staged-shop plan is not repeated for steps."""
     summary = workflow_step_summary(steps)
     j = workflows.join(summary, "workflow_id", "left")
     zero = F.lit(0).cast("long")
@@ -111,40 +116,64 @@ def mart_workflows(full: DataFrame) -> DataFrame:
 
 
 def mart_shops(
-    shops: DataFrame,
-    billing: DataFrame,
-    usage: DataFrame,
-    adoption: DataFrame,
-    funnel: DataFrame,
-    activation: DataFrame,
-    launches: DataFrame,
+    staged: DataFrame,
+    rates: DataFrame,
     entitlements: DataFrame,
-    gmv: DataFrame,
-    benchmark: DataFrame,
-    tiers: DataFrame,
-    ages: DataFrame,
-    first_workflow: DataFrame,
-    plans: DataFrame,
+    meta: DataFrame,
+    profiles: DataFrame,
+    workflows_mart: DataFrame,
+    workflows: DataFrame,
+    named_steps: DataFrame,
+    events: DataFrame,
+    s: Settings,
 ) -> DataFrame:
-    """The wide shop profile: one row per staged shop. Every feature is already one row per
-    shop, and all joins share the `shop_subdomain` key, so the shop side is shuffled once."""
-    out = shops
-    feature_frames = [
-        billing.select("shop_subdomain", "plan_name", "plan_price", "plan_interval", "daily_plan_revenue",
-                       "trial_ends_at", "billing_method", "overage_last_count", "plan_status"),
-        usage,
-        adoption,
-        funnel,
-        activation.drop("activated_at_pt"),
-        launches,
-        entitlements,
-        gmv.select("shop_subdomain", "gmv_usd", "initial_gmv_usd", "currency_not_supported"),
-        benchmark,
-        tiers.select("shop_subdomain", "gmv_tier"),
-        ages,
-        first_workflow.withColumnRenamed("workflow_id", "first_workflow_id"),
-        plans,
+    """The wide shop profile: one row per staged shop.
+
+    Fields that come from the staged install itself (billing, GMV in USD and its tier,
+    store age) are one projection; the GMV means come from a small per-month table. Every
+    other feature is aggregated to one row per shop, joined once on `shop_subdomain` with
+    no fan-out, and its defaults are filled in a single final projection."""
+    from crestline.plans import shop_features as SF
+
+    has_doc = F.col("install_id").isNotNull()
+    billing = [F.when(has_doc, c).alias(name) for c, name in zip(
+        staging.billing_columns(J.parse("billing", J.BILLING)), staging.BILLING_COLUMNS
+    )]
+    base = SF.with_rate(staged, rates).select(*staging.STG_SHOPS_COLUMNS, "_shopify", *billing, *SF.gmv_columns())
+    base = base.select("*", SF.gmv_tier(), *SF.age_columns())
+    base = SF.with_cohort_means(base).select("*", *SF.benchmark_columns()).drop("_cm", "_cohort_mean", "_all_mean")
+
+    first = SF.first_workflow_profile(workflows_mart, named_steps).withColumnRenamed("workflow_id", "first_workflow_id")
+    sparse = [
+        SF.workflow_summary(workflows_mart),
+        SF.adoption_summary(workflows, named_steps),
+        SF.furthest_steps(staged.select(*staging.STG_SHOPS_COLUMNS), events, s),
+        SF.activation_times(profiles, s).drop("activated_at_pt"),
+        SF.launch_dates(meta),
+        SF.entitlement_summary(entitlements),
+        first,
     ]
-    for f in feature_frames:
+    out = base
+    for f in sparse:
         out = out.join(f, "shop_subdomain", "left")
-    return out
+    fills = {**SF.default_values(SF.USAGE_DEFAULTS), **SF.default_values(SF.ADOPTION_DEFAULTS),
+             "has_csm_support": F.lit(False)}
+    out = out.select(*[F.coalesce(F.col(c), fills[c]).alias(c) if c in fills else F.col(c) for c in out.columns])
+    out = out.withColumn("is_activated", F.col("activation_date_pt").isNotNull())
+    return out.select(
+        *staging.STG_SHOPS_COLUMNS,
+        *staging.BILLING_COLUMNS,
+        "workflows_count", "enabled_workflows_count", "templates_count", "is_using_pro_apps", "is_puc",
+        "integrations_count", "pro_integrations_count", "integration_list",
+        *SF.funnel_columns(),
+        "is_activated",
+        *SF.activation_columns()[1:],
+        "launch_session_date",
+        F.col("launch_session_date").isNotNull().alias("has_launch_session"),
+        "price_per_action", "has_csm_support",
+        "gmv_usd", "initial_gmv_usd", "currency_not_supported", "gmv_vs_all", "initial_gmv_vs_cohort", "gmv_tier",
+        "age_days", "age_bucket",
+        "first_workflow_id", "first_created_at_pt", "first_trigger_app", "first_destination_app", "first_app_chain",
+        "first_step_chain", "first_source_destination_pair",
+        *SF.virtual_plan_columns(),
+    )

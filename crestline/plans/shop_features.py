@@ -37,14 +37,18 @@ def _is_iso_date(value: Column) -> Column:
     return value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
 
-def launch_sessions(shops: DataFrame, meta: DataFrame) -> DataFrame:
-    """Latest parseable `launchsessiondate` among a shop's merged meta attributes."""
+def launch_dates(meta: DataFrame) -> DataFrame:
+    """(shop, launch_session_date) for shops with merged meta attributes."""
     dates = F.transform(
         F.filter("meta", lambda e: (e["name"] == F.lit("launchsessiondate")) & _is_iso_date(e["value"])),
         lambda e: e["value"].try_cast("date"),
     )
-    per_shop = meta.select("shop_subdomain", F.array_max(dates).alias("launch_session_date"))
-    out = _per_shop(shops, per_shop)
+    return meta.select("shop_subdomain", F.array_max(dates).alias("launch_session_date"))
+
+
+def launch_sessions(shops: DataFrame, meta: DataFrame) -> DataFrame:
+    """Latest parseable `launchsessiondate` among a shop's merged meta attributes."""
+    out = _per_shop(shops, launch_dates(meta))
     return out.select(
         "shop_subdomain", "launch_session_date", F.col("launch_session_date").isNotNull().alias("has_launch_session")
     )
@@ -56,29 +60,37 @@ def latest_profile_per_shop(profiles: DataFrame, s: Settings) -> DataFrame:
     return latest_per_key(current, ["id"], [F.col("updatedat").desc(), F.col("profile_row_id").desc()])
 
 
-def shop_activation(shops: DataFrame, profiles: DataFrame, launches: DataFrame, s: Settings) -> DataFrame:
-    """Activation date from the shop's latest profile; days from first install and launch session."""
-    act = latest_profile_per_shop(profiles, s).select(
+def activation_times(profiles: DataFrame, s: Settings) -> DataFrame:
+    """(shop, activation_date_pt, activated_at_pt) from each shop's latest profile version."""
+    return latest_profile_per_shop(profiles, s).select(
         F.col("id").alias("shop_subdomain"),
         F.to_date(F.col("apps_core_meta_activatedat_value")).alias("activation_date_pt"),
         F.col("apps_core_meta_activatedat_value").alias("activated_at_pt"),
     )
-    base = shops.select("shop_subdomain", "first_installed_on_pt").join(act, "shop_subdomain", "left").join(
-        launches.select("shop_subdomain", "launch_session_date"), "shop_subdomain", "left"
-    )
-    return base.select(
-        "shop_subdomain",
+
+
+def activation_columns() -> list[Column]:
+    """Activation flag and day counts over activation_date_pt, first_installed_on_pt and
+    launch_session_date; both counts may be negative."""
+    return [
         F.col("activation_date_pt").isNotNull().alias("is_activated"),
-        "activation_date_pt",
+        F.col("activation_date_pt"),
         F.datediff("activation_date_pt", "first_installed_on_pt").cast("long").alias("days_to_activation"),
         F.datediff("activation_date_pt", "launch_session_date").cast("long").alias("days_from_launch_session"),
-        "activated_at_pt",
-    )
+    ]
 
 
-def entitlement_features(shops: DataFrame, entitlements: DataFrame) -> DataFrame:
-    """Price per action (largest text when repeated) and CSM support, one row per shop."""
-    per_shop = entitlements.groupBy("shop_subdomain").agg(
+def shop_activation(shops: DataFrame, profiles: DataFrame, launches: DataFrame, s: Settings) -> DataFrame:
+    """Activation date from the shop's latest profile; days from first install and launch session."""
+    base = shops.select("shop_subdomain", "first_installed_on_pt").join(
+        activation_times(profiles, s), "shop_subdomain", "left"
+    ).join(launches.select("shop_subdomain", "launch_session_date"), "shop_subdomain", "left")
+    return base.select("shop_subdomain", *activation_columns(), "activated_at_pt")
+
+
+def entitlement_summary(entitlements: DataFrame) -> DataFrame:
+    """(shop, price_per_action, has_csm_support) for shops with entitlement elements."""
+    return entitlements.groupBy("shop_subdomain").agg(
         F.max(F.when(F.col("attribute_name") == "price_per_action", F.col("attribute_value"))).alias(
             "price_per_action"
         ),
@@ -86,6 +98,11 @@ def entitlement_features(shops: DataFrame, entitlements: DataFrame) -> DataFrame
             "has_csm_support"
         ),
     )
+
+
+def entitlement_features(shops: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """Price per action (largest text when repeated) and CSM support, one row per shop."""
+    per_shop = entitlement_summary(entitlements)
     return _per_shop(shops, per_shop, {"has_csm_support": F.lit(False)}).select(
         "shop_subdomain", "price_per_action", "has_csm_support"
     )
@@ -93,99 +110,147 @@ def entitlement_features(shops: DataFrame, entitlements: DataFrame) -> DataFrame
 
 def gmv_in_usd(staged: DataFrame, rates: DataFrame) -> DataFrame:
     """Current and initial GMV in USD by the staged currency's latest rate (exact code match)."""
+    return with_rate(staged, rates).select("shop_subdomain", "currency", *gmv_columns())
+
+
+def with_rate(staged: DataFrame, rates: DataFrame) -> DataFrame:
+    """Attach the USD rate of each shop's currency. The rate table has one row per currency
+    code, so it is bounded whatever the data size and broadcasts."""
+    r = F.broadcast(rates.select(F.col("currency").alias("_currency"), F.col("rate").alias("_rate")))
+    return staged.join(r, staged["currency"] == r["_currency"], "left").drop("_currency")
+
+
+def gmv_columns() -> list[Column]:
+    """GMV in USD from the staged analytics document and the attached `_rate`."""
     a = J.parse("analytics", J.ANALYTICS)
-    # One row per currency code: bounded whatever the data size.
-    r = F.broadcast(rates.select(F.col("currency"), F.col("rate")))
-    base = staged.select("shop_subdomain", "currency", a.alias("a")).join(r, "currency", "left")
-    return base.select(
-        "shop_subdomain",
-        "currency",
-        (F.col("a.orders.gmv").try_cast("double") * F.col("rate")).alias("gmv_usd"),
-        (F.col("a.initial.orders_gmv").try_cast("double") * F.col("rate")).alias("initial_gmv_usd"),
-        F.col("rate").isNull().alias("currency_not_supported"),
-    )
+    return [
+        (a["orders"]["gmv"].try_cast("double") * F.col("_rate")).alias("gmv_usd"),
+        (a["initial"]["orders_gmv"].try_cast("double") * F.col("_rate")).alias("initial_gmv_usd"),
+        F.col("_rate").isNull().alias("currency_not_supported"),
+    ]
 
 
-def gmv_cohort_benchmark(shops: DataFrame, gmv: DataFrame) -> DataFrame:
-    """GMV against the mean of all shops; initial GMV against the mean of the install month."""
-    base = gmv.join(shops.select("shop_subdomain", "cohort_month"), "shop_subdomain")
-    # One row per install month: the overall mean is folded from the monthly sums, so both
-    # means come from one small table that broadcasts back.
+def cohort_means(base: DataFrame) -> DataFrame:
+    """(cohort_month, _cohort_mean, _all_mean) from rows with gmv_usd, initial_gmv_usd and
+    cohort_month. One row per install month: the overall mean is folded from the monthly
+    sums, so both means come from one small table that broadcasts back."""
     monthly = base.groupBy("cohort_month").agg(
         F.sum("gmv_usd").alias("_s"),
         F.count("gmv_usd").alias("_n"),
         F.avg("initial_gmv_usd").alias("_cohort_mean"),
     )
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    means = monthly.select(
-        "cohort_month",
+    return monthly.select(
+        F.col("cohort_month").alias("_cm"),
         "_cohort_mean",
         (F.sum("_s").over(everything) / F.sum("_n").over(everything)).alias("_all_mean"),
     )
-    joined = base.join(
-        F.broadcast(means).withColumnRenamed("cohort_month", "_cm"),
-        base["cohort_month"].eqNullSafe(F.col("_cm")),
-        "left",
-    )
 
+
+def with_cohort_means(base: DataFrame) -> DataFrame:
+    means = F.broadcast(cohort_means(base))
+    return base.join(means, base["cohort_month"].eqNullSafe(means["_cm"]), "left")
+
+
+def benchmark_columns() -> list[Column]:
     def vs(value: str, mean: str) -> Column:
         return F.when(F.col(mean) != 0, F.col(value) / F.col(mean) - 1)
 
-    return joined.select(
-        "shop_subdomain",
+    return [
         vs("gmv_usd", "_all_mean").alias("gmv_vs_all"),
         vs("initial_gmv_usd", "_cohort_mean").alias("initial_gmv_vs_cohort"),
-    )
+    ]
+
+
+def gmv_cohort_benchmark(shops: DataFrame, gmv: DataFrame) -> DataFrame:
+    """GMV against the mean of all shops; initial GMV against the mean of the install month."""
+    base = gmv.join(shops.select("shop_subdomain", "cohort_month"), "shop_subdomain")
+    return with_cohort_means(base).select("shop_subdomain", *benchmark_columns())
+
+
+def gmv_tier() -> Column:
+    return numbers.first_bound_above(F.col("gmv_usd"), S.GMV_TIER_BOUNDS).alias("gmv_tier")
 
 
 def gmv_value_tiers(gmv: DataFrame) -> DataFrame:
-    return gmv.select(
-        "shop_subdomain", "gmv_usd", numbers.first_bound_above(F.col("gmv_usd"), S.GMV_TIER_BOUNDS).alias("gmv_tier")
-    )
+    return gmv.select("shop_subdomain", "gmv_usd", gmv_tier())
 
 
-def shop_age_buckets(staged: DataFrame) -> DataFrame:
-    """Age of the store at first install, in day boundaries, and its label."""
+def age_columns() -> list[Column]:
+    """Store age at first install (day boundaries from the store's creation) and its label."""
     created = times.parse_iso_utc(F.col("_shopify.created_at"))
     age = times.day_boundaries(created, F.col("first_installed_at_utc"))
-    return staged.select(
-        "shop_subdomain",
-        age.alias("age_days"),
-        numbers.labelled_bucket(age, S.AGE_BUCKETS, S.AGE_BUCKET_ELSE).alias("age_bucket"),
-    )
+    return [age.alias("age_days"), numbers.labelled_bucket(age, S.AGE_BUCKETS, S.AGE_BUCKET_ELSE).alias("age_bucket")]
+
+
+def shop_age_buckets(staged: DataFrame) -> DataFrame:
+    """Age of the store at first install, in day boundaries, and its label."""
+    return staged.select("shop_subdomain", *age_columns())
 
 
 def _live_multi_step(workflows_mart: DataFrame) -> DataFrame:
     return workflows_mart.where((F.col("is_deleted") == F.lit(False)) & (F.col("step_count") > 1))
 
 
-def shop_workflow_usage(shops: DataFrame, workflows_mart: DataFrame) -> DataFrame:
-    """Counts over live workflows with more than one step."""
-    per_shop = _live_multi_step(workflows_mart).groupBy("shop_subdomain").agg(
-        F.count(F.lit(1)).alias("workflows_count"),
-        F.count_if(F.col("is_enabled") == F.lit(True)).alias("enabled_workflows_count"),
-        F.count_distinct(F.when(F.col("template_name") != "", F.col("template_name"))).alias("templates_count"),
-        F.bool_or("has_pro_app").alias("is_using_pro_apps"),
-        F.bool_or("is_puc").alias("is_puc"),
+def workflow_summary(workflows_mart: DataFrame) -> DataFrame:
+    """Per shop, one pass over its live workflows: counts over the multi-step ones, pro-app
+    and power-user use, and the largest step count of any live workflow."""
+    live = workflows_mart.where(F.col("is_deleted") == F.lit(False))
+    multi = F.col("step_count") > 1
+    return live.groupBy("shop_subdomain").agg(
+        F.count_if(multi).alias("workflows_count"),
+        F.count_if(multi & (F.col("is_enabled") == F.lit(True))).alias("enabled_workflows_count"),
+        F.count_distinct(F.when(multi & (F.col("template_name") != ""), F.col("template_name"))).alias(
+            "templates_count"
+        ),
+        F.bool_or(F.when(multi, F.col("has_pro_app"))).alias("is_using_pro_apps"),
+        F.bool_or(F.when(multi, F.col("is_puc"))).alias("is_puc"),
+        F.max("step_count").alias("max_steps"),
     )
-    zero = F.lit(0).cast("long")
-    return _per_shop(
-        shops,
-        per_shop,
-        {
-            "workflows_count": zero,
-            "enabled_workflows_count": zero,
-            "templates_count": zero,
-            "is_using_pro_apps": F.lit(False),
-            "is_puc": F.lit(False),
-        },
+
+
+USAGE_DEFAULTS = {
+    "workflows_count": 0,
+    "enabled_workflows_count": 0,
+    "templates_count": 0,
+    "is_using_pro_apps": False,
+    "is_puc": False,
+    "max_steps": 0,
+}
+
+
+def default_values(values: dict) -> dict[str, Column]:
+    out = {}
+    for k, v in values.items():
+        out[k] = F.lit(v).cast("long") if isinstance(v, int) and not isinstance(v, bool) else F.lit(v)
+    return out
+
+
+def shop_workflow_usage(shops: DataFrame, workflows_mart: DataFrame) -> DataFrame:
+    """Counts over live workflows with more than one step, one row per staged shop."""
+    out = _per_shop(shops, workflow_summary(workflows_mart), default_values(USAGE_DEFAULTS))
+    return out.select(
+        "shop_subdomain", "workflows_count", "enabled_workflows_count", "templates_count", "is_using_pro_apps", "is_puc"
     )
 
 
-def integration_adoption(shops: DataFrame, workflows: DataFrame, steps: DataFrame) -> DataFrame:
-    """Distinct apps (and pro apps) over all steps, deleted ones too, of enabled live workflows."""
+def virtual_plan_columns() -> list[Column]:
+    """Plan tier from `max_steps` (up to 2, 3 to 4, more) and `is_using_pro_apps`."""
+    step_q = F.when(F.col("max_steps") <= 2, 1).when(F.col("max_steps") <= 4, 2).otherwise(3)
+    pro_q = F.when(F.col("is_using_pro_apps"), 2).otherwise(1)
+    return [
+        step_q.cast("int").alias("step_qualifier"),
+        pro_q.cast("int").alias("pro_qualifier"),
+        F.greatest(step_q, pro_q).cast("int").alias("virtual_plan"),
+    ]
+
+
+def adoption_summary(workflows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Distinct apps (and pro apps) over all steps, deleted ones too, of enabled live workflows.
+
+    `steps` are named steps; each takes its shop from the enabled workflow it belongs to."""
     enabled = workflows.where((F.col("is_enabled") == F.lit(True)) & (F.col("is_deleted") == F.lit(False)))
-    used = steps.join(enabled.select("workflow_id"), "workflow_id", "left_semi").select(
+    used = steps.join(enabled.select("workflow_id", "shop_subdomain"), "workflow_id").select(
         "shop_subdomain", "integration_app", "is_pro_app"
     )
     # Distinct (shop, app) pairs first: a shop with many steps sends each app once.
@@ -195,8 +260,15 @@ def integration_adoption(shops: DataFrame, workflows: DataFrame, steps: DataFram
         F.count_if(F.col("is_pro_app")).alias("pro_integrations_count"),
         distinct_list("integration_app", ",").alias("integration_list"),
     )
-    zero = F.lit(0).cast("long")
-    return _per_shop(shops, per_shop, {"integrations_count": zero, "pro_integrations_count": zero})
+    return per_shop
+
+
+ADOPTION_DEFAULTS = {"integrations_count": 0, "pro_integrations_count": 0}
+
+
+def integration_adoption(shops: DataFrame, workflows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Adoption counts for every staged shop; 0 and NULL list when none."""
+    return _per_shop(shops, adoption_summary(workflows, steps), default_values(ADOPTION_DEFAULTS))
 
 
 def first_workflow_profile(workflows_mart: DataFrame, steps: DataFrame) -> DataFrame:
@@ -227,22 +299,10 @@ def first_workflow_profile(workflows_mart: DataFrame, steps: DataFrame) -> DataF
     )
 
 
-def virtual_plan(shops: DataFrame, workflows_mart: DataFrame, usage: DataFrame) -> DataFrame:
+def virtual_plan(shops: DataFrame, workflows_mart: DataFrame) -> DataFrame:
     """Plan tier implied by the largest live workflow and by pro-app use."""
-    largest = workflows_mart.where(F.col("is_deleted") == F.lit(False)).groupBy("shop_subdomain").agg(
-        F.max("step_count").alias("max_steps")
-    )
-    base = _per_shop(shops, largest, {"max_steps": F.lit(0).cast("long")}).join(
-        usage.select("shop_subdomain", "is_using_pro_apps"), "shop_subdomain", "left"
-    )
-    step_q = F.when(F.col("max_steps") <= 2, 1).when(F.col("max_steps") <= 4, 2).otherwise(3)
-    pro_q = F.when(F.col("is_using_pro_apps"), 2).otherwise(1)
-    return base.select(
-        "shop_subdomain",
-        step_q.cast("int").alias("step_qualifier"),
-        pro_q.cast("int").alias("pro_qualifier"),
-        F.greatest(step_q, pro_q).cast("int").alias("virtual_plan"),
-    )
+    base = _per_shop(shops, workflow_summary(workflows_mart), default_values(USAGE_DEFAULTS))
+    return base.select("shop_subdomain", *virtual_plan_columns())
 
 
 def _step_names(spark: SparkSession) -> DataFrame:
@@ -267,30 +327,40 @@ def funnel_achievements(shops: DataFrame, events: DataFrame, s: Settings) -> Dat
     return firsts.join(shops.select("shop_subdomain"), "shop_subdomain", "left_semi").unionByName(installed)
 
 
-def funnel_progress(shops: DataFrame, events: DataFrame, activation: DataFrame, s: Settings) -> DataFrame:
-    """The furthest funnel step of every staged shop, when it got there, and step flags."""
+def furthest_steps(shops: DataFrame, events: DataFrame, s: Settings) -> DataFrame:
+    """(shop, max_funnel_step, max_funnel_step_achieved_at_pt, step_name) per staged shop
+    with any achievement; order of achievement does not matter."""
     ach = funnel_achievements(shops, events, s)
     furthest = ach.groupBy("shop_subdomain").agg(
         F.max("step_order").alias("max_funnel_step"),
         F.max_by("achieved_at_pt", "step_order").alias("max_funnel_step_achieved_at_pt"),
     )
     names = F.broadcast(_step_names(shops.sparkSession).withColumnRenamed("step_order", "max_funnel_step"))
-    base = _per_shop(shops, furthest).join(names, "max_funnel_step", "left").join(
-        activation.select("shop_subdomain", "is_activated"), "shop_subdomain", "left"
-    )
+    return furthest.join(names, "max_funnel_step", "left")
+
+
+def funnel_columns() -> list[Column]:
+    """Step name ('7-Activated' once activated) and step flags over max_funnel_step."""
     step = F.col("max_funnel_step")
     name = F.when(F.col("is_activated"), F.lit(S.ACTIVATED_STEP_NAME)).otherwise(
         F.concat(step.cast("string"), F.lit("-"), F.col("step_name"))
     )
-    return base.select(
-        "shop_subdomain",
+    return [
         step.cast("int").alias("max_funnel_step"),
         name.alias("max_funnel_step_name"),
-        "max_funnel_step_achieved_at_pt",
+        F.col("max_funnel_step_achieved_at_pt"),
         (step >= 3).alias("has_a_workflow"),
         (step >= 4).alias("has_saved_workflow"),
         (step >= 6).alias("has_enabled_workflow"),
+    ]
+
+
+def funnel_progress(shops: DataFrame, events: DataFrame, activation: DataFrame, s: Settings) -> DataFrame:
+    """The furthest funnel step of every staged shop, when it got there, and step flags."""
+    base = _per_shop(shops, furthest_steps(shops, events, s)).join(
+        activation.select("shop_subdomain", "is_activated"), "shop_subdomain", "left"
     )
+    return base.select("shop_subdomain", *funnel_columns())
 
 
 def funnel_cohort_summary(shops: DataFrame, progress: DataFrame) -> DataFrame:

@@ -158,25 +158,32 @@ def daily_plan_revenue(price: Column, interval: Column) -> Column:
     return (p / days).cast("decimal(38,20)")
 
 
-def stg_billing_accounts(staged: DataFrame) -> DataFrame:
-    """Typed billing fields of each staged shop that has an install document."""
-    b = J.parse("billing", J.BILLING)
-    with_doc = staged.where(F.col("install_id").isNotNull()).select("shop_subdomain", b.alias("b"))
-    price = numbers.whole_number(F.col("b.plan_price"))
-    interval = F.coalesce(F.col("b.plan.interval"), F.col("b.plan_interval"))
-    return with_doc.select(
-        "shop_subdomain",
-        F.col("b.plan_name").alias("plan_name"),
+def billing_columns(b: Column) -> list[Column]:
+    """Typed billing fields from a parsed billing document `b`."""
+    price = numbers.whole_number(b["plan_price"])
+    interval = F.coalesce(b["plan"]["interval"], b["plan_interval"])
+    return [
+        b["plan_name"].alias("plan_name"),
         price.alias("plan_price"),
         interval.alias("plan_interval"),
         daily_plan_revenue(price, interval).alias("daily_plan_revenue"),
-        times.epoch_millis_or_iso(F.col("b.plan.trial_ends")).alias("trial_ends_at"),
-        F.coalesce(F.col("b.method.name"), F.lit("shopify")).alias("billing_method"),
-        F.coalesce(F.col("b.overage.last_count").try_cast("long"), F.lit(0).cast("long")).alias(
-            "overage_last_count"
-        ),
-        F.col("b.plan.status").alias("plan_status"),
-    )
+        times.epoch_millis_or_iso(b["plan"]["trial_ends"]).alias("trial_ends_at"),
+        F.coalesce(b["method"]["name"], F.lit("shopify")).alias("billing_method"),
+        F.coalesce(b["overage"]["last_count"].try_cast("long"), F.lit(0).cast("long")).alias("overage_last_count"),
+        b["plan"]["status"].alias("plan_status"),
+    ]
+
+
+BILLING_COLUMNS = (
+    "plan_name", "plan_price", "plan_interval", "daily_plan_revenue", "trial_ends_at", "billing_method",
+    "overage_last_count", "plan_status",
+)
+
+
+def stg_billing_accounts(staged: DataFrame) -> DataFrame:
+    """Typed billing fields of each staged shop that has an install document."""
+    with_doc = staged.where(F.col("install_id").isNotNull())
+    return with_doc.select("shop_subdomain", *billing_columns(J.parse("billing", J.BILLING)))
 
 
 def stg_entitlements(staged: DataFrame) -> DataFrame:
@@ -212,8 +219,11 @@ def stg_workflows(workflows: DataFrame, shops: DataFrame, s: Settings) -> DataFr
     )
 
 
-def stg_workflow_steps(steps: DataFrame, workflows: DataFrame, s: Settings) -> DataFrame:
-    """Named, positioned steps with their workflow's shop (NULL for orphans)."""
+def named_steps(steps: DataFrame, s: Settings) -> DataFrame:
+    """Steps created before the run with names, keys, descriptions and positions; no shop yet.
+
+    Positions rank by weight within (workflow, step type), deleted steps included; ties and
+    NULL weights (last) break by step id."""
     base = steps.where(F.col("created_at") < times.ntz(s.as_of))
     base = position(
         base,
@@ -221,9 +231,6 @@ def stg_workflow_steps(steps: DataFrame, workflows: DataFrame, s: Settings) -> D
         [F.col("weight").asc_nulls_last(), F.col("step_id").asc()],
         "position_in_workflow",
     )
-    shop_of = workflows.select("workflow_id", "shop_subdomain")
-    joined = base.join(shop_of, "workflow_id", "left")
-
     op = F.coalesce(F.col("operation_id"), F.concat(F.col("entity"), F.lit("_"), F.col("action")))
     name = F.concat(F.col("app"), F.lit(" - "), F.coalesce(op, F.col("app")))
     is_order_op = op.like("order_%")
@@ -233,10 +240,9 @@ def stg_workflow_steps(steps: DataFrame, workflows: DataFrame, s: Settings) -> D
         F.col("trigger_name")
     )
     description = J.parse("metadata", J.STEP_METADATA)["description"]
-    return joined.select(
+    return base.select(
         F.col("step_id").alias("workflow_step_id"),
         "workflow_id",
-        "shop_subdomain",
         F.col("trigger_type").alias("step_type"),
         F.col("app").alias("integration_app"),
         "is_deleted",
@@ -252,6 +258,19 @@ def stg_workflow_steps(steps: DataFrame, workflows: DataFrame, s: Settings) -> D
     )
 
 
+STEP_COLUMNS = (
+    "workflow_step_id", "workflow_id", "shop_subdomain", "step_type", "integration_app", "is_deleted",
+    "step_weight", "operation_id", "step_name", "step_key", "step_custom_name", "description",
+    "position_in_workflow", "is_pro_app", "created_at_pt",
+)
+
+
+def stg_workflow_steps(named: DataFrame, workflows: DataFrame) -> DataFrame:
+    """Named, positioned steps with their workflow's shop (NULL for orphans)."""
+    shop_of = workflows.select("workflow_id", "shop_subdomain")
+    return named.join(shop_of, "workflow_id", "left").select(*STEP_COLUMNS)
+
+
 # ---------------------------------------------------------------- currencies and profiles
 
 def currency_rates(fx_rates: DataFrame, s: Settings) -> DataFrame:

@@ -15,6 +15,7 @@ from crestline.operators import json_paths
 from crestline.plans import activity, attribution, facts, marts, products, quality, revenue, shop_features, staging, tasks
 from crestline.settings import Settings
 from crestline.sources import seeds
+from crestline.sources.storage import ensure_checkpoint_dir
 from crestline.sources.tables import Sources
 
 
@@ -28,6 +29,14 @@ class Workspace:
     def raw(self, name: str) -> DataFrame:
         return self.src.table(name)
 
+    def materialize(self, *names: str) -> "Workspace":
+        """Save the named models with a reliable checkpoint so every model built on them reads
+        the saved rows instead of re-planning (and re-running) their whole lineage."""
+        ensure_checkpoint_dir(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     @cached_property
     def contracts(self) -> DataFrame:
         return seeds.contracts(self.raw("special_accounts"))
@@ -63,9 +72,13 @@ class Workspace:
     def stg_workflows(self) -> DataFrame:
         return staging.stg_workflows(self.raw("workflows"), self.stg_shops, self.settings)
 
+    @cached_property
+    def named_steps(self) -> DataFrame:
+        return staging.named_steps(self.raw("workflow_steps"), self.settings)
+
     @cached_property
     def stg_workflow_steps(self) -> DataFrame:
-        return staging.stg_workflow_steps(self.raw("workflow_steps"), self.stg_workflows, self.settings)
+        return staging.stg_workflow_steps(self.named_steps, self.stg_workflows)
 
     @cached_property
     def currency_rates(self) -> DataFrame:
@@ -120,7 +133,7 @@ class Workspace:
 
     @cached_property
     def workflows_full(self) -> DataFrame:
-        return marts.workflows_full(self.stg_workflows, self.stg_workflow_steps)
+        return marts.workflows_full(self.stg_workflows, self.named_steps)
 
     @cached_property
     def mart_workflows(self) -> DataFrame:
@@ -140,15 +153,15 @@ class Workspace:
 
     @cached_property
     def integration_adoption(self) -> DataFrame:
-        return shop_features.integration_adoption(self.stg_shops, self.stg_workflows, self.stg_workflow_steps)
+        return shop_features.integration_adoption(self.stg_shops, self.stg_workflows, self.named_steps)
 
     @cached_property
     def first_workflow_profile(self) -> DataFrame:
-        return shop_features.first_workflow_profile(self.workflows_full, self.stg_workflow_steps)
+        return shop_features.first_workflow_profile(self.workflows_full, self.named_steps)
 
     @cached_property
     def virtual_plan(self) -> DataFrame:
-        return shop_features.virtual_plan(self.stg_shops, self.workflows_full, self.shop_workflow_usage)
+        return shop_features.virtual_plan(self.stg_shops, self.workflows_full)
 
     @cached_property
     def funnel_progress(self) -> DataFrame:
@@ -163,20 +176,16 @@ class Workspace:
     @cached_property
     def mart_shops(self) -> DataFrame:
         return marts.mart_shops(
-            self.stg_shops,
-            self.stg_billing_accounts,
-            self.shop_workflow_usage,
-            self.integration_adoption,
-            self.funnel_progress,
-            self.shop_activation,
-            self.launch_sessions,
-            self.entitlement_features,
-            self.gmv_in_usd,
-            self.gmv_cohort_benchmark,
-            self.gmv_value_tiers,
-            self.shop_age_buckets,
-            self.first_workflow_profile,
-            self.virtual_plan,
+            self.staged_shops,
+            self.currency_rates,
+            self.stg_entitlements,
+            self.meta_union,
+            self.raw("user_profiles"),
+            self.workflows_full,
+            self.stg_workflows,
+            self.named_steps,
+            self.raw("product_events"),
+            self.settings,
         )
 
     # tasks ------------------------------------------------------------------
