@@ -70,7 +70,7 @@ def mart_workflows(spark: SparkSession, root: str) -> DataFrame:
 def mart_shops(spark: SparkSession, root: str) -> DataFrame:
     """The wide shop profile, one row per staged shop. The staged shops and the workflow
     summary feed a dozen features, so they are saved once and read back by each."""
-    return Workspace(spark, root).materialize("staged_shops", "workflows_full").mart_shops
+    return Workspace(spark, root).materialize("staged_shops", "stg_workflows", "workflows_full").mart_shops
 
 
 def shop_install_dates(spark: SparkSession, root: str) -> DataFrame:

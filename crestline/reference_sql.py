@@ -28,12 +28,18 @@ def _body(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip().rstrip(";")
 
 
+def _ordered_deps(name: str, seen: list[str]) -> list[str]:
+    for dep in _uses(_raw(name)):
+        if dep not in seen:
+            _ordered_deps(dep, seen)
+            seen.append(dep)
+    return seen
+
+
 def compose(name: str) -> str:
     """The standalone SQL of one query, with the queries it uses inlined as CTEs."""
     text = _raw(name)
-    ctes = []
-    for dep in _uses(text):
-        ctes.append(f"{dep} AS (\n{compose(dep)}\n)")
+    ctes = [f"{dep} AS (\n{_body(_raw(dep))}\n)" for dep in _ordered_deps(name, [])]
     body = _body(text)
     if not ctes:
         return body
@@ -44,7 +50,8 @@ def compose(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    """Queries with reference SQL; files starting with '_' are shared fragments."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def all_queries() -> dict[str, str]:

@@ -28,7 +28,7 @@ def _norm(v):
             return "nan"
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return v.normalize()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
