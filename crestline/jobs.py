@@ -301,8 +301,11 @@ def source_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Every declared data test on staged and mart tables."""
-    return Workspace(spark, root).quality_suite
+    """Every declared data test on staged and mart tables. The tested models are saved once
+    so the tests read rows instead of re-running each model's lineage per test."""
+    ws = Workspace(spark, root).materialize("staged_shops", "stg_workflows", "workflows_full")
+    ws.materialize("mart_charges", "mart_workflow_steps", "stg_billing_accounts", "stg_entitlements", "mart_shops")
+    return ws.quality_suite
 
 
 def workflow_soft_delete_split(spark: SparkSession, root: str) -> DataFrame:
