@@ -49,3 +49,9 @@ def strip_prefixes(col: Column, prefixes) -> Column:
     for p in prefixes:
         col = F.replace(col, F.lit(p), F.lit(""))
     return col
+
+
+def deep_link(template: str, key: Column) -> Column:
+    """A link per entity from a caller-supplied template with one `{}` for the key."""
+    head, _, tail = template.partition("{}")
+    return F.concat(F.lit(head), key, F.lit(tail))

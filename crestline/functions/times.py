@@ -85,3 +85,15 @@ def month_start(ts: Column) -> Column:
 def whole_hours(start: Column, end: Column) -> Column:
     """Elapsed whole hours, floored (negative when `end` is earlier)."""
     return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000)).cast("long")
+
+
+def in_last_full_month(ts: Column, as_of) -> Column:
+    """Half-open [first day of the previous month, first day of the as_of month)."""
+    this_month = F.date_trunc("month", ntz(as_of))
+    return (ts >= F.add_months(this_month, -1).cast("timestamp_ntz")) & (ts < this_month)
+
+
+def in_last_days(ts: Column, as_of, days: int) -> Column:
+    """Half-open [midnight `days` days before as_of, midnight of as_of)."""
+    midnight = F.date_trunc("day", ntz(as_of))
+    return (ts >= F.date_sub(midnight, days).cast("timestamp_ntz")) & (ts < midnight)

@@ -104,3 +104,10 @@ def accepted_range(df: DataFrame, col: str, minimum=None, maximum=None) -> DataF
     if maximum is not None:
         bad = bad | (F.col(col) > maximum)
     return df.where(bad)
+
+
+def equal_rowcount(df: DataFrame, other: DataFrame) -> DataFrame:
+    """(rows, other_rows, passed): both counts in one row."""
+    a = df.agg(F.count(F.lit(1)).alias("rows")).withColumn("_k", F.lit(1))
+    b = other.agg(F.count(F.lit(1)).alias("other_rows")).withColumn("_k", F.lit(1))
+    return a.join(b, "_k").select("rows", "other_rows", (F.col("rows") == F.col("other_rows")).alias("passed"))

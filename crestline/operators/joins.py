@@ -63,3 +63,22 @@ def next_event(
         *[F.col("_row")[c].alias(c) for c in left_cols],
         F.coalesce(F.col("_in"), F.col("_later")).alias(out),
     )
+
+
+def id_lookup(keys: DataFrame, accounts: DataFrame, key: str, account_id: str, out: str) -> DataFrame:
+    """The largest account id per key, keeping every account: accounts whose key matches no
+    row of `keys` collapse into one group with a NULL key (a right join, then `max`)."""
+    k = keys.select(F.col(key).alias("_lk")).distinct()
+    joined = k.join(accounts, k["_lk"] == accounts[key], "right")
+    return joined.groupBy(F.col("_lk").alias(key)).agg(F.max(account_id).alias(out))
+
+
+def union_tagged(frames: dict[str, DataFrame], label: str | None = "source") -> DataFrame:
+    """Stack frames by column name, optionally labelling each row with its frame's name."""
+    parts = []
+    for name, df in frames.items():
+        parts.append(df.withColumn(label, F.lit(name)) if label else df)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

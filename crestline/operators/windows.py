@@ -34,3 +34,18 @@ def position(df: DataFrame, keys: Sequence, order: Sequence[Column], name: str)
     """1-based position within each group."""
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
+
+
+def sort_spec(spec: Sequence[tuple[str, str]]) -> list[Column]:
+    """Mixed-direction ordering with explicit NULL placement: ("col", "asc"|"desc"), NULLs
+    last either way, so the order is the same in every engine."""
+    out = []
+    for name, direction in spec:
+        c = F.col(name)
+        out.append(c.asc_nulls_last() if direction == "asc" else c.desc_nulls_last())
+    return out
+
+
+def global_sort(df: DataFrame, spec: Sequence[tuple[str, str]]) -> DataFrame:
+    """A total order over the whole table (range-partitioned, so no single task sorts it all)."""
+    return df.orderBy(*sort_spec(spec))

@@ -11,7 +11,6 @@ from crestline.functions import lists, times
 from crestline.plans.shop_features import latest_profile_per_shop
 from crestline.plans.staging import app_installed, app_owned
 from crestline.settings import Settings
-from crestline.sources import seeds
 
 SIBLINGS = tuple((app, stem) for app, stem in S.SIBLING_APPS if app != S.MAIN_APP)
 MAIN_STEM = dict(S.SIBLING_APPS)[S.MAIN_APP]

@@ -174,9 +174,7 @@ def install_spans(app_lifecycle: DataFrame, s: Settings) -> DataFrame:
 
 def churn_counts(spans: DataFrame, installs: DataFrame, s: Settings) -> DataFrame:
     """Uninstalls in the seven full days before the run: all, and those of paying installs."""
-    midnight = dt.datetime.combine(s.as_of.date(), dt.time())
-    lo, hi = times.ntz(midnight - dt.timedelta(days=7)), times.ntz(midnight)
-    churned = spans.where((F.col("uninstalled_at") >= lo) & (F.col("uninstalled_at") < hi))
+    churned = spans.where(times.in_last_days(F.col("uninstalled_at"), s.as_of, 7))
     price = F.trim(J.parse("billing", J.BILLING)["plan_price"])
     paid_docs = installs.select(
         "shop_subdomain",
