@@ -13,7 +13,7 @@ from crestline.functions import times
 from crestline.operators.joins import next_event
 from crestline.operators.windows import latest_per_key
 from crestline.settings import Settings
-from crestline.sources import seeds
+from crestline.sources import seeds, sinks
 
 SHOP_DOMAIN_SUFFIX = ".myshopify.com"
 PAYOUT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -190,3 +190,16 @@ def churn_counts(spans: DataFrame, installs: DataFrame, s: Settings) -> DataFram
         F.count(F.lit(1)).alias("churned_users"),
         F.count_if(F.coalesce(F.col("_paid"), F.lit(False))).alias("churned_customers"),
     )
+
+
+def write_ledger(ledger: DataFrame, path: str) -> None:
+    """Store ledger rows partitioned by day, replacing only the days present: rerunning a day
+    replaces its rows instead of adding to them."""
+    sinks.replace_partitions(ledger, path, "dt")
+
+
+def import_payouts(partner_payouts: DataFrame, path: str, quarantine_path: str) -> None:
+    """Write the typed payout rows, and the lines whose time does not parse to quarantine."""
+    good, bad = split_payouts(partner_payouts)
+    sinks.overwrite(good, path)
+    sinks.overwrite(bad, quarantine_path)

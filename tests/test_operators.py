@@ -84,3 +84,11 @@ def test_leaf_paths_match_a_recursive_walk(spark):
     want = _brute_paths(docs)
     assert {p: n for p, (_, n) in got.items()} == want
     assert got["b.C-x"][0] == "b_c_x"
+
+
+def test_meta_union_sorts_null_fields_first(spark):
+    els = [{"name": "n", "value": "v", "status": "s"}, {"name": "n", "value": "v", "status": None},
+           {"name": "a", "value": None, "status": None}]
+    df = spark.createDataFrame([("i1", "s1", json.dumps(els))], "install_id string, shop_subdomain string, meta string")
+    got = [tuple(x) for x in meta_union(df).first()["meta"]]
+    assert got == [("a", None, None), ("n", "v", None), ("n", "v", "s")]

@@ -114,3 +114,31 @@ def test_daily_task_usage_ignores_replays(spark):
     spark.createDataFrame(rows2, TASK_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "part1"))
     out = feeds.daily_task_usage(spark, glob, target, progress, TASK_SCHEMA)
     assert [tuple(r) for r in out.collect()] == [("s1", dt.date(2024, 1, 1), 1, 4)]
+
+
+def test_rerunning_a_ledger_day_replaces_it(spark):
+    from crestline.plans.revenue import write_ledger
+
+    path = os.path.join(fresh_dir("ledger"), "t")
+    schema = "dt date, shop_subdomain string, daily_plan_revenue double, daily_usage_revenue double, inc_amount double"
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    write_ledger(spark.createDataFrame([(d1, "s1", 1.0, 0.0, 1.0), (d2, "s1", 1.0, 0.5, 1.5)], schema), path)
+    write_ledger(spark.createDataFrame([(d2, "s1", 1.0, 0.7, 1.7)], schema), path)
+    rows = sorted((r["dt"], r["inc_amount"]) for r in spark.read.parquet(path).collect())
+    assert rows == [(d1, 1.0), (d2, 1.7)]
+
+
+def test_payout_import_quarantines_bad_times(spark):
+    from crestline.plans.revenue import import_payouts
+
+    # Made-up export lines for the test.
+    lines = [("A.myshopify.com", "2024-01-01 10:00:00 UTC", "5.25", "recurring"),
+             ("b.myshopify.com", "yesterday", "1.00", "one_time"),
+             ("c.myshopify.com", "2024-02-30 00:00:00 UTC", "", "one_time")]
+    raw = spark.createDataFrame(lines, "shop string, charge_creation_time string, partner_sale string, charge_type string")
+    base = fresh_dir("payouts")
+    import_payouts(raw, os.path.join(base, "rows"), os.path.join(base, "quarantine"))
+    good = spark.read.parquet(os.path.join(base, "rows")).collect()
+    bad = spark.read.parquet(os.path.join(base, "quarantine")).collect()
+    assert [(r["shop_subdomain"], str(r["amount"])) for r in good] == [("a", "5.25")]
+    assert sorted(r["shop_subdomain"] for r in bad) == ["b", "c"]
