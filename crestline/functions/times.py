@@ -18,7 +18,8 @@ def ntz(value: dt.datetime | dt.date) -> Column:
     """A literal `timestamp_ntz`."""
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    # Cast from text: a Python datetime literal would pass through the session time zone.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def to_local(ts: Column, tz: str) -> Column:

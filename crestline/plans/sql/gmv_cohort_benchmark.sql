@@ -1,4 +1,5 @@
 -- uses: stg_shops, _staged_installs, currency_rates, gmv_in_usd
+-- compare: approximate (means are floating-point sums)
 WITH b AS (SELECT g.*, s.cohort_month FROM gmv_in_usd g JOIN stg_shops s ON s.shop_subdomain = g.shop_subdomain),
 m AS (SELECT cohort_month, avg(initial_gmv_usd) AS cm FROM b GROUP BY 1),
 a AS (SELECT avg(gmv_usd) AS am FROM b)

@@ -54,5 +54,18 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
+_APPROXIMATE = "-- compare: approximate"
+
+
+def is_exact(name: str) -> bool:
+    """False for queries whose floating-point results depend on summation order; their rows
+    match the reference only to rounding."""
+    return _APPROXIMATE not in _raw(name)
+
+
 def all_queries() -> dict[str, str]:
     return {name: compose(name) for name in available()}
+
+
+def exact_queries() -> dict[str, str]:
+    return {name: compose(name) for name in available() if is_exact(name)}

@@ -7,11 +7,13 @@ idempotent (ledger days, snapshots, stream batches) replace exactly their own pa
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestline.functions import times
 from crestline.operators.windows import latest_per_key
 from crestline.sources import storage
 
@@ -52,7 +54,10 @@ def watermark(spark: SparkSession, target_path: str, field: str = "loaded_at"):
 
 def newer_than(source: DataFrame, mark, field: str = "loaded_at") -> DataFrame:
     """Rows strictly newer than `mark`; everything when there is no mark."""
-    return source if mark is None else source.where(F.col(field) > F.lit(mark))
+    if mark is None:
+        return source
+    value = times.ntz(mark) if isinstance(mark, (dt.datetime, dt.date)) else F.lit(mark)
+    return source.where(F.col(field) > value)
 
 
 def append_newer(spark: SparkSession, source: DataFrame, target_path: str, field: str = "loaded_at") -> DataFrame:
