@@ -73,14 +73,22 @@ def charge_relationships(charges: DataFrame, shops: DataFrame) -> DataFrame:
     return checks.orphans(charges, "shop_subdomain", shops, "shop_subdomain").select("charge_id", "shop_subdomain")
 
 
-def scaled_floor(installs: DataFrame) -> DataFrame:
-    """A row floor that scales with the data: half the shops that have any install document,
-    capped at the full-size floor."""
+def scaled_floor(installs: DataFrame, cap: int = S.STAGED_SHOP_FLOOR) -> DataFrame:
+    """A one-row `floor` that scales with the data: half the shops that have any install
+    document, capped at the full-size floor."""
     return installs.agg(
-        F.least(F.ceil(F.count_distinct("shop_subdomain") * 0.5), F.lit(S.STAGED_SHOP_FLOOR)).cast("long").alias("floor")
+        F.least(F.ceil(F.count_distinct("shop_subdomain") * 0.5), F.lit(cap)).cast("long").alias("floor")
     )
 
 
+def _with_floor(agg: DataFrame, floor: int | DataFrame):
+    """Attach the floor to a one-row aggregate; returns (frame, floor column)."""
+    if isinstance(floor, DataFrame):
+        # Two single-row frames side by side.
+        return agg.withColumn("_k", F.lit(1)).join(floor.withColumn("_k", F.lit(1)), "_k"), F.col("floor")
+    return agg, F.lit(int(floor))
+
+
 def staged_row_floor(shops: DataFrame, floor: int | DataFrame) -> DataFrame:
     """Row count of the staged shops against the floor, and the share with a first install.
 
@@ -88,12 +96,7 @@ def staged_row_floor(shops: DataFrame, floor: int | DataFrame) -> DataFrame:
     agg = shops.agg(
         F.count(F.lit(1)).alias("row_count"), checks.not_null_share("first_installed_at_utc").alias("first_installed_share")
     )
-    if isinstance(floor, DataFrame):
-        # Two single-row aggregates side by side.
-        agg = agg.withColumn("_k", F.lit(1)).join(floor.withColumn("_k", F.lit(1)), "_k")
-        limit = F.col("floor")
-    else:
-        limit = F.lit(int(floor))
+    agg, limit = _with_floor(agg, floor)
     return agg.select(
         "row_count", (F.col("row_count") >= limit).alias("passed_floor"), F.col("first_installed_share").cast("double")
     )
@@ -122,7 +125,7 @@ def source_freshness(table, s: Settings) -> DataFrame:
     return _union(frames)
 
 
-def quality_suite(models: dict[str, DataFrame], floor: int) -> DataFrame:
+def quality_suite(models: dict[str, DataFrame], floor: int | DataFrame) -> DataFrame:
     """Every declared test on staged and mart tables as (test, table, column, failures, passed).
 
     `models` holds stg_shops, stg_workflows, stg_billing_accounts, stg_entitlements,
@@ -175,8 +178,8 @@ def quality_suite(models: dict[str, DataFrame], floor: int) -> DataFrame:
         record(bad, "relationships", table, "shop_subdomain")
 
     for table in ("stg_shops", "mart_shops"):
-        n = models[table].agg(F.greatest(F.lit(floor) - F.count(F.lit(1)), F.lit(0)).alias("failures"))
-        record(n, "row_count_floor", table, None)
+        n, limit = _with_floor(models[table].agg(F.count(F.lit(1)).alias("_n")), floor)
+        record(n.select(F.greatest(limit - F.col("_n"), F.lit(0)).alias("failures")), "row_count_floor", table, None)
 
     share = models["mart_shops"].agg(checks.not_null_share("first_installed_at_utc").alias("_s"))
     record(share.select(F.when(F.col("_s") >= 0.95, 0).otherwise(1).alias("failures")), "not_null_share", "mart_shops", "first_installed_at_utc")

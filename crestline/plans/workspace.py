@@ -315,7 +315,11 @@ class Workspace:
 
     @cached_property
     def staged_row_floor(self) -> DataFrame:
-        return quality.staged_row_floor(self.stg_shops, quality.scaled_floor(self.raw("shop_installs")))
+        return quality.staged_row_floor(self.stg_shops, self.row_floor)
+
+    @cached_property
+    def row_floor(self) -> DataFrame:
+        return quality.scaled_floor(self.raw("shop_installs"), self.settings.staged_shop_floor)
 
     @cached_property
     def orphan_step_percent(self) -> DataFrame:
@@ -339,7 +343,7 @@ class Workspace:
 
     @cached_property
     def quality_suite(self) -> DataFrame:
-        return quality.quality_suite(self.model_tables(), self.settings.staged_shop_floor)
+        return quality.quality_suite(self.model_tables(), self.row_floor)
 
     @cached_property
     def workflow_soft_delete_split(self) -> DataFrame:
