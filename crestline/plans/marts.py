@@ -159,8 +159,10 @@ def mart_shops(
              "has_csm_support": F.lit(False)}
     out = out.select(*[F.coalesce(F.col(c), fills[c]).alias(c) if c in fills else F.col(c) for c in out.columns])
     out = out.withColumn("is_activated", F.col("activation_date_pt").isNotNull())
+    links = [text.deep_link(s.shop_link_template, F.col("shop_subdomain")).alias("shop_link")] if s.shop_link_template else []
     return out.select(
         *staging.STG_SHOPS_COLUMNS,
+        *links,
         *staging.BILLING_COLUMNS,
         "workflows_count", "enabled_workflows_count", "templates_count", "is_using_pro_apps", "is_puc",
         "integrations_count", "pro_integrations_count", "integration_list",

@@ -132,6 +132,8 @@ class Settings:
     tz: str = REPORTING_TZ
     staged_shop_floor: int = STAGED_SHOP_FLOOR
     activation_runs: int = ACTIVATION_RUNS
+    # Deep link to a shop with one `{}` for its subdomain; the mart adds `shop_link` when set.
+    shop_link_template: str | None = None
 
     def with_as_of(self, as_of: dt.datetime) -> "Settings":
         return dataclasses.replace(self, as_of=as_of)

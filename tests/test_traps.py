@@ -209,3 +209,12 @@ def test_two_installs_pair_with_one_uninstall(spark):
     got = {r["event_id"]: (r["uninstalled_at"], r["is_open"]) for r in ws.install_spans.collect()}
     assert got == {"i1": (ts("2024-01-03 00:00:00"), False), "i2": (ts("2024-01-03 00:00:00"), False),
                    "i3": (None, True)}
+
+
+def test_shop_links_follow_the_configured_template(spark):
+    overrides = {"shop_installs": make(spark, "shop_installs", [install("a1", "s1", "2024-01-01 00:00:00")])}
+    for name in ("special_accounts", "user_profiles", "workflows", "workflow_steps", "product_events", "fx_rates"):
+        overrides[name] = make(spark, name, [])
+    s = Settings(shop_link_template="https://admin.example.test/store/{}/apps/flow")
+    mart = Workspace(spark, None, s, overrides).mart_shops
+    assert one(mart, "shop_link") == "https://admin.example.test/store/s1/apps/flow"
