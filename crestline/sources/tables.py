@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crestline.sources.schemas import RAW_SCHEMAS
+
 # Logical names of the raw tables the models read.
 RAW_TABLES = (
     "shop_installs", "workflows", "workflow_steps", "run_tasks", "usage_charges",
@@ -35,6 +37,8 @@ class Sources:
         if name not in self._cache:
             if self.root is None:
                 self._cache[name] = self.spark.table(name)
+            elif name in RAW_SCHEMAS:
+                self._cache[name] = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
             else:
                 self._cache[name] = self.spark.read.parquet(self.path(name))
         return self._cache[name]
