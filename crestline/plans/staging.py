@@ -98,7 +98,8 @@ def staged_shops(installs: DataFrame, special_accounts: DataFrame, profiles: Dat
         "wizard", "entitlements",
     )
     contract_flags = contracts.select("shop_subdomain", F.lit(True).alias("_is_contract"))
-    rows = latest.join(F.broadcast(contract_flags), "shop_subdomain", "full")
+    # A full outer join cannot broadcast; both sides are one row per shop.
+    rows = latest.join(contract_flags, "shop_subdomain", "full")
     is_contract = F.coalesce(F.col("_is_contract"), F.lit(False))
     plan = F.when(is_contract, F.lit(CUSTOM_APP_PLAN)).otherwise(F.col("_shopify.plan_name"))
     status = F.when(is_contract, F.lit(CUSTOM_APP_STATUS)).otherwise(F.col("_install_status"))
