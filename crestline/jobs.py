@@ -370,9 +370,13 @@ def replicated_upsert(spark: SparkSession, root: str) -> DataFrame:
         "install_id", "shop_subdomain", "created_at", "status", "loaded_at", "is_deleted"
     )
     table = sinks.VersionedTable(spark, storage.scratch_path(spark, "installs-current"))
+    # Documents with no load time are the oldest changes, so they ride with the first year.
     years = [r[0] for r in installs.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
-    for y in years:
-        table.merge(installs.where(F.year("loaded_at") == y), "install_id", "loaded_at", "is_deleted")
+    first = next((y for y in years if y is not None), None)
+    batch_year = F.coalesce(F.year("loaded_at"), F.lit(first))
+    for y in [y for y in years if y is not None] or [None]:
+        batch = installs if y is None else installs.where(batch_year == y)
+        table.merge(batch, "install_id", "loaded_at", "is_deleted")
     return table.read().select("install_id", "shop_subdomain", "created_at", "status", "loaded_at")
 
 

@@ -100,7 +100,7 @@ class VersionedTable:
         if not versions:
             return None
         v = versions[-1]
-        mark = self.spark.read.json(f"{self.root}/mark-{v:06d}").first()
+        mark = self.spark.read.schema("mark timestamp_ntz").json(f"{self.root}/mark-{v:06d}").first()
         return v, (mark["mark"] if mark is not None else None)
 
     def read(self, schema=None) -> DataFrame | None:
@@ -114,17 +114,20 @@ class VersionedTable:
         soft-deleted leave the table (a NULL flag keeps the row). Returns whether it wrote."""
         cur = self.current()
         mark = cur[1] if cur else None
+        # A NULL change time counts as the oldest: such rows apply with the first batch and
+        # are skipped once any mark exists.
         fresh = newer_than(changes, mark, order)
-        new_mark = fresh.agg(F.max(order)).first()[0]
-        if new_mark is None:
+        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(order).alias("m")).first()
+        if stats["n"] == 0:
             return False
+        new_mark = stats["m"]
         version = (cur[0] + 1) if cur else 1
         base = self.read()
         pool = fresh if base is None else base.select(*fresh.columns).unionByName(fresh)
-        newest = latest_per_key(pool, [key], [F.col(order).desc()])
+        newest = latest_per_key(pool, [key], [F.col(order).desc_nulls_last()])
         kept = newest.where(~F.coalesce(F.col(deleted), F.lit(False)))
         kept.write.mode("overwrite").parquet(f"{self.root}/data-{version:06d}")
-        self.spark.createDataFrame([(str(new_mark),)], "mark string").select(
+        self.spark.createDataFrame([(None if new_mark is None else str(new_mark),)], "mark string").select(
             F.col("mark").cast("timestamp_ntz").alias("mark")
-        ).coalesce(1).write.mode("overwrite").json(f"{self.root}/mark-{version:06d}")
+        ).coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{self.root}/mark-{version:06d}")
         return True

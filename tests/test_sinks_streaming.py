@@ -142,3 +142,23 @@ def test_payout_import_quarantines_bad_times(spark):
     bad = spark.read.parquet(os.path.join(base, "quarantine")).collect()
     assert [(r["shop_subdomain"], str(r["amount"])) for r in good] == [("a", "5.25")]
     assert sorted(r["shop_subdomain"] for r in bad) == ["b", "c"]
+
+
+def test_changes_without_a_load_time_count_as_oldest(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [("d1", "s1", "active", False, None), ("d2", "s2", "active", False, None),
+            ("d2", "s2", "uninstalled", False, t), ("d3", "s3", "active", False, t)]
+    feed = spark.createDataFrame(rows, "install_id string, shop_subdomain string, status string, is_deleted boolean, loaded_at timestamp_ntz")
+    table = sinks.VersionedTable(spark, fresh_dir("nulls"))
+    table.merge(feed, "install_id", "loaded_at", "is_deleted")
+    table.merge(feed, "install_id", "loaded_at", "is_deleted")
+    assert _state(table) == [("d1", "active"), ("d2", "uninstalled"), ("d3", "active")]
+
+
+def test_a_first_batch_with_no_load_times_commits(spark):
+    rows = [("d1", "s1", "active", False, None)]
+    feed = spark.createDataFrame(rows, "install_id string, shop_subdomain string, status string, is_deleted boolean, loaded_at timestamp_ntz")
+    table = sinks.VersionedTable(spark, fresh_dir("allnull"))
+    assert table.merge(feed, "install_id", "loaded_at", "is_deleted")
+    assert table.current()[1] is None
+    assert _state(table) == [("d1", "active")]
