@@ -1,8 +1,8 @@
 """Discover the leaf paths of a JSON document column.
 
-Documents are parsed once into variants; each level explodes the objects of the level
-before, so the work is distributed and only the distinct paths and their counts reach the
-driver's plan. Arrays are leaves and are not descended.
+Documents are parsed once into variants and walked level by level inside one plan, so the
+work is distributed and only the distinct paths and their counts come out. Arrays are
+leaves and are not descended.
 """
 
 from __future__ import annotations
@@ -23,23 +23,25 @@ def flat_column_name(path: Column) -> Column:
 
 def leaf_paths(df: DataFrame, col: str, max_depth: int = 64) -> DataFrame:
     """(path, column_name, n_rows): every path reaching a non-object value, with the number
-    of documents where it exists. Invalid or NULL documents contribute nothing."""
+    of documents where it exists. Invalid or NULL documents contribute nothing.
+
+    One chain of explodes over a single parse: at each level an object row is replaced by
+    its children and every other row passes through unchanged, until no objects remain."""
     level = df.select(F.expr(_AS_OBJECT.format(f"try_parse_json(`{col}`)")).alias("_obj")).where(
         F.col("_obj").isNotNull()
     ).select(F.explode("_obj").alias("path", "_v"))
-    leaves = []
     for _ in range(max_depth):
         level = level.withColumn("_obj", F.expr(_AS_OBJECT.format("_v")))
-        leaves.append(level.where(F.col("_obj").isNull()).select("path"))
-        deeper = level.where(F.col("_obj").isNotNull()).select(
-            "path", F.explode("_obj").alias("_k", "_v")
-        ).select(F.concat(F.col("path"), F.lit("."), F.col("_k")).alias("path"), "_v")
-        if deeper.isEmpty():
+        if level.where(F.col("_obj").isNotNull()).isEmpty():
             break
-        level = deeper
-    found = leaves[0]
-    for extra in leaves[1:]:
-        found = found.unionByName(extra)
-    return found.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        children = F.transform(
+            F.map_entries("_obj"),
+            lambda e: F.struct(F.concat(F.col("path"), F.lit("."), e["key"]).alias("path"), e["value"].alias("_v")),
+        )
+        itself = F.array(F.struct(F.col("path").alias("path"), F.col("_v").alias("_v")))
+        level = level.select(
+            F.explode(F.when(F.col("_obj").isNotNull(), children).otherwise(itself)).alias("_r")
+        ).select("_r.path", "_r._v")
+    return level.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "path", flat_column_name(F.col("path")).alias("column_name"), "n_rows"
     )
