@@ -49,7 +49,10 @@ def ingest_events(spark: SparkSession, source: str, target: str, checkpoint: str
         firsts = latest_per_key(cleaned, ["event_id"], [F.col("received_at").asc()])
         seen = _earlier_batches(spark, target, batch_id)
         if seen is not None:
-            firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
+            # Look up only this batch's ids in the stored table: the batch side is small, so
+            # the semi join can broadcast it instead of shuffling the whole history.
+            stored = seen.select("event_id").join(firsts.select("event_id"), "event_id", "left_semi")
+            firsts = firsts.join(stored, "event_id", "left_anti")
         replace_partitions(firsts.withColumn(BATCH_COL, F.lit(batch_id)), target, BATCH_COL)
 
     run_until_caught_up(read_feed(spark, source, schema, max_files), handle, checkpoint)
