@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crestline.operators.joins import side_by_side
+
 
 def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """(table_name, column_name, null_rows, total_rows) for each column, zeros included."""
@@ -108,6 +110,7 @@ def accepted_range(df: DataFrame, col: str, minimum=None, maximum=None) -> DataF
 
 def equal_rowcount(df: DataFrame, other: DataFrame) -> DataFrame:
     """(rows, other_rows, passed): both counts in one row."""
-    a = df.agg(F.count(F.lit(1)).alias("rows")).withColumn("_k", F.lit(1))
-    b = other.agg(F.count(F.lit(1)).alias("other_rows")).withColumn("_k", F.lit(1))
-    return a.join(b, "_k").select("rows", "other_rows", (F.col("rows") == F.col("other_rows")).alias("passed"))
+    a = df.agg(F.count(F.lit(1)).alias("rows"))
+    b = other.agg(F.count(F.lit(1)).alias("other_rows"))
+    both = side_by_side(a, b)
+    return both.select("rows", "other_rows", (F.col("rows") == F.col("other_rows")).alias("passed"))

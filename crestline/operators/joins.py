@@ -82,3 +82,13 @@ def union_tagged(frames: dict[str, DataFrame], label: str | None = "source") ->
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """One row holding the columns of several single-row frames, with no join: the frames
+    are stacked by name and folded with one aggregate (each column is set in one row only).
+    A frame with no row leaves its columns NULL."""
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestline.functions import times
+from crestline.operators.joins import side_by_side
 from crestline.operators.windows import latest_per_key
 from crestline.settings import Settings
 from crestline.sources import sinks
@@ -95,20 +95,18 @@ def kpi_snapshot(
     arr: DataFrame,
     s: Settings,
 ) -> DataFrame:
-    """One dated row of nine KPIs. Each KPI is a single-row aggregate keyed by the snapshot
-    date, so the row is assembled with equi-joins of one row each."""
-    day = F.lit(s.as_of.date()).alias("snapshot_date")
+    """One dated row of nine KPIs. Each KPI is a single-row aggregate; the row is assembled
+    without joins by stacking them and folding once."""
     usage = facts.agg(
         F.count_if(F.col("is_activated")).alias("activated_shops"),
         F.count_if(F.col("runs_30d") >= s.activation_runs).alias("heavy_usage_shops"),
         F.sum("enabled_workflows").cast("long").alias("enabled_workflows"),
         F.count_if(F.col("install_status") == F.lit("active")).alias("active_users"),
         F.sum("live_workflows").cast("long").alias("live_workflows"),
-    ).select(day, "*")
-    customers = ledger_day.agg(F.count_distinct("shop_subdomain").alias("paying_customers")).select(day, "*")
-    parts = [usage, customers, churn.select(day, "*"), arr.select(day, "*")]
-    row = reduce(lambda a, b: a.join(b, "snapshot_date"), parts)
-    return row.select(*KPI_COLUMNS)
+    )
+    customers = ledger_day.agg(F.count_distinct("shop_subdomain").alias("paying_customers"))
+    row = side_by_side(usage, customers, churn, arr)
+    return row.select(F.lit(s.as_of.date()).alias("snapshot_date"), *KPI_COLUMNS[1:])
 
 
 def snapshot_history(snapshots: list[DataFrame], renames: dict[str, str] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crestline import settings as S
 from crestline.functions import times
 from crestline.operators import checks
+from crestline.operators.joins import side_by_side
 from crestline.settings import Settings
 
 # Id column of each raw table, in report order.
@@ -84,8 +85,7 @@ def scaled_floor(installs: DataFrame, cap: int = S.STAGED_SHOP_FLOOR) -> DataFra
 def _with_floor(agg: DataFrame, floor: int | DataFrame):
     """Attach the floor to a one-row aggregate; returns (frame, floor column)."""
     if isinstance(floor, DataFrame):
-        # Two single-row frames side by side.
-        return agg.withColumn("_k", F.lit(1)).join(floor.withColumn("_k", F.lit(1)), "_k"), F.col("floor")
+        return side_by_side(agg, floor.select("floor")), F.col("floor")
     return agg, F.lit(int(floor))
 
 

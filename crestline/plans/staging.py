@@ -287,8 +287,9 @@ def currency_rates(fx_rates: DataFrame, s: Settings) -> DataFrame:
     usd = latest.sparkSession.range(1).select(
         F.lit("USD").alias("currency"), F.lit(1.0).alias("rate"), F.lit(None).cast("date").alias("rate_date")
     )
-    missing_usd = usd.join(latest.select("currency"), "currency", "left_anti")
-    return latest.unionByName(missing_usd)
+    # The identity row only fills in when the feed has no USD quote: a quote wins.
+    both = latest.withColumn("_added", F.lit(0)).unionByName(usd.withColumn("_added", F.lit(1)))
+    return latest_per_key(both, ["currency"], [F.col("_added").asc()]).drop("_added")
 
 
 def app_installed(app_stem: str) -> Column:
