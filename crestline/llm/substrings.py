@@ -162,9 +162,10 @@ def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gr
             mask, open_ = np.add.reduceat(bit * later, cuts), np.add.reduceat(bit * ~later, cuts)
             ends = np.append(np.cumsum(~later), 0)
             first = np.append(ends[cuts - 1] * (cuts > 0), (~later).sum())
-            # Blocks with nothing left to compare are spread by document, so a passage that many
+            # Blocks with nothing left to compare are spread evenly, so a passage that many
             # documents share reaches its group once from each task.
-            part = np.where(open_ > 0, anchor[cuts].view(np.int64), mix(text_hash[cuts].view(np.uint64)).view(np.int64))
+            spread = mix(doc[cuts].view(np.uint64) + place[cuts].astype(np.uint64))
+            part = np.where(open_ > 0, anchor[cuts].view(np.int64), spread.view(np.int64))
             payload = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer((first * 8).astype(np.int32)), pa.py_buffer(window[~later])])
             return pa.record_batch([
                 pa.array(part), pa.array(doc[cuts]), pa.array(text_hash[cuts]), pa.array(place[cuts].astype(np.int32)), pa.array(mask.astype(np.int32)),
