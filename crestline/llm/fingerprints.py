@@ -1,6 +1,6 @@
 """Document fingerprints that tell how much two versions differ: invertible Bloom lookup sketches.
 
-A text is cut into passages (lines, cut further after every word whose hash is divisible by 8, so an
+A text is cut into passages (lines, cut further after every word whose hash is divisible by 4, so an
 edit changes only the passages it touches), and each distinct passage has a 64-bit digest. A sketch
 adds every digest to three of its cells, which hold a count, a sum of digests and a sum of checks.
 Subtracting two sketches leaves only the digests in which the texts differ; peeling cells that hold
@@ -33,7 +33,7 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(words.hashes):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     line = np.repeat(np.arange(len(line_text)), np.diff(words.first))
-    begins = np.concatenate([[True], (line[1:] != line[:-1]) | (words.hashes[:-1] % np.uint64(8) == 0)])
+    begins = np.concatenate([[True], (line[1:] != line[:-1]) | (words.hashes[:-1] % np.uint64(4) == 0)])
     start = np.flatnonzero(begins)
     place = np.arange(len(line)) - np.repeat(start, np.diff(np.append(start, len(line))))
     digest = mix(np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), start))
@@ -133,6 +133,8 @@ def compare_versions(docs: DataFrame, text: str, versions: list[str]) -> DataFra
     `<name>_changed` (the digests of passages that only one of the two has). A null text is empty.
     """
     texts = [text, *versions]
+    added = {f"{x}_{part}" for x in texts for part in ("fingerprint", "likeness", "changed")}
+    docs = docs.drop(*added.difference(texts))
     kept = [f for f in docs.schema if f.name not in texts]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

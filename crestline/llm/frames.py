@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crestline.sources.storage import scratch_path
 
@@ -19,6 +20,19 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def add_columns(docs: DataFrame, inputs: dict[str, Column], function: Callable, added: str) -> DataFrame:
+    """docs with the columns that an Arrow function computes from `inputs` for each row, in order.
+
+    The function takes batches with the columns in `inputs` and a column `row`, which it hands on. Columns
+    of docs keep their names whatever the inputs are called; those named like an added one are replaced.
+    """
+    new = StructType.fromDDL(added)
+    docs = docs.drop(*new.names)
+    wide = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *(c.alias(name) for name, c in inputs.items()))
+    out = wide.mapInArrow(function, StructType([wide.schema["row"], *new]))
+    return out.select("row.*", *new.names)
+
+
 def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup a partition sorted by key so that no key is spread over two tables."""
     held: list[pa.Table] = []

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crestline.llm.frames import add_columns
 from crestline.llm.words import column, row_slices, text_bytes
 
 PIECE = 256
@@ -153,17 +154,13 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     so does every text if nothing was learned. Ties go to the first language by name. Columns of
     docs with these names are replaced.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    added = ["lang_pred", "score", "phrase_length"]
-    docs = docs.drop(*added)
-    names = docs.columns
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in row_slices(batches, "_text", 2 << 20):
-            letters = column(batch, "_letters").to_numpy(zero_copy_only=False)
-            counts, sizes = phrase_counts(model, column(batch, "_text"))
+        for batch in row_slices(batches, "text", 2 << 20):
+            letters = column(batch, "letters").to_numpy(zero_copy_only=False)
+            counts, sizes = phrase_counts(model, column(batch, "text"))
             best, score, length = np.full(len(sizes), UNKNOWN, object), np.zeros(len(sizes)), np.zeros(len(sizes))
             if model.languages:
                 bits = counts * model.weights
@@ -174,8 +171,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 best[known] = np.array(model.languages, object)[first[known]]
                 score[known] = 1 - low[known, 0] / second[known]
                 length[known] = sizes[known] / counts[known, first[known]]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(len(names))), pa.array(best, pa.string()), pa.array(score), pa.array(length)], names=[*names, *added])
+            yield pa.record_batch({"row": column(batch, "row"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(score), "phrase_length": pa.array(length)})
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "lang_pred string, score double, phrase_length double"])
-    return docs.select("*", F.col(text).alias("_text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_letters")).mapInArrow(predict, schema)
+    inputs = {"text": F.col(text), "letters": F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))}
+    return add_columns(docs, inputs, predict, "lang_pred string, score double, phrase_length double")

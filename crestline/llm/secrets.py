@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crestline.llm.frames import add_columns
 from crestline.llm.words import column, row_slices
 
 #: Kinds in the order in which spans that start together are listed.
@@ -72,28 +73,25 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE, replac
     `replacement`, the text's spans are replaced by it. A null text has no spans and stays null.
     Columns of docs with these names are replaced; all others stay.
     """
-    docs = docs.drop("base_spans", "spans")
-    names = docs.columns
+    names = docs.drop("base_spans", "spans").columns
     spans = "array<struct<kind:string,start:int,end:int>>"
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "_text"):
+        for batch in row_slices(batches, "text"):
             base, every, texts = [], [], []
-            for value in column(batch, "_text").to_pylist():
+            for value in column(batch, "text").to_pylist():
                 strong = sorted(strong_spans(value or ""))
                 found = sorted(strong + linked_spans(value or "", strong, scope))
                 base.append([(KINDS[k], a, b) for a, k, b in strong])
                 every.append([(KINDS[k], a, b) for a, k, b in found])
-                if replacement is not None:
-                    texts.append(_replaced(value, found, replacement))
-            own = [batch.column(i) for i in range(len(names))]
-            if replacement is not None:
-                own[names.index(text)] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays([*own, pa.array(base, kind), pa.array(every, kind)], names=[*names, "base_spans", "spans"])
-
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), f"base_spans {spans}, spans {spans}"])
-    return docs.select("*", F.col(text).alias("_text")).mapInArrow(scan, schema)
+                texts.append(None if replacement is None else _replaced(value, found, replacement))
+            yield pa.record_batch({"row": column(batch, "row"), "base_spans": pa.array(base, kind), "spans": pa.array(every, kind), "_replaced": pa.array(texts, pa.string())})
+
+    found = add_columns(docs, {"text": F.col(text)}, scan, f"base_spans {spans}, spans {spans}, _replaced string")
+    if replacement is not None:
+        found = found.withColumn(text, F.col("_replaced"))
+    return found.select(*names, "base_spans", "spans")
 
 
 def _replaced(text: str | None, spans: list[Span], replacement: str) -> str | None:

@@ -22,10 +22,10 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crestline.llm.frames import whole_keys
+from crestline.llm.frames import add_columns, whole_keys
 from crestline.llm.words import column, mix, row_slices, run_hashes, split_words
 
 _CELLS = 1 << 20
@@ -140,12 +140,13 @@ def _not_first(anchor: np.ndarray, window: np.ndarray, doc: np.ndarray, place: n
     return later
 
 
-def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gram: int = 8, sketch_bits: int = 27) -> DataFrame:
+def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gram: int | None = None, sketch_bits: int = 27) -> DataFrame:
     """Windows that start earlier elsewhere: (doc, text_hash, place, mask).
 
-    Bit i of mask stands for the window at word `place` + i. Rows with a null id count as the
+    Bit i of mask stands for the window at word `place` + i; it has room for width - gram + 1 of up to 31. Rows with a null id count as the
     smallest id; rows with the same id are one document and never repeat each other's places.
     """
+    gram = gram or max(min(8, width), width - 30)
     spark = docs.sparkSession
     twice = spark.sparkContext.broadcast(repeated_cells(docs, text, width, gram, sketch_bits))
     kinds = "part long, doc long, text_hash long, place int, mask int, anchor long, open int, windows binary"
@@ -209,25 +210,25 @@ def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gr
             })
 
     return (
-        _keyed(docs, doc_id, text).select("doc", "text_hash", F.col(text).alias("text")).mapInArrow(candidates, kinds)
+        docs.select(*_keys(doc_id, text), F.col(text).alias("text")).mapInArrow(candidates, kinds)
         .repartition("part").sortWithinPartitions("part").mapInArrow(compare, "doc long, text_hash long, place int, mask int")
     )
 
 
-def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    return docs.select("*", F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text).alias("text_hash"))
+def _keys(doc_id: str, text: str) -> list[Column]:
+    return [F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(text).alias("text_hash")]
 
 
 def remove_repeats(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 20, gram: int = 8, sketch_bits: int = 27,
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 20, gram: int | None = None, sketch_bits: int = 27,
     keep_layout: bool = False,
 ) -> DataFrame:
     """Every document with the words that earlier windows do not cover.
 
-    Returns doc_id, kept_text, n_words and n_removed (long). kept_text joins the kept words by
+    Returns docs with kept_text, n_words and n_removed (long). kept_text joins the kept words by
     one space; with keep_layout it is the original text less the removed words and the white
     space after them, so a text without repeats stays as it is. A null or empty text has no
-    words and an empty kept_text. Other columns of docs are ignored.
+    words and an empty kept_text. Columns of docs with these names are replaced.
     """
     found = earlier_windows(docs, doc_id, text, width, gram, sketch_bits)
     found = found.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("place", "mask")).alias("found"))
@@ -256,16 +257,14 @@ def remove_repeats(
                 else:
                     kept.append(b" ".join(compress(own, keep)).decode())
             yield pa.record_batch({
-                "doc_id": column(batch, "doc_id"), "kept_text": pa.array(kept, pa.string()),
+                "row": column(batch, "row"), "kept_text": pa.array(kept, pa.string()),
                 "n_words": pa.array(words, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
             })
 
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    return (
-        _keyed(docs, doc_id, text).select(F.col(doc_id).alias("doc_id"), "doc", "text_hash", F.col(text).alias("text"))
-        .join(found, ["doc", "text_hash"], "left").select("doc_id", "text", "found")
-        .mapInArrow(cut, f"doc_id {id_type}, kept_text string, n_words long, n_removed long")
-    )
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *_keys(doc_id, text)).join(found, ["doc", "text_hash"], "left")
+    joined = rows.select("row", "found")
+    out = joined.select("row.*", F.col("found").alias("_found"))
+    return add_columns(out, {"text": F.col(text), "found": F.col("_found")}, cut, "kept_text string, n_words long, n_removed long").drop("_found")
 
 
 def _without(raw: bytes, words: list[bytes], keep: np.ndarray) -> bytes:
