@@ -47,7 +47,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The pieces of all documents in sequences of 2048 tokens."""
-    return packing.pack(packing.tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    return packing.pack(packing.tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), rows=docs.count())
 
 
 def _retexted(docs: DataFrame, text) -> DataFrame:

@@ -20,16 +20,21 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def add_columns(docs: DataFrame, inputs: dict[str, Column], function: Callable, added: str) -> DataFrame:
-    """docs with the columns that an Arrow function computes from `inputs` for each row, in order.
+def add_columns(docs: DataFrame, text: str, function: Callable, added: str, **inputs: Column) -> DataFrame:
+    """docs with the columns that an Arrow function computes for each row, in order.
 
-    The function takes batches with the columns in `inputs` and a column `row`, which it hands on. Columns
+    The function takes batches with a column `row`, which it hands on, `text` and the further inputs. Columns
     of docs keep their names whatever the inputs are called; those named like an added one are replaced.
     """
     new = StructType.fromDDL(added)
-    docs = docs.drop(*new.names)
-    wide = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *(c.alias(name) for name, c in inputs.items()))
-    out = wide.mapInArrow(function, StructType([wide.schema["row"], *new]))
+    docs = docs.select(*(docs[c] for c in docs.columns if c == text or c not in new.names))
+    wide = docs.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in inputs.items()))
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ({"text": pc.struct_field(b.column(0), text)} | dict(zip(b.schema.names, b.columns, strict=True)) for b in batches)
+        yield from function(map(pa.record_batch, parts))
+
+    out = wide.mapInArrow(opened, StructType([wide.schema["row"], *new]))
     return out.select("row.*", *new.names)
 
 

@@ -39,8 +39,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The pieces of all documents in training sequences of 2048 tokens."""
-    tokens = packing.tokenized(_documents(spark, root), _tokenizer("word_bpe_49k.json"))
-    return packing.pack(tokens).select(
+    docs = _documents(spark, root)
+    tokens = packing.tokenized(docs, _tokenizer("word_bpe_49k.json"))
+    return packing.pack(tokens, rows=docs.count()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

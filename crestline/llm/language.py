@@ -158,7 +158,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in row_slices(batches, "text", 2 << 20):
+        for batch in row_slices(batches, "text"):
             letters = column(batch, "letters").to_numpy(zero_copy_only=False)
             counts, sizes = phrase_counts(model, column(batch, "text"))
             best, score, length = np.full(len(sizes), UNKNOWN, object), np.zeros(len(sizes)), np.zeros(len(sizes))
@@ -173,5 +173,4 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 length[known] = sizes[known] / counts[known, first[known]]
             yield pa.record_batch({"row": column(batch, "row"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(score), "phrase_length": pa.array(length)})
 
-    inputs = {"text": F.col(text), "letters": F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))}
-    return add_columns(docs, inputs, predict, "lang_pred string, score double, phrase_length double")
+    return add_columns(docs, text, predict, "lang_pred string, score double, phrase_length double", letters=F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))

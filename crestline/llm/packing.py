@@ -12,7 +12,10 @@ is linear; a group leaves one sequence partly empty at most when cutting is allo
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,51 @@ from pyspark.sql import functions as F
 
 from crestline.llm.words import column, row_slices
 
-GROUP_ROWS = 4096
-_CACHED_WORDS = 400_000
+GROUP_ROWS = 2048
+_CACHED_WORDS = 500_000
+_PUNCTUATION = string.punctuation.encode()
+
+
+def _folded(text: bytes) -> bytes:
+    """A-Z in lower case, as the normalizer has it; not where a special token could come of it."""
+    return text if b"<|" in text else text.lower()
+
+
+class KnownWords:
+    """Token ids of words, each encoded by the tokenizers library when first seen.
+
+    The file's pre-tokenizer parts letters and digits from the punctuation behind them, so a word's stem
+    is encoded once for all endings.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.ids: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        ids = self.ids
+        if len(ids) > _CACHED_WORDS:
+            ids.clear()
+        parts = {}
+        for word in words.difference(ids):
+            stem = word.rstrip(_PUNCTUATION)
+            parts[word] = (stem, word[len(stem) :]) if stem[-1:].isalnum() and b"<|" not in word else (word, b"")
+        new = list({x for pair in parts.values() for x in pair if x}.difference(ids))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False), strict=True):
+            ids[word] = array("I", found.ids).tobytes()
+        ids[b""] = b""
+        for word, (stem, ending) in parts.items():
+            ids[word] = ids[stem] + ids[ending]
+
+
+@lru_cache(maxsize=1)
+def _known_words(tokenizer_json: str) -> KnownWords:
+    return KnownWords(tokenizer_json)
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1, max_tokens: int = 2048) -> DataFrame:
@@ -36,23 +82,14 @@ def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, known, size = Tokenizer.from_str(shared.value), {}, 4 * max_tokens
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        known, size = _known_words(shared.value), 4 * max_tokens
         last = np.array([end_id], "<u4").tobytes()
         for batch in row_slices(batches, "text"):
-            texts = [(x or "").encode().split() for x in column(batch, "text").to_pylist()]
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            new = list(set().union(*texts).difference(known))
-            for word, found in zip(new, tokenizer.encode_batch([x.decode() for x in new], add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            texts = [_folded((x or "").encode()).split() for x in column(batch, "text").to_pylist()]
+            known.learn(set().union(*texts))
             rows, starts, totals, pieces = [], [], [], []
             for i, words in enumerate(texts):
-                ids = b"".join([*map(known.__getitem__, words), last])
+                ids = b"".join([*map(known.ids.__getitem__, words), last])
                 for at in range(0, len(ids), size):
                     rows.append(i)
                     starts.append(at // 4)
@@ -74,37 +111,37 @@ def place(sizes: np.ndarray, limits: np.ndarray, cut: bool) -> list[tuple[int, i
     Returns (example, first token, tokens, sequence, offset) rows. An example over a limit is cut if
     that is allowed, and otherwise gets a sequence of its own. Cut pieces keep loss tokens in proportion.
     """
-    left = sizes.astype(np.float64) / limits
     tokens, begun = sizes[:, 0].copy(), np.zeros(len(sizes), np.int64)
     order = np.argsort(-tokens, kind="stable")
-    left, out, sequence = left[order], [], 0
+    left, out, sequence = (sizes[order] / limits).T.copy(), [], 0
     waiting = np.ones(len(sizes), bool)
     while waiting.any():
         room, offset = np.ones(3), 0
         while True:
-            fits = np.flatnonzero(waiting & (left <= room + 1e-9).all(axis=1))
+            most = room + 1e-9
+            fits = np.flatnonzero(waiting & (left[0] <= most[0]) & (left[1] <= most[1]) & (left[2] <= most[2]))
             if len(fits):
-                pick = fits[np.argmax(left[fits] @ room)]
+                pick = fits[np.argmax(room @ left[:, fits])]
                 share = 1.0
             else:
                 # Nothing fits whole: cut the first that waits, or give it a sequence of its own.
                 pick = int(np.argmax(waiting))
-                if not waiting[pick] or (not cut and offset) or (room[1] < left[pick, 1] and offset):
+                if not waiting[pick] or (not cut and offset) or (room[1] < left[1, pick] and offset):
                     break
-                share = min(1.0, *(room[[0, 2]] / np.maximum(left[pick, [0, 2]], 1e-12))) if cut else 1.0
+                share = min(1.0, *(room[[0, 2]] / np.maximum(left[[0, 2], pick], 1e-12))) if cut else 1.0
             example = order[pick]
             size = int(tokens[example] * share + 1e-6)
             if size == 0:
                 break
             out.append((int(example), int(begun[example]), size, sequence, offset))
             offset += size
-            used = left[pick] * (size / tokens[example])
-            used[1] = left[pick, 1]
+            used = left[:, pick] * (size / tokens[example])
+            used[1] = left[1, pick]
             room -= used
             if size == tokens[example]:
                 waiting[pick] = False
             else:
-                left[pick, [0, 2]] *= 1 - size / tokens[example]
+                left[[0, 2], pick] *= 1 - size / tokens[example]
                 begun[example] += size
                 tokens[example] -= size
             if room[0] < 1 / limits[0] - 1e-9:
@@ -115,16 +152,17 @@ def place(sizes: np.ndarray, limits: np.ndarray, cut: bool) -> list[tuple[int, i
 
 def pack(
     examples: DataFrame, max_tokens: int = 2048, max_segments: int = 256, max_loss_tokens: int = 2048,
-    loss_tokens: str | None = None, cut: bool = True,
+    loss_tokens: str | None = None, cut: bool = True, rows: int | None = None,
 ) -> DataFrame:
     """Places examples (doc_id, start, doc_tokens, ids) into sequences within all three limits.
 
     loss_tokens names a column with the number of tokens that bear loss; without it all do. Returns one row
     per piece: the columns above with `start` moved to the piece, length, sequence_id and offset
     (long; offsets in a sequence have no gaps). Each token lands in exactly one piece. An example
-    without tokens is left out. An empty table gives an empty result.
+    without tokens is left out. An empty table gives an empty result. `rows` tells about how many
+    examples there are, where counting them would mean making them first.
     """
-    groups = max(1, -(-examples.count() // GROUP_ROWS))
+    groups = max(1, -(-(examples.count() if rows is None else rows) // GROUP_ROWS))
     limits = np.array([max_tokens, max_segments, max_loss_tokens], np.float64)
     kind = examples.schema["doc_id"].dataType.simpleString()
 

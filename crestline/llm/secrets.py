@@ -88,7 +88,7 @@ def find_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE, replac
                 texts.append(None if replacement is None else _replaced(value, found, replacement))
             yield pa.record_batch({"row": column(batch, "row"), "base_spans": pa.array(base, kind), "spans": pa.array(every, kind), "_replaced": pa.array(texts, pa.string())})
 
-    found = add_columns(docs, {"text": F.col(text)}, scan, f"base_spans {spans}, spans {spans}, _replaced string")
+    found = add_columns(docs, text, scan, f"base_spans {spans}, spans {spans}, _replaced string")
     if replacement is not None:
         found = found.withColumn(text, F.col("_replaced"))
     return found.select(*names, "base_spans", "spans")

@@ -29,7 +29,7 @@ from crestline.llm.frames import add_columns, whole_keys
 from crestline.llm.words import column, mix, row_slices, run_hashes, split_words
 
 _CELLS = 1 << 20
-_FLUSH_WINDOWS = 1 << 21
+_FLUSH_WINDOWS = 1 << 19
 
 
 def _anchored(texts: pa.Array, width: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -262,9 +262,8 @@ def remove_repeats(
             })
 
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), *_keys(doc_id, text)).join(found, ["doc", "text_hash"], "left")
-    joined = rows.select("row", "found")
-    out = joined.select("row.*", F.col("found").alias("_found"))
-    return add_columns(out, {"text": F.col(text), "found": F.col("_found")}, cut, "kept_text string, n_words long, n_removed long").drop("_found")
+    joined = rows.select("row.*", F.col("found").alias("_found"))
+    return add_columns(joined, text, cut, "kept_text string, n_words long, n_removed long", found=F.col("_found")).drop("_found")
 
 
 def _without(raw: bytes, words: list[bytes], keep: np.ndarray) -> bytes:

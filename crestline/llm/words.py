@@ -37,7 +37,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(20, (size - 1).bit_length()))
+    return _powers(1 << max(19, (size - 1).bit_length()))
 
 
 @lru_cache(maxsize=2)
@@ -106,7 +106,7 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(np.searchsorted(start, offsets), np.concatenate(hashes) if hashes else np.zeros(0, np.uint64))
 
 
-def row_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def row_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of at most max_bytes of text each (a longer text comes alone)."""
     for batch in batches:
         if batch.num_rows == 0:
