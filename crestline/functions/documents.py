@@ -32,9 +32,7 @@ ANALYTICS = (
     "orders struct<count: string, gmv: string>"
 )
 
-WIZARD = "builder struct<step: string>"
-
-ATTRIBUTES = "array<struct<name: string, value: string, status: string>>"
+ATTRIBUTE = "name string, value string, status string"
 
 TASK_METADATA = (
     "trigger struct<step_type: string>, unbillable_reason string, "
@@ -51,6 +49,16 @@ def parse(col: str | Column, schema: str) -> Column:
     return F.from_json(c, schema, {"mode": "PERMISSIVE"})
 
 
+def parse_strict(col: str | Column, schema: str) -> Column:
+    """Like `parse`, but a document followed by stray text counts as invalid and gives NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.try_parse_json(c).isNotNull(), parse(c, schema))
+
+
 def attributes(col: str | Column) -> Column:
-    """A `[{name, value, status}]` array column; NULL, invalid or non-array text gives NULL."""
-    return parse(col, ATTRIBUTES)
+    """A `[{name, value, status}]` array column; NULL, invalid or non-array text gives NULL.
+
+    Elements are parsed one by one, so an odd one gives NULL fields and leaves the others whole."""
+    c = F.col(col) if isinstance(col, str) else col
+    elements = F.when(c.rlike(r"^\s*\["), F.from_json(c, "array<string>"))
+    return F.transform(elements, lambda e: F.from_json(F.coalesce(e, F.lit("{}")), ATTRIBUTE))

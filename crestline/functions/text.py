@@ -9,9 +9,11 @@ _REPLACEMENT_CHAR = "�"
 
 
 def query_param(url: Column, name: str) -> Column:
-    """Raw (still encoded) value of the first `name=` parameter in the URL's query; NULL if absent."""
+    """Raw (still encoded) value of the first `name=` parameter in the URL's query; NULL if absent.
+
+    What follows `#` is no part of the query."""
     pattern = r"[?&]" + name + r"=([^&#]*)"
-    return F.try_element_at(F.regexp_extract_all(url, F.lit(pattern), 1), F.lit(1))
+    return F.try_element_at(F.regexp_extract_all(F.substring_index(url, "#", 1), F.lit(pattern), 1), F.lit(1))
 
 
 def decode_param(raw: Column) -> Column:

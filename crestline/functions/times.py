@@ -34,7 +34,8 @@ def date_to_ntz(d: Column) -> Column:
 
 def instant_to_utc(ts: Column) -> Column:
     """A `timestamp` instant as UTC wall time, whatever the session zone is."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # Through the epoch: a wall time in the session zone may not exist, or exist twice.
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), ntz(_EPOCH))
 
 
 _ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"

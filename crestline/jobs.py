@@ -343,47 +343,50 @@ def _feed(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def streaming_event_ingest(spark: SparkSession, root: str) -> DataFrame:
+def streaming_event_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream product events into a deduplicated event table and return it."""
-    base = storage.scratch_path(spark, "event-ingest")
+    base = target or storage.scratch_path(spark, "event-ingest")
     schema = Sources(spark, root).schema_of("product_events")
     return feeds.ingest_events(spark, _feed(root, "product_events"), f"{base}/table", f"{base}/progress", schema)
 
 
-def streaming_funnel_progress(spark: SparkSession, root: str) -> DataFrame:
+def streaming_funnel_progress(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream product events into the first time of each funnel action per user."""
-    base = storage.scratch_path(spark, "funnel-state")
+    base = target or storage.scratch_path(spark, "funnel-state")
     schema = Sources(spark, root).schema_of("product_events")
     return feeds.funnel_firsts(spark, _feed(root, "product_events"), f"{base}/table", f"{base}/progress", schema)
 
 
-def streaming_daily_task_usage(spark: SparkSession, root: str) -> DataFrame:
+def streaming_daily_task_usage(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream run tasks into billable runs and tasks per shop and UTC day."""
-    base = storage.scratch_path(spark, "task-usage")
+    base = target or storage.scratch_path(spark, "task-usage")
     schema = Sources(spark, root).schema_of("run_tasks")
     return feeds.daily_task_usage(spark, _feed(root, "run_tasks"), f"{base}/table", f"{base}/progress", schema)
 
 
-def replicated_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the install change feed, one loaded_at year per batch, into a current-state table."""
+def incremental_install_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the install documents newer than the target's latest load time to it, and return them.
+
+    Without a target a new one is made, which takes every document."""
+    installs = Sources(spark, root).table("shop_installs").select("install_id", "shop_subdomain", "created_at", "loaded_at")
+    return sinks.append_newer(spark, installs, target or storage.scratch_path(spark, "installs-incremental"))
+
+
+def replicated_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the install change feed into a current-state table and return it.
+
+    Without a target a new table is made; a rerun with the same one continues it."""
     installs = Sources(spark, root).table("shop_installs").select(
         "install_id", "shop_subdomain", "created_at", "status", "loaded_at", "is_deleted"
     )
-    table = sinks.VersionedTable(spark, storage.scratch_path(spark, "installs-current"))
-    # Documents with no load time are the oldest changes, so they ride with the first year.
-    years = [r[0] for r in installs.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
-    first = next((y for y in years if y is not None), None)
-    batch_year = F.coalesce(F.year("loaded_at"), F.lit(first))
-    for y in [y for y in years if y is not None] or [None]:
-        batch = installs if y is None else installs.where(batch_year == y)
-        table.merge(batch, "install_id", "loaded_at", "is_deleted")
+    table = sinks.VersionedTable(spark, target or storage.scratch_path(spark, "installs-current"))
+    table.merge(installs, "install_id", "loaded_at", "is_deleted")
     return table.read().select("install_id", "shop_subdomain", "created_at", "status", "loaded_at")
 
 
-def nightly_build(spark: SparkSession, root: str) -> DataFrame:
-    """Run the full refresh into a fresh folder and return its build and test log."""
-    target = storage.scratch_path(spark, "nightly")
-    return build.nightly_build(spark, root, target, run_id="nightly")
+def nightly_build(spark: SparkSession, root: str, target: str | None = None, run_id: str = "nightly") -> DataFrame:
+    """Run the full refresh and return its build and test log; the same target and run_id resume a stopped run."""
+    return build.nightly_build(spark, root, target or storage.scratch_path(spark, "nightly"), run_id=run_id)
 
 
 def date_spine(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from crestline.settings import Settings
 from crestline.sources import seeds, sinks
 
 SHOP_DOMAIN_SUFFIX = ".myshopify.com"
-PAYOUT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+PAYOUT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
 
 
 # ---------------------------------------------------------------- payouts and LTV
@@ -25,7 +25,7 @@ def payout_rows(partner_payouts: DataFrame) -> DataFrame:
     """Typed payout lines; `charged_at` is NULL where the time text does not parse."""
     shop = F.replace(F.lower(F.col("shop")), F.lit(SHOP_DOMAIN_SUFFIX), F.lit(""))
     when = F.trim(F.replace(F.col("charge_creation_time"), F.lit(" UTC"), F.lit("")))
-    charged_at = F.try_to_timestamp(when, F.lit(PAYOUT_TIME_FORMAT)).cast("timestamp_ntz")
+    charged_at = times.instant_to_utc(F.try_to_timestamp(F.concat(when, F.lit(" +0000")), F.lit(PAYOUT_TIME_FORMAT)))
     amount = F.nullif(F.trim(F.col("partner_sale")), F.lit("")).try_cast("decimal(18,2)")
     return partner_payouts.select(
         shop.alias("shop_subdomain"),
@@ -67,9 +67,9 @@ def customer_ltv(payouts: DataFrame, s: Settings) -> DataFrame:
 
 # ---------------------------------------------------------------- daily ledger
 
-def paying_installs(installs: DataFrame, special_accounts: DataFrame, s: Settings) -> DataFrame:
+def paying_installs(installs: DataFrame, s: Settings) -> DataFrame:
     """The latest install of each shop when it is active and on a paying platform plan, with
-    its daily plan revenue and trial end. Contract shops are billed by contract instead."""
+    its daily plan revenue and trial end. A contract of the same shop is billed beside it."""
     current = installs.where(F.col("created_at") < times.ntz(s.as_of))
     latest = latest_per_key(current, ["shop_subdomain"], [F.col("created_at").desc(), F.col("install_id").desc()])
     b = J.parse("billing", J.BILLING)
@@ -78,15 +78,13 @@ def paying_installs(installs: DataFrame, special_accounts: DataFrame, s: Setting
     price_text = F.trim(F.col("b.plan_price"))
     price = F.when(price_text == "", F.lit(0.0)).otherwise(price_text.try_cast("double"))
     per_day = F.when(F.col("b.plan_interval") == "annual", price / 365).otherwise(price / 30)
-    paying = parsed.where(
+    return parsed.where(
         (F.col("status") == F.lit("active")) & ~F.col("sh.plan_name").isin(*S.NON_PAYING_PLANS)
     ).select(
         "shop_subdomain",
         per_day.alias("daily_plan_revenue"),
         times.epoch_millis_or_iso(F.col("b.plan.trial_ends")).alias("_trial_ends"),
     )
-    contract_shops = seeds.contracts(special_accounts).select("shop_subdomain")
-    return paying.join(F.broadcast(contract_shops), "shop_subdomain", "left_anti")
 
 
 def revenue_ledger(
@@ -100,7 +98,7 @@ def revenue_ledger(
     """Ledger rows for every day in [first_day, last_day]: prorated plan revenue plus that
     day's usage for paying shops past their trial (total above 0), plus contract rows."""
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY"))).alias("dt")
-    shops = paying_installs(installs, special_accounts, s).select("*", days)
+    shops = paying_installs(installs, s).select("*", days)
     shops = shops.where(F.col("_trial_ends").isNull() | (F.col("_trial_ends") < times.date_to_ntz(F.col("dt"))))
     lo = times.ntz(first_day)
     hi = times.ntz(last_day + dt.timedelta(days=1))
@@ -192,10 +190,10 @@ def churn_counts(spans: DataFrame, installs: DataFrame, s: Settings) -> DataFram
     )
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Store ledger rows partitioned by day, replacing only the days present: rerunning a day
-    replaces its rows instead of adding to them."""
-    sinks.replace_partitions(ledger, path, "dt")
+def write_ledger(ledger: DataFrame, path: str, day: dt.date) -> None:
+    """Store one day of the ledger in its own partition. A rerun replaces the day's rows instead of
+    adding to them, and leaves the day empty when it yields none."""
+    sinks.overwrite(ledger.where(F.col("dt") == F.lit(day)).drop("dt"), f"{path.rstrip('/')}/dt={day.isoformat()}")
 
 
 def import_payouts(partner_payouts: DataFrame, path: str, quarantine_path: str) -> None:

@@ -317,10 +317,11 @@ def funnel_achievements(shops: DataFrame, events: DataFrame, s: Settings) -> Dat
     spark = shops.sparkSession
     steps = F.broadcast(seeds.funnel_steps(spark).select("feed", "action", "step_order"))
     hits = events.where(F.col("user_id").isNotNull()).join(steps, ["feed", "action"]).select(
-        F.col("user_id").alias("shop_subdomain"), "step_order", times.to_local(F.col("event_ts"), s.tz).alias("_t")
+        F.col("user_id").alias("shop_subdomain"), "step_order", "event_ts"
     )
     # Partial aggregation collapses a busy shop's events before the shuffle.
-    firsts = hits.groupBy("shop_subdomain", "step_order").agg(F.min("_t").alias("achieved_at_pt"))
+    firsts = hits.groupBy("shop_subdomain", "step_order").agg(
+        times.to_local(F.min("event_ts"), s.tz).alias("achieved_at_pt"))
     installed = shops.select(
         "shop_subdomain", F.lit(S.INSTALL_STEP[0]).alias("step_order"), F.col("first_installed_at_pt").alias("achieved_at_pt")
     ).where(F.col("achieved_at_pt").isNotNull())

@@ -12,7 +12,6 @@ paying AS (
     FROM latest
     WHERE status = 'active'
       AND json_extract_string(shopify, '$.plan_name') NOT IN ('frozen', 'cancelled', 'fraudulent')
-      AND shop_subdomain NOT IN (SELECT shop_subdomain FROM special_accounts WHERE kind = 'contract')
 ),
 trial AS (
     SELECT *, CASE WHEN plan_interval = 'annual' THEN price / 365 ELSE price / 30 END AS daily,

@@ -1,8 +1,4 @@
 -- uses: stg_shops
-WITH f AS (
-    SELECT CAST(least(ceil(count(DISTINCT shop_subdomain) * 0.5), 4000) AS BIGINT) AS floor FROM shop_installs
-),
-a AS (SELECT count(*) AS n, count(first_installed_at_utc) AS k FROM stg_shops)
-SELECT a.n AS row_count, a.n >= f.floor AS passed_floor,
-       CAST(CASE WHEN a.n > 0 THEN a.k / a.n END AS DOUBLE) AS first_installed_share
-FROM a CROSS JOIN f
+SELECT count(*) AS row_count, count(*) >= 4000 AS passed_floor,
+       CAST(CASE WHEN count(*) > 0 THEN count(first_installed_at_utc) / count(*) END AS DOUBLE) AS first_installed_share
+FROM stg_shops

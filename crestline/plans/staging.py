@@ -154,7 +154,7 @@ def stg_shops(staged: DataFrame) -> DataFrame:
 
 def daily_plan_revenue(price: Column, interval: Column) -> Column:
     """Price spread over a year for annual plans, over 30 days otherwise, to 20 decimals."""
-    p = price.cast("decimal(26,16)")
+    p = price.try_cast("decimal(34,16)")
     days = F.when(interval == F.lit("annual"), F.lit(365)).otherwise(F.lit(30)).cast("decimal(3,0)")
     return (p / days).cast("decimal(38,20)")
 
@@ -278,7 +278,7 @@ def currency_rates(fx_rates: DataFrame, s: Settings) -> DataFrame:
     """Latest USD-based rate per quote currency (largest value on a repeated day), plus USD at 1."""
     quotes = fx_rates.where(
         (F.col("base_currency_id") == F.lit("USD"))
-        & (F.col("rate_date") < F.lit(s.as_of.date()))
+        & (times.date_to_ntz(F.col("rate_date")) < times.ntz(s.as_of))
         & F.col("value").isNotNull()
     )
     latest = quotes.groupBy(F.col("quote_currency_id").alias("currency")).agg(

@@ -22,8 +22,11 @@ NOT_BILLABLE_STATUSES = ("ready", "skip")
 
 
 def parsed_tasks(run_tasks: DataFrame) -> DataFrame:
-    """Distinct tasks (replayed copies collapse) with their metadata parsed once."""
-    return run_tasks.dropDuplicates(["task_id"]).withColumn("_m", J.parse("metadata", J.TASK_METADATA))
+    """Distinct tasks (replayed copies are equal and collapse) with their metadata parsed once.
+
+    Only the parsed fields that the task models use are kept, so no raw document is shuffled."""
+    m = J.parse_strict("metadata", J.TASK_METADATA)
+    return run_tasks.select("task_id", "shop_subdomain", "status", "created_at", m.alias("_m")).distinct()
 
 
 def _first_parent(m: str = "_m"):
@@ -83,7 +86,7 @@ TASK_METADATA_FIELDS = (
 def task_metadata(run_tasks: DataFrame) -> DataFrame:
     """Every task-log row (repeats kept) with metadata paths as text and a consecutive row id
     in (created_at, task_id, metadata) order."""
-    parsed = run_tasks.withColumn("_m", J.parse("metadata", J.TASK_METADATA))
+    parsed = run_tasks.withColumn("_m", J.parse_strict("metadata", J.TASK_METADATA))
     flat = parsed.select(
         "task_id",
         "shop_subdomain",

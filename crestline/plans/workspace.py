@@ -315,7 +315,7 @@ class Workspace:
 
     @cached_property
     def staged_row_floor(self) -> DataFrame:
-        return quality.staged_row_floor(self.stg_shops, self.row_floor)
+        return quality.staged_row_floor(self.stg_shops, self.settings.staged_shop_floor)
 
     @cached_property
     def row_floor(self) -> DataFrame:

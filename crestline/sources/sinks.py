@@ -71,8 +71,9 @@ class VersionedTable:
     """A current-state table kept as numbered versions, each committed by a mark file.
 
     A version counts only once its mark is written, so a stop mid-write leaves the previous
-    version current and the next run redoes the batch. The mark records the highest change
-    time applied; rows at or below it are skipped, so re-applying a batch changes nothing."""
+    version current and the next run redoes the batch. Deleted keys stay in the stored versions as
+    their newest change, so that an older change that arrives later cannot bring them back; `read`
+    leaves them out. The mark records the highest change time applied."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -103,30 +104,29 @@ class VersionedTable:
         mark = self.spark.read.schema("mark timestamp_ntz").json(f"{self.root}/mark-{v:06d}").first()
         return v, (mark["mark"] if mark is not None else None)
 
-    def read(self, schema=None) -> DataFrame | None:
+    def _stored(self) -> DataFrame | None:
         cur = self.current()
-        if cur is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/data-{cur[0]:06d}")
+        return None if cur is None else self.spark.read.parquet(f"{self.root}/data-{cur[0]:06d}")
+
+    def read(self) -> DataFrame | None:
+        """The current rows, or None before the first merge."""
+        rows = self._stored()
+        return None if rows is None else rows.where(~F.col("_deleted")).drop("_deleted")
 
     def merge(self, changes: DataFrame, key: str, order: str, deleted: str) -> bool:
-        """Apply a batch of changes: the newest row per key wins; keys whose newest row is
-        soft-deleted leave the table (a NULL flag keeps the row). Returns whether it wrote."""
-        cur = self.current()
-        mark = cur[1] if cur else None
-        # A NULL change time counts as the oldest: such rows apply with the first batch and
-        # are skipped once any mark exists.
-        fresh = newer_than(changes, mark, order)
-        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(order).alias("m")).first()
+        """Apply a batch of changes: the newest row per key wins, stored or new; keys whose newest row
+        is soft-deleted leave the table (a NULL flag keeps the row). A NULL change time is older than
+        any other. Batches may overlap, repeat or come late. Returns whether it wrote."""
+        cur, base = self.current(), self._stored()
+        stats = changes.agg(F.count(F.lit(1)).alias("n"), F.max(order).alias("m")).first()
         if stats["n"] == 0:
             return False
-        new_mark = stats["m"]
+        new_mark = max((m for m in (stats["m"], cur and cur[1]) if m is not None), default=None)
         version = (cur[0] + 1) if cur else 1
-        base = self.read()
+        fresh = changes.withColumn("_deleted", F.coalesce(F.col(deleted), F.lit(False)))
         pool = fresh if base is None else base.select(*fresh.columns).unionByName(fresh)
         newest = latest_per_key(pool, [key], [F.col(order).desc_nulls_last()])
-        kept = newest.where(~F.coalesce(F.col(deleted), F.lit(False)))
-        kept.write.mode("overwrite").parquet(f"{self.root}/data-{version:06d}")
+        newest.write.mode("overwrite").parquet(f"{self.root}/data-{version:06d}")
         self.spark.createDataFrame([(None if new_mark is None else str(new_mark),)], "mark string").select(
             F.col("mark").cast("timestamp_ntz").alias("mark")
         ).coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{self.root}/mark-{version:06d}")

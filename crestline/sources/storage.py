@@ -1,8 +1,8 @@
 """Where durable intermediate data goes.
 
 Lineage is cut with reliable checkpoints or written tables in the folder the cluster names
-in `spark.checkpoint.dir`. A session without that setting (a local run) gets a folder under
-the warehouse directory.
+in `spark.checkpoint.dir`. A local session without that setting gets a folder under the warehouse
+directory; on a cluster its absence is an error, since executors may not share that directory.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/_checkpoints"
 

@@ -122,10 +122,17 @@ def test_rerunning_a_ledger_day_replaces_it(spark):
     path = os.path.join(fresh_dir("ledger"), "t")
     schema = "dt date, shop_subdomain string, daily_plan_revenue double, daily_usage_revenue double, inc_amount double"
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-    write_ledger(spark.createDataFrame([(d1, "s1", 1.0, 0.0, 1.0), (d2, "s1", 1.0, 0.5, 1.5)], schema), path)
-    write_ledger(spark.createDataFrame([(d2, "s1", 1.0, 0.7, 1.7)], schema), path)
-    rows = sorted((r["dt"], r["inc_amount"]) for r in spark.read.parquet(path).collect())
-    assert rows == [(d1, 1.0), (d2, 1.7)]
+    both = spark.createDataFrame([(d1, "s1", 1.0, 0.0, 1.0), (d2, "s1", 1.0, 0.5, 1.5)], schema)
+
+    def stored():
+        return sorted((r["dt"], r["inc_amount"]) for r in spark.read.parquet(path).collect())
+
+    write_ledger(both, path, d1)
+    write_ledger(both, path, d2)
+    write_ledger(spark.createDataFrame([(d2, "s1", 1.0, 0.7, 1.7)], schema), path, d2)
+    assert stored() == [(d1, 1.0), (d2, 1.7)]
+    write_ledger(spark.createDataFrame([], schema), path, d2)
+    assert stored() == [(d1, 1.0)]
 
 
 def test_payout_import_quarantines_bad_times(spark):
@@ -155,6 +162,18 @@ def test_changes_without_a_load_time_count_as_oldest(spark):
     assert _state(table) == [("d1", "active"), ("d2", "uninstalled"), ("d3", "active")]
 
 
+def test_merge_keeps_changes_that_share_the_mark_or_come_late_without_a_load_time(spark):
+    t, schema = dt.datetime(2024, 1, 1), "install_id string, shop_subdomain string, status string, is_deleted boolean, loaded_at timestamp_ntz"
+    table = sinks.VersionedTable(spark, fresh_dir("split"))
+    for rows in (
+        [("d1", "s1", "active", False, t), ("d4", "s4", "active", True, t)],
+        [("d2", "s2", "active", False, t)],
+        [("d3", "s3", "active", False, None), ("d1", "s1", "old", False, None), ("d4", "s4", "old", False, None)],
+    ):
+        table.merge(spark.createDataFrame(rows, schema), "install_id", "loaded_at", "is_deleted")
+    assert _state(table) == [("d1", "active"), ("d2", "active"), ("d3", "active")]
+
+
 def test_a_first_batch_with_no_load_times_commits(spark):
     rows = [("d1", "s1", "active", False, None)]
     feed = spark.createDataFrame(rows, "install_id string, shop_subdomain string, status string, is_deleted boolean, loaded_at timestamp_ntz")
