@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from crestline.llm.words import column, row_slices
 
 GROUP_ROWS = 2048
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 _PUNCTUATION = string.punctuation.encode()
 
 
