@@ -85,7 +85,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text
         known, size = _known_words(shared.value), 4 * max_tokens
         last = np.array([end_id], "<u4").tobytes()
         for batch in row_slices(batches, "text"):
-            texts = [_folded((x or "").encode()).split() for x in column(batch, "text").to_pylist()]
+            texts = [_folded(x or b"").split() for x in column(batch, "text").cast(pa.binary()).to_pylist()]
             known.learn(set().union(*texts))
             rows, starts, totals, pieces = [], [], [], []
             for i, words in enumerate(texts):
