@@ -52,7 +52,9 @@ def parse(col: str | Column, schema: str) -> Column:
 def parse_strict(col: str | Column, schema: str) -> Column:
     """Like `parse`, but a document followed by stray text counts as invalid and gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.try_parse_json(c).isNotNull(), parse(c, schema))
+    # Inside an array, text behind the document breaks the syntax or makes a second element.
+    whole = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{schema}>>")
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
 
 
 def attributes(col: str | Column) -> Column:
