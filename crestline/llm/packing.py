@@ -84,7 +84,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, size = _known_words(shared.value), 4 * max_tokens
         last = np.array([end_id], "<u4").tobytes()
-        for batch in row_slices(batches, "text"):
+        for batch in row_slices(batches, "text", 4 << 20):
             texts = [_folded(x or b"").split() for x in column(batch, "text").cast(pa.binary()).to_pylist()]
             known.learn(set().union(*texts))
             rows, starts, totals, pieces = [], [], [], []
