@@ -5,6 +5,7 @@ The credentials below are invented.
 """
 
 import collections
+import json
 import os
 import random
 
@@ -173,12 +174,24 @@ def test_bpe_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
-    own, library, rnd = bpe.Encoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path), random.Random(5)
+    content = open(path, encoding="utf-8").read()
+    own, library, rnd, spelled = bpe.Encoder(content), Tokenizer.from_file(path), random.Random(5), bpe.token_bytes(json.loads(content))
     for _ in range(3000):
         text = "".join(rnd.choices("aabeethin  \n\t\x1c\xa0'stléd日😀!.-=12<|", k=rnd.randint(0, 40))) + rnd.choice(["", "<|endoftext|>a"])
         ids = np.frombuffer(own.encode(text), "<i4").tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids
-        assert b"".join(own.bytes[i] for i in ids).decode() == text
+        assert b"".join(spelled[i] for i in ids).decode() == text
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
+def test_bpe_round_trip_of_odd_rows(spark):
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    texts = [None, "", "one two", "<|endoftext|>", "日本 é\n\n x", None, "long " * 50_000, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    ids = bpe.encode(docs, path)
+    assert {r["doc_id"]: r["decoded"] for r in bpe.decode(ids, path).collect()} == {i: x or "" for i, x in enumerate(texts)}
+    nulls = spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>")
+    assert [r["decoded"] for r in bpe.decode(nulls, path).collect()] == ["", ""]
 
 
 def test_quality_measures(docs, nothing):
