@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from crestline.plans import build
+from crestline.plans import build, revenue
 from crestline.plans.workspace import Workspace
 from crestline.sources import sinks, storage
 from crestline.sources.tables import Sources
@@ -200,9 +200,13 @@ def attribution_merge(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).attribution_merge
 
 
-def partner_payout_import(spark: SparkSession, root: str) -> DataFrame:
-    """The partner payout export as typed rows."""
-    return Workspace(spark, root).partner_payout_import
+def partner_payout_import(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Import the partner payout export as typed rows and return them.
+
+    Writes `payouts` under the target, and lines whose time does not parse to `quarantine` beside it."""
+    base = target or storage.scratch_path(spark, "payouts")
+    revenue.import_payouts(Sources(spark, root).table("partner_payouts"), f"{base}/payouts", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/payouts")
 
 
 def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
@@ -210,9 +214,11 @@ def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).customer_ltv
 
 
-def daily_revenue_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger rows of the day before the run."""
-    return Workspace(spark, root).daily_revenue_ledger
+def daily_revenue_ledger(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the target's ledger rows of the day before the run, and return them."""
+    ws = Workspace(spark, root)
+    path = target or storage.scratch_path(spark, "revenue-ledger")
+    return revenue.write_ledger(ws.daily_revenue_ledger, path, revenue.ledger_day(ws.settings))
 
 
 def arr_run_rate(spark: SparkSession, root: str) -> DataFrame:

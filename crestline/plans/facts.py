@@ -14,20 +14,11 @@ from crestline.settings import Settings
 from crestline.sources import sinks
 
 
-def merchant_facts(
-    installs: DataFrame,
-    staff: DataFrame,
-    workflows: DataFrame,
-    charges: DataFrame,
-    usage: DataFrame,
-    nth_run: DataFrame,
-    classified_tasks: DataFrame,
-    ltv: DataFrame,
-    attribution: DataFrame,
-    s: Settings,
+def shop_activity(
+    installs: DataFrame, staff: DataFrame, workflows: DataFrame, usage: DataFrame, nth_run: DataFrame, s: Settings
 ) -> DataFrame:
-    """Per shop with a live install: install dates, trailing usage, activation at the n-th
-    run, days to first use, workflow counts, recent usage revenue, LTV and attribution."""
+    """Per shop with a live install: install dates and status, trailing usage, activation at the
+    n-th run and workflow counts. Shops without runs or workflows have NULL there."""
     live = installs.where(F.col("is_deleted") == F.lit(False)).join(F.broadcast(staff), "shop_subdomain", "left_anti")
     live = live.where(F.col("created_at") < times.ntz(s.as_of))
     shops = live.groupBy("shop_subdomain").agg(
@@ -36,23 +27,36 @@ def merchant_facts(
     latest = latest_per_key(live, ["shop_subdomain"], [F.col("created_at").desc(), F.col("install_id").desc()]).select(
         "shop_subdomain", F.col("status").alias("install_status")
     )
-    first_use = classified_tasks.where(F.col("is_billable")).groupBy("shop_subdomain").agg(
-        F.min("created_at").alias("first_billable_run_at")
-    )
     wf = workflows.where(F.col("is_deleted") == F.lit(False)).groupBy("shop_subdomain").agg(
         F.count(F.lit(1)).alias("live_workflows"),
         F.count_if(F.col("enabled") == F.lit(True)).alias("enabled_workflows"),
     )
+    activated = nth_run.select("shop_subdomain", F.col("nth_run_at").alias("activated_at"), F.col("is_activated"))
+    out = shops.join(latest, "shop_subdomain", "left")
+    for f in (usage, activated, wf):
+        out = out.join(f, "shop_subdomain", "left")
+    return out
+
+
+def merchant_facts(
+    activity: DataFrame,
+    charges: DataFrame,
+    classified_tasks: DataFrame,
+    ltv: DataFrame,
+    attribution: DataFrame,
+    s: Settings,
+) -> DataFrame:
+    """The activity of each shop with days to first use, recent usage revenue, LTV and attribution."""
+    first_use = classified_tasks.where(F.col("is_billable")).groupBy("shop_subdomain").agg(
+        F.min("created_at").alias("first_billable_run_at")
+    )
     lo30 = times.ntz(s.as_of - dt.timedelta(days=30))
     usage_rev = charges.where((F.col("created_at") > lo30) & (F.col("created_at") < times.ntz(s.as_of))).groupBy(
         "shop_subdomain"
     ).agg(F.sum("billed_amount").alias("usage_revenue_30d"))
-    out = shops.join(latest, "shop_subdomain", "left")
+    out = activity
     for f in (
-        usage,
-        nth_run.select("shop_subdomain", F.col("nth_run_at").alias("activated_at"), F.col("is_activated")),
         first_use,
-        wf,
         usage_rev,
         ltv.select("shop_subdomain", "ltv_30d", "ltv_total"),
         attribution.select("shop_subdomain", "source", "campaign", "medium"),
@@ -83,28 +87,32 @@ def merchant_facts(
 
 
 KPI_COLUMNS = (
-    "snapshot_date", "activated_shops", "heavy_usage_shops", "enabled_workflows", "paying_customers",
+    "snapshot_date", "activated_shops", "heavy_usage_shops", "shops_with_enabled_workflow", "paying_customers",
     "active_users", "live_workflows", "churned_users", "churned_customers", "arr",
 )
 
 
 def kpi_snapshot(
-    facts: DataFrame,
-    ledger_day: DataFrame,
+    activity: DataFrame,
+    ledger_month: DataFrame,
     churn: DataFrame,
     arr: DataFrame,
     s: Settings,
 ) -> DataFrame:
-    """One dated row of nine KPIs. Each KPI is a single-row aggregate; the row is assembled
+    """One dated row of nine KPIs.
+
+    Activation, heavy use, enabled workflows and users count shops whose latest install is active;
+    live_workflows are the enabled workflows of those shops. Paying customers are the shops with
+    revenue in the last full month. Each KPI is a single-row aggregate; the row is assembled
     without joins by stacking them and folding once."""
-    usage = facts.agg(
+    usage = activity.where(F.col("install_status") == F.lit("active")).agg(
         F.count_if(F.col("is_activated")).alias("activated_shops"),
         F.count_if(F.col("runs_30d") >= s.activation_runs).alias("heavy_usage_shops"),
-        F.sum("enabled_workflows").cast("long").alias("enabled_workflows"),
-        F.count_if(F.col("install_status") == F.lit("active")).alias("active_users"),
-        F.sum("live_workflows").cast("long").alias("live_workflows"),
+        F.count_if(F.col("enabled_workflows") > 0).alias("shops_with_enabled_workflow"),
+        F.count(F.lit(1)).alias("active_users"),
+        F.coalesce(F.sum("enabled_workflows"), F.lit(0)).cast("long").alias("live_workflows"),
     )
-    customers = ledger_day.agg(F.count_distinct("shop_subdomain").alias("paying_customers"))
+    customers = ledger_month.agg(F.count_distinct("shop_subdomain").alias("paying_customers"))
     row = side_by_side(usage, customers, churn, arr)
     return row.select(F.lit(s.as_of.date()).alias("snapshot_date"), *KPI_COLUMNS[1:])
 

@@ -42,6 +42,8 @@ FLAG_COLUMNS = (
     ("workflow_steps", ("is_deleted",)),
 )
 
+STEP_TYPES = ("input", "output")
+
 # Sources with a load-time column and their freshness limits in hours.
 FRESHNESS_SOURCES = (
     ("shop_installs", "loaded_at", S.FRESHNESS_DEFAULT),
@@ -128,7 +130,7 @@ def source_freshness(table, s: Settings) -> DataFrame:
 def quality_suite(models: dict[str, DataFrame], floor: int | DataFrame) -> DataFrame:
     """Every declared test on staged and mart tables as (test, table, column, failures, passed).
 
-    `models` holds stg_shops, stg_workflows, stg_billing_accounts, stg_entitlements,
+    `models` holds currency_rates, stg_shops, stg_workflows, stg_billing_accounts, stg_entitlements,
     mart_charges, mart_workflows, mart_workflow_steps and mart_shops."""
     results = []
 
@@ -143,6 +145,7 @@ def quality_suite(models: dict[str, DataFrame], floor: int | DataFrame) -> DataF
         )
 
     not_null = {
+        "currency_rates": ("currency", "rate"),
         "stg_shops": ("shop_subdomain", "first_installed_at_utc", "is_custom_app"),
         "stg_workflows": ("workflow_id", "shop_subdomain"),
         "stg_billing_accounts": ("shop_subdomain",),
@@ -152,12 +155,14 @@ def quality_suite(models: dict[str, DataFrame], floor: int | DataFrame) -> DataF
         "mart_workflow_steps": ("workflow_step_id", "workflow_id"),
         "mart_shops": ("shop_subdomain",),
     }
+    rows = F.count(F.lit(1)).alias("failures")
     for table, cols in not_null.items():
         agg = models[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         for c in cols:
             record(agg.select(F.col(c).alias("failures")), "not_null", table, c)
 
     unique = {
+        "currency_rates": "currency",
         "stg_shops": "shop_subdomain",
         "stg_workflows": "workflow_id",
         "stg_billing_accounts": "shop_subdomain",
@@ -177,6 +182,14 @@ def quality_suite(models: dict[str, DataFrame], floor: int | DataFrame) -> DataF
         )
         record(bad, "relationships", table, "shop_subdomain")
 
+    types = checks.accepted_values(models["mart_workflow_steps"], "step_type", STEP_TYPES)
+    record(types.agg(rows), "accepted_values", "mart_workflow_steps", "step_type")
+    for table, column, low in (("currency_rates", "rate", 0), ("mart_workflow_steps", "position_in_workflow", 1)):
+        record(checks.accepted_range(models[table], column, low).agg(rows), "accepted_range", table, column)
+    for table, source in (("mart_shops", "stg_shops"), ("mart_workflows", "stg_workflows")):
+        counts = checks.equal_rowcount(models[table], models[source])
+        record(counts.select(F.abs(F.col("rows") - F.col("other_rows")).alias("failures")), "equal_rowcount", table, None)
+
     for table in ("stg_shops", "mart_shops"):
         n, limit = _with_floor(models[table].agg(F.count(F.lit(1)).alias("_n")), floor)
         record(n.select(F.greatest(limit - F.col("_n"), F.lit(0)).alias("failures")), "row_count_floor", table, None)

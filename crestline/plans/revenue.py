@@ -138,6 +138,12 @@ def daily_revenue_ledger(installs, charges, special_accounts, s: Settings, day:
     return revenue_ledger(installs, charges, special_accounts, d, d, s)
 
 
+def last_month_ledger(installs, charges, special_accounts, s: Settings) -> DataFrame:
+    """The ledger of the last full calendar month before the run."""
+    last = s.as_of.date().replace(day=1) - dt.timedelta(days=1)
+    return revenue_ledger(installs, charges, special_accounts, last.replace(day=1), last, s)
+
+
 def arr_run_rate(installs, charges, special_accounts, s: Settings) -> DataFrame:
     """round(12.167 x revenue of the last 30 full days, 2); 0 when there is none."""
     last = s.as_of.date() - dt.timedelta(days=1)
@@ -190,10 +196,12 @@ def churn_counts(spans: DataFrame, installs: DataFrame, s: Settings) -> DataFram
     )
 
 
-def write_ledger(ledger: DataFrame, path: str, day: dt.date) -> None:
-    """Store one day of the ledger in its own partition. A rerun replaces the day's rows instead of
-    adding to them, and leaves the day empty when it yields none."""
-    sinks.overwrite(ledger.where(F.col("dt") == F.lit(day)).drop("dt"), f"{path.rstrip('/')}/dt={day.isoformat()}")
+def write_ledger(ledger: DataFrame, path: str, day: dt.date) -> DataFrame:
+    """Store one day of the ledger in its own partition and return the stored rows. A rerun replaces
+    the day's rows instead of adding to them, and leaves the day empty when it yields none."""
+    rows, folder = ledger.where(F.col("dt") == F.lit(day)).drop("dt"), f"{path.rstrip('/')}/dt={day.isoformat()}"
+    sinks.overwrite(rows, folder)
+    return ledger.sparkSession.read.schema(rows.schema).parquet(folder).select(F.lit(day).alias("dt"), "*")
 
 
 def import_payouts(partner_payouts: DataFrame, path: str, quarantine_path: str) -> None:

@@ -253,6 +253,12 @@ class Workspace:
             self.raw("shop_installs"), self.raw("usage_charges"), self.raw("special_accounts"), self.settings
         )
 
+    @cached_property
+    def last_month_ledger(self) -> DataFrame:
+        return revenue.last_month_ledger(
+            self.raw("shop_installs"), self.raw("usage_charges"), self.raw("special_accounts"), self.settings
+        )
+
     @cached_property
     def arr_run_rate(self) -> DataFrame:
         return revenue.arr_run_rate(
@@ -331,6 +337,7 @@ class Workspace:
 
     def model_tables(self) -> dict[str, DataFrame]:
         return {
+            "currency_rates": self.currency_rates,
             "stg_shops": self.stg_shops,
             "stg_workflows": self.stg_workflows,
             "stg_billing_accounts": self.stg_billing_accounts,
@@ -359,14 +366,21 @@ class Workspace:
 
     # facts and discovery ----------------------------------------------------
     @cached_property
-    def merchant_facts(self) -> DataFrame:
-        return facts.merchant_facts(
+    def shop_activity(self) -> DataFrame:
+        return facts.shop_activity(
             self.raw("shop_installs"),
             self.staff,
             self.raw("workflows"),
-            self.raw("usage_charges"),
             self.shop_trailing_usage,
             self.nth_billable_run,
+            self.settings,
+        )
+
+    @cached_property
+    def merchant_facts(self) -> DataFrame:
+        return facts.merchant_facts(
+            self.shop_activity,
+            self.raw("usage_charges"),
             self.classified_tasks,
             self.customer_ltv,
             self.attribution_merge,
@@ -376,7 +390,7 @@ class Workspace:
     @cached_property
     def kpi_snapshot(self) -> DataFrame:
         return facts.kpi_snapshot(
-            self.merchant_facts, self.daily_revenue_ledger, self.churn_counts, self.arr_run_rate, self.settings
+            self.shop_activity, self.last_month_ledger, self.churn_counts, self.arr_run_rate, self.settings
         )
 
     @cached_property

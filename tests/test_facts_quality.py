@@ -5,12 +5,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from crestline import jobs
-from crestline.plans import quality
+from crestline.plans import facts, quality, revenue
+from crestline.settings import Settings
 from tests.compare import duck
+from tests.fixtures import install, make, ts
 
 
 def test_merchant_facts_agree_with_brute_force(spark, sf001):
-    facts = {r["shop_subdomain"]: r for r in jobs.merchant_facts(spark, sf001).collect()}
+    merchants = {r["shop_subdomain"]: r for r in jobs.merchant_facts(spark, sf001).collect()}
     con = duck(sf001)
     live = dict(con.execute(
         "SELECT shop_subdomain, count(*) FROM workflows WHERE is_deleted = FALSE GROUP BY 1").fetchall())
@@ -18,9 +20,9 @@ def test_merchant_facts_agree_with_brute_force(spark, sf001):
         "SELECT DISTINCT shop_subdomain FROM shop_installs WHERE is_deleted = FALSE "
         "AND created_at < TIMESTAMP '2026-07-01 00:00:00' "
         "AND shop_subdomain NOT IN (SELECT shop_subdomain FROM special_accounts WHERE kind = 'staff')").fetchall()}
-    assert set(facts) == shops
+    assert set(merchants) == shops
     usage = {r["shop_subdomain"]: r["runs_total"] for r in jobs.shop_trailing_usage(spark, sf001).collect()}
-    for shop, row in facts.items():
+    for shop, row in merchants.items():
         assert row["live_workflows"] == live.get(shop, 0)
         assert row["runs_total"] == usage.get(shop, 0)
         if row["first_billable_run_at"] is not None:
@@ -31,17 +33,41 @@ def test_kpi_snapshot_is_built_from_its_parts(spark, sf001):
     snap = jobs.kpi_snapshot(spark, sf001).collect()
     assert len(snap) == 1
     row = snap[0]
-    facts = jobs.merchant_facts(spark, sf001)
+    live = jobs.merchant_facts(spark, sf001).where("install_status = 'active'").cache()
     assert row["snapshot_date"] == dt.date(2026, 7, 1)
-    assert row["activated_shops"] == facts.where("is_activated").count()
-    assert row["heavy_usage_shops"] == facts.where(F.col("runs_30d") >= 50).count()
-    assert row["live_workflows"] == facts.agg(F.sum("live_workflows")).first()[0]
-    assert row["paying_customers"] == jobs.daily_revenue_ledger(spark, sf001).select("shop_subdomain").distinct().count()
+    assert row["activated_shops"] == live.where("is_activated").count()
+    assert row["heavy_usage_shops"] == live.where(F.col("runs_30d") >= 50).count()
+    assert row["active_users"] == live.count()
+    assert row["shops_with_enabled_workflow"] == live.where("enabled_workflows > 0").count()
+    assert row["live_workflows"] == live.agg(F.sum("enabled_workflows")).first()[0]
     churn = jobs.churn_counts(spark, sf001).first()
     assert (row["churned_users"], row["churned_customers"]) == (churn["churned_users"], churn["churned_customers"])
     assert row["arr"] == jobs.arr_run_rate(spark, sf001).first()["arr"]
 
 
+def test_paying_customers_are_those_of_the_last_full_month(spark):
+    """Four shops without a plan price; only usage charges make them pay (all values made up)."""
+    free = {"plan_name": "free", "plan_price": "", "plan_interval": "every_30_days"}
+    installs = make(spark, "shop_installs", [install(f"i{n}", f"s{n}", "2024-01-01", billing=free) for n in range(4)])
+    when = {"s0": "2024-04-30 23:59:59", "s1": "2024-05-01 00:00:00", "s2": "2024-05-31 23:59:59", "s3": "2024-06-01 00:00:00"}
+    charges = make(spark, "usage_charges", [
+        {"charge_id": shop, "shop_subdomain": shop, "created_at": ts(t), "billed_amount": 2.0} for shop, t in when.items()])
+    ledger = revenue.last_month_ledger(installs, charges, make(spark, "special_accounts", []), Settings(as_of=dt.datetime(2024, 6, 15, 12)))
+    assert {(r["shop_subdomain"], r["dt"], r["inc_amount"]) for r in ledger.collect()} == {
+        ("s1", dt.date(2024, 5, 1), 2.0), ("s2", dt.date(2024, 5, 31), 2.0)}
+
+
+def test_kpis_count_shops_whose_latest_install_is_active(spark):
+    activity = spark.createDataFrame(
+        [("a", "active", True, 50, 3), ("b", "active", None, 49, 0), ("c", "active", False, None, None), ("d", "uninstalled", True, 90, 7)],
+        "shop_subdomain string, install_status string, is_activated boolean, runs_30d long, enabled_workflows long")
+    ledger = spark.createDataFrame([("a",), ("a",), ("d",)], "shop_subdomain string")
+    churn = spark.createDataFrame([(5, 2)], "churned_users long, churned_customers long")
+    arr = spark.createDataFrame([(12.5,)], "arr double")
+    row = facts.kpi_snapshot(activity, ledger, churn, arr, Settings(as_of=dt.datetime(2024, 6, 15))).first()
+    assert tuple(row) == (dt.date(2024, 6, 15), 1, 1, 1, 2, 3, 3, 5, 2, 12.5)
+
+
 def test_quality_suite_reports_injected_faults(spark):
     shops = spark.createDataFrame(
         [("s1", dt.datetime(2024, 1, 1), False), ("s1", None, False), (None, dt.datetime(2024, 1, 2), False)],
@@ -49,11 +75,14 @@ def test_quality_suite_reports_injected_faults(spark):
     )
     wf = spark.createDataFrame([("w1", "s1"), ("w2", "ghost")], "workflow_id string, shop_subdomain string")
     charges = spark.createDataFrame([("c1", "s1", dt.datetime(2024, 1, 1))], "charge_id string, shop_subdomain string, charged_at_pt timestamp_ntz")
-    steps = spark.createDataFrame([("x1", "w1")], "workflow_step_id string, workflow_id string")
+    steps = spark.createDataFrame(
+        [("x1", "w1", "input", 1), ("x2", "w1", "sideways", 0), ("x3", "w1", None, None)],
+        "workflow_step_id string, workflow_id string, step_type string, position_in_workflow int")
+    rates = spark.createDataFrame([("USD", 1.0), ("EUR", -0.5), ("EUR", None)], "currency string, rate double")
     models = {
-        "stg_shops": shops, "stg_workflows": wf, "stg_billing_accounts": shops.select("shop_subdomain"),
+        "currency_rates": rates, "stg_shops": shops, "stg_workflows": wf, "stg_billing_accounts": shops.select("shop_subdomain"),
         "stg_entitlements": shops.select("shop_subdomain"), "mart_charges": charges,
-        "mart_workflows": wf.select("workflow_id"), "mart_workflow_steps": steps, "mart_shops": shops,
+        "mart_workflows": wf.select("workflow_id").limit(1), "mart_workflow_steps": steps, "mart_shops": shops,
     }
     got = {(r["test_name"], r["table_name"], r["column_name"]): r["failures"] for r in quality.quality_suite(models, 5).collect()}
     assert got[("not_null", "stg_shops", "shop_subdomain")] == 1
@@ -63,3 +92,10 @@ def test_quality_suite_reports_injected_faults(spark):
     assert got[("row_count_floor", "stg_shops", None)] == 2
     assert got[("not_null_share", "mart_shops", "first_installed_at_utc")] == 1
     assert got[("relationships", "mart_charges", "shop_subdomain")] == 0
+    assert got[("not_null", "currency_rates", "rate")] == 1
+    assert got[("unique", "currency_rates", "currency")] == 1
+    assert got[("accepted_values", "mart_workflow_steps", "step_type")] == 1
+    assert got[("accepted_range", "currency_rates", "rate")] == 1
+    assert got[("accepted_range", "mart_workflow_steps", "position_in_workflow")] == 1
+    assert got[("equal_rowcount", "mart_workflows", None)] == 1
+    assert got[("equal_rowcount", "mart_shops", None)] == 0

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from crestline import jobs
+from crestline.plans.workspace import Workspace
 from tests.conftest import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -27,7 +28,9 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", NAMES)
 def test_plan_is_distributed_and_jvm_only(spark, name):
-    df = getattr(jobs, name)(spark, data_dir("0.001"))
+    # These two return what they wrote, so the model behind them is planned instead.
+    written = name in ("daily_revenue_ledger", "partner_payout_import")
+    df = getattr(Workspace(spark, data_dir("0.001")), name) if written else getattr(jobs, name)(spark, data_dir("0.001"))
     plan = _plan(df)
     for marker in FORBIDDEN:
         assert marker not in plan, f"{name} plans {marker}"

@@ -181,3 +181,16 @@ def test_a_first_batch_with_no_load_times_commits(spark):
     assert table.merge(feed, "install_id", "loaded_at", "is_deleted")
     assert table.current()[1] is None
     assert _state(table) == [("d1", "active")]
+
+
+def test_revenue_jobs_write_their_tables(spark):
+    from crestline import jobs
+    from tests.conftest import data_dir
+
+    base, root = tempfile.mkdtemp(prefix="revenue-", dir="/tmp"), data_dir("0.001")
+    first = jobs.daily_revenue_ledger(spark, root, f"{base}/ledger").count()
+    jobs.daily_revenue_ledger(spark, root, f"{base}/ledger")
+    assert spark.read.parquet(f"{base}/ledger").count() == first > 0
+    good = jobs.partner_payout_import(spark, root, f"{base}/import").count()
+    lines = spark.read.parquet(f"{root}/partner_payouts.parquet").count()
+    assert good + spark.read.parquet(f"{base}/import/quarantine").count() == lines
