@@ -22,7 +22,7 @@ BILLING = (
     "overage struct<last_count: string>, "
     "plan struct<id: string, status: string, used: string, days_complete: string, "
     "percent_complete: string, percent_used: string, trial_days: string, trial_ends: string, "
-    "updated_at: string, billing_on: string, balance_remaining: string, balance_used: string, "
+    "updated_at: string, billing_on: string, balance_remaining: string, balance_used: string, overlimit_date: string, "
     "interval: string, start: string>, "
     "plan_start string, plan_volume string"
 )
@@ -32,6 +32,8 @@ ANALYTICS = (
     "orders struct<count: string, gmv: string>"
 )
 
+WIZARD = "builder struct<step: string>"
+
 ATTRIBUTE = "name string, value string, status string"
 
 TASK_METADATA = (

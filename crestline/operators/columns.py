@@ -42,14 +42,14 @@ def groom(df: DataFrame, exclude: Iterable[str] = (), loader_fields: Iterable[st
 
 
 def prefixed(df: DataFrame, prefix: str, exclude: Iterable[str] = ()) -> DataFrame:
-    """Prefix every column name (keys and `exclude` are left out of the result); '' becomes
-    NULL; the creation or event time becomes `<prefix>_at_pt`."""
-    skip = set(PREFIX_KEEP) | set(exclude)
+    """Prefix every column's lower-cased name (keys and `exclude` are left out of the result); '' becomes
+    NULL; the creation or event time becomes `<prefix>_at_pt`. Names match without case."""
+    skip = {c.lower() for c in (*PREFIX_KEEP, *exclude)}
     cols = []
     for c in df.columns:
-        if c in skip:
+        if c.lower() in skip:
             continue
-        name = f"{prefix}_at_pt" if c in PREFIX_TIME_COLUMNS else f"{prefix}_{c}"
+        name = f"{prefix}_at_pt" if c.lower() in PREFIX_TIME_COLUMNS else f"{prefix}_{c.lower()}"
         value = F.col(f"`{c}`")
         if dict(df.dtypes)[c] == "string":
             value = F.nullif(value, F.lit(""))

@@ -1,6 +1,6 @@
 """Consecutive row ids in a global order, without funnelling rows through one task.
 
-Rows are range-partitioned and sorted, then saved with a reliable checkpoint so the
+Rows are range-partitioned and sorted, then written to a table so the
 per-partition counts and the rows they number come from the same materialised data.
 Each partition's offset is the sum of the counts before it (one row per partition).
 """
@@ -12,18 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestline.sources.storage import ensure_checkpoint_dir
+from crestline.sources.storage import saved
 
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_row_id(df: DataFrame, order: Sequence[Column], name: str = "row_id", partitions: int | None = None) -> DataFrame:
-    """Add `name` = 1..N following `order`; ties get consecutive ids in any order."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def with_row_id(
+    df: DataFrame, order: Sequence[Column], name: str = "row_id", partitions: int | None = None, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Add `name` = 1..N following `order`; ties get consecutive ids in any order.
+
+    Columns in `drop` only take part in the order and are not written. The partition count follows
+    the input's, which grows with its size, but is at least the session's shuffle partitions."""
+    n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = saved(ranged.withColumn("_mid", F.monotonically_increasing_id()).drop(*drop), "row-ids")
     part = F.shiftright(F.col("_mid"), 33)
     counts = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

@@ -19,7 +19,7 @@ def shop_activity(
 ) -> DataFrame:
     """Per shop with a live install: install dates and status, trailing usage, activation at the
     n-th run and workflow counts. Shops without runs or workflows have NULL there."""
-    live = installs.where(F.col("is_deleted") == F.lit(False)).join(F.broadcast(staff), "shop_subdomain", "left_anti")
+    live = installs.where(F.col("is_deleted") == F.lit(False)).join(staff, "shop_subdomain", "left_anti")
     live = live.where(F.col("created_at") < times.ntz(s.as_of))
     shops = live.groupBy("shop_subdomain").agg(
         F.min("created_at").alias("first_installed_at"), F.max("created_at").alias("latest_installed_at")

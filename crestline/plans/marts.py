@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestline import settings as S
-from crestline.functions import documents as J
 from crestline.functions import text, times
+from crestline.plans import products, staging
 from crestline.plans import shop_features as SF
-from crestline.plans import staging
 from crestline.operators.chains import ordered_chain
 from crestline.settings import Settings
 
@@ -116,6 +115,34 @@ def mart_workflows(full: DataFrame) -> DataFrame:
     return full.select(*MART_WORKFLOW_COLUMNS)
 
 
+def store_columns(s: Settings) -> list[Column]:
+    """The store's country and creation time, its order counts, plan at install and setup state."""
+    orders, initial = F.col("_analytics.orders"), F.col("_analytics.initial")
+    return [
+        F.col("currency"),
+        F.col("_shopify.country").alias("country"),
+        times.to_local(times.parse_iso_utc(F.col("_shopify.created_at")), s.tz).alias("store_created_at_pt"),
+        orders["count"].try_cast("long").alias("orders_count"),
+        initial["orders_count"].try_cast("long").alias("initial_orders_count"),
+        initial["shopify_plan_name"].alias("initial_shopify_plan_name"),
+        F.coalesce(F.col("_wizard.builder.step") == "complete", F.lit(False)).alias("is_wizard_completed"),
+    ]
+
+
+STORE_COLUMNS = (
+    "currency", "country", "store_created_at_pt", "orders_count", "initial_orders_count",
+    "initial_shopify_plan_name", "is_wizard_completed",
+)
+
+
+def is_in_trial(s: Settings) -> Column:
+    """Whether the trial ends on the day of the run or later, by the reporting calendar."""
+    def day(ts: Column) -> Column:
+        return F.to_date(times.to_local(ts, s.tz))
+
+    return F.coalesce(day(F.col("trial_ends_at")) >= day(times.ntz(s.as_of)), F.lit(False))
+
+
 def mart_shops(
     staged: DataFrame,
     rates: DataFrame,
@@ -136,18 +163,21 @@ def mart_shops(
     no fan-out, and its defaults are filled in a single final projection."""
     has_doc = F.col("install_id").isNotNull()
     billing = [F.when(has_doc, c).alias(name) for c, name in zip(
-        staging.billing_columns(J.parse("billing", J.BILLING)), staging.BILLING_COLUMNS
+        staging.billing_columns(F.col("_billing")), staging.BILLING_COLUMNS
     )]
-    base = SF.with_rate(staged, rates).select(*staging.STG_SHOPS_COLUMNS, "_shopify", *billing, *SF.gmv_columns())
+    base = SF.with_rate(staged, rates).select(
+        *staging.STG_SHOPS_COLUMNS, "_shopify", *store_columns(s), *billing,
+        *staging.plan_use_columns(F.col("_billing")), *SF.gmv_columns(),
+    )
     base = base.select("*", SF.gmv_tier(), *SF.age_columns())
     base = SF.with_cohort_means(base).select("*", *SF.benchmark_columns()).drop("_cm", "_cohort_mean", "_all_mean")
 
-    first = SF.first_workflow_profile(workflows_mart, named_steps).withColumnRenamed("workflow_id", "first_workflow_id")
+    first = SF.first_workflows(workflows_mart, named_steps).withColumnRenamed("workflow_id", "first_workflow_id")
     sparse = [
         SF.workflow_summary(workflows_mart),
         SF.adoption_summary(workflows, named_steps),
         SF.furthest_steps(staged.select(*staging.STG_SHOPS_COLUMNS), events, s),
-        SF.activation_times(profiles, s).drop("activated_at_pt"),
+        products.shop_profiles(profiles, rates, s),
         SF.launch_dates(meta),
         SF.entitlement_summary(entitlements),
         first,
@@ -163,18 +193,26 @@ def mart_shops(
     return out.select(
         *staging.STG_SHOPS_COLUMNS,
         *links,
+        *STORE_COLUMNS,
         *staging.BILLING_COLUMNS,
+        *staging.PLAN_USE_COLUMNS,
+        is_in_trial(s).alias("is_in_trial"),
         "workflows_count", "enabled_workflows_count", "templates_count", "is_using_pro_apps", "is_puc",
         "integrations_count", "pro_integrations_count", "integration_list",
         *SF.funnel_columns(),
         "is_activated",
+        F.when(F.col("is_activated"), "activated").otherwise("onboarding").alias("funnel_phase"),
         *SF.activation_columns()[1:],
         "launch_session_date",
         F.col("launch_session_date").isNotNull().alias("has_launch_session"),
         "price_per_action", "has_csm_support",
         "gmv_usd", "initial_gmv_usd", "currency_not_supported", "gmv_vs_all", "initial_gmv_vs_cohort", "gmv_tier",
         "age_days", "age_bucket",
-        "first_workflow_id", "first_created_at_pt", "first_trigger_app", "first_destination_app", "first_app_chain",
-        "first_step_chain", "first_source_destination_pair",
+        "first_workflow_id", "first_workflow_name", "first_created_at_pt", "first_trigger_app", "first_destination_app",
+        "first_trigger_key", "first_destination_key", "first_trigger_name", "first_destination_name",
+        "first_app_pair", "first_key_pair", "first_name_pair",
+        "first_app_chain", "first_step_chain", "first_source_destination_pair",
+        "max_steps", "max_steps_with_deleted", "source_destination_pairs",
+        "apps_used", *[f"has_{app}" for app, _ in S.SIBLING_APPS], "owned_count", "is_mql", "is_pql", "first_product",
         *SF.virtual_plan_columns(),
     )

@@ -9,7 +9,7 @@ from crestline import settings as S
 from crestline.functions import documents as J
 from crestline.functions import lists, times
 from crestline.plans.shop_features import latest_profile_per_shop
-from crestline.plans.staging import app_installed, app_owned
+from crestline.plans.staging import app_installed, app_owned, rated_profiles
 from crestline.settings import Settings
 
 SIBLINGS = tuple((app, stem) for app, stem in S.SIBLING_APPS if app != S.MAIN_APP)
@@ -45,9 +45,10 @@ def product_ownership(latest: DataFrame) -> DataFrame:
     return latest.select("user_key", *cols, _count_true(owned).alias("owned_count"), any_sibling.alias("has_any_sibling"))
 
 
-def lead_qualification(stg_profiles: DataFrame, latest: DataFrame) -> DataFrame:
-    """Marketing-qualified (GMV or plan) and product-qualified (a sibling app came first)."""
-    gmv, plan = F.col("gmv_usd"), F.col("plan_name")
+def lead_columns() -> list[Column]:
+    """Marketing-qualified (GMV or plan), product-qualified (a sibling app came first) and the first
+    app, of a profile version with the `rate` of its currency."""
+    gmv, plan = F.col("analytics_gmv") * F.col("rate"), F.col("shopify_planname")
     mql = F.when(gmv.isNull() & plan.isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(gmv > S.MQL_GMV_USD, F.lit(False)) | F.coalesce(plan.isin(*S.MQL_PLANS), F.lit(False))
     )
@@ -60,15 +61,30 @@ def lead_qualification(stg_profiles: DataFrame, latest: DataFrame) -> DataFrame:
     for app, cond in before_core:
         first = F.when(cond, F.lit(app)) if first is None else first.when(cond, F.lit(app))
     first = first.otherwise(F.lit(S.MAIN_APP))
-    flags = latest.select("user_key", pql.alias("is_pql"), first.alias("first_product"))
-    return stg_profiles.select("user_key", mql.alias("is_mql")).join(flags, "user_key").select(
-        "user_key", "is_mql", "is_pql", "first_product"
+    return [mql.alias("is_mql"), pql.alias("is_pql"), first.alias("first_product")]
+
+
+def lead_qualification(rated: DataFrame) -> DataFrame:
+    """Lead flags per user with a key."""
+    return rated.where(F.col("user_key").isNotNull()).select("user_key", *lead_columns())
+
+
+def shop_profiles(profiles: DataFrame, rates: DataFrame, s: Settings) -> DataFrame:
+    """Activation date, app list, app ownership and lead flags of each shop's latest profile version."""
+    latest = rated_profiles(latest_profile_per_shop(profiles, s), rates)
+    return latest.select(
+        F.col("id").alias("shop_subdomain"),
+        F.to_date("apps_core_meta_activatedat_value").alias("activation_date_pt"),
+        lists.canonical_list(F.col("apps_core_meta_appsused_value"), S.UTILITY_APPS).alias("apps_used"),
+        *[app_owned(stem).alias(f"has_{app}") for app, stem in S.SIBLING_APPS],
+        _count_true([app_owned(stem) for _, stem in S.SIBLING_APPS]).alias("owned_count"),
+        *lead_columns(),
     )
 
 
 def sibling_app_facts(stg_profiles: DataFrame, ltv: DataFrame, staff: DataFrame) -> DataFrame:
     """Live flags of every app, their count, and lifetime value, for non-staff users."""
-    users = stg_profiles.join(F.broadcast(staff), "shop_subdomain", "left_anti")
+    users = stg_profiles.join(staff, "shop_subdomain", "left_anti")
     live = [F.col(f"has_{app}") for app, _ in S.SIBLING_APPS]
     j = users.join(ltv.select("shop_subdomain", "ltv_total"), "shop_subdomain", "left")
     return j.select(
@@ -82,7 +98,7 @@ def sibling_app_facts(stg_profiles: DataFrame, ltv: DataFrame, staff: DataFrame)
 
 def product_installs(installs: DataFrame, staff: DataFrame, s: Settings) -> DataFrame:
     """Per live install of a non-staff shop: app tag, Pacific install time and plan."""
-    live = installs.where(F.col("is_deleted") == F.lit(False)).join(F.broadcast(staff), "shop_subdomain", "left_anti")
+    live = installs.where(F.col("is_deleted") == F.lit(False)).join(staff, "shop_subdomain", "left_anti")
     return live.select(
         "install_id",
         "shop_subdomain",
@@ -98,7 +114,9 @@ def event_phase(events: DataFrame, profiles: DataFrame, s: Settings) -> DataFram
     act = latest_profile_per_shop(profiles, s).select(
         F.col("id").alias("user_id"), F.col("apps_core_meta_activatedat_value").alias("_act")
     )
-    j = events.join(act, "user_id", "left")
+    # Events without a user match nothing; joined, they would all meet in one task.
+    anonymous = events.where(F.col("user_id").isNull()).withColumn("_act", F.lit(None).cast("timestamp_ntz"))
+    j = events.where(F.col("user_id").isNotNull()).join(act, "user_id", "left").unionByName(anonymous)
     local = times.to_local(F.col("event_ts"), s.tz)
     phase = F.when(F.col("_act").isNotNull() & (local >= F.col("_act")), F.lit("activated")).otherwise(
         F.lit("onboarding")
@@ -108,7 +126,7 @@ def event_phase(events: DataFrame, profiles: DataFrame, s: Settings) -> DataFram
 
 def billing_detail(installs: DataFrame, staff: DataFrame) -> DataFrame:
     """The older billing layout per live, non-staff install: period bounds and fallback paths."""
-    live = installs.where(F.col("is_deleted") == F.lit(False)).join(F.broadcast(staff), "shop_subdomain", "left_anti")
+    live = installs.where(F.col("is_deleted") == F.lit(False)).join(staff, "shop_subdomain", "left_anti")
     b = live.select("install_id", "shop_subdomain", J.parse("billing", J.BILLING).alias("b"))
 
     def as_date(c: Column) -> Column:

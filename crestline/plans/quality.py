@@ -194,7 +194,8 @@ def quality_suite(models: dict[str, DataFrame], floor: int | DataFrame) -> DataF
         n, limit = _with_floor(models[table].agg(F.count(F.lit(1)).alias("_n")), floor)
         record(n.select(F.greatest(limit - F.col("_n"), F.lit(0)).alias("failures")), "row_count_floor", table, None)
 
-    share = models["mart_shops"].agg(checks.not_null_share("first_installed_at_utc").alias("_s"))
-    record(share.select(F.when(F.col("_s") >= 0.95, 0).otherwise(1).alias("failures")), "not_null_share", "mart_shops", "first_installed_at_utc")
+    for column, least in (("first_installed_at_utc", 0.95), ("is_pql", 0.9)):
+        share = models["mart_shops"].agg(checks.not_null_share(column).alias("_s"))
+        record(share.select(F.when(F.col("_s") >= least, 0).otherwise(1).alias("failures")), "not_null_share", "mart_shops", column)
 
     return _union(results).withColumn("passed", F.col("failures") == 0)

@@ -6,6 +6,9 @@ small lookup tables (rates, funnel steps) are broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +125,7 @@ def with_rate(staged: DataFrame, rates: DataFrame) -> DataFrame:
 
 def gmv_columns() -> list[Column]:
     """GMV in USD from the staged analytics document and the attached `_rate`."""
-    a = J.parse("analytics", J.ANALYTICS)
+    a = F.col("_analytics")
     return [
         (a["orders"]["gmv"].try_cast("double") * F.col("_rate")).alias("gmv_usd"),
         (a["initial"]["orders_gmv"].try_cast("double") * F.col("_rate")).alias("initial_gmv_usd"),
@@ -206,6 +209,10 @@ def workflow_summary(workflows_mart: DataFrame) -> DataFrame:
         F.bool_or(F.when(multi, F.col("has_pro_app"))).alias("is_using_pro_apps"),
         F.bool_or(F.when(multi, F.col("is_puc"))).alias("is_puc"),
         F.max("step_count").alias("max_steps"),
+        F.max("step_count_with_deleted").alias("max_steps_with_deleted"),
+        F.nullif(F.array_join(F.array_sort(F.collect_set("source_destination_pair")), ","), F.lit("")).alias(
+            "source_destination_pairs"
+        ),
     )
 
 
@@ -216,6 +223,7 @@ USAGE_DEFAULTS = {
     "is_using_pro_apps": False,
     "is_puc": False,
     "max_steps": 0,
+    "max_steps_with_deleted": 0,
 }
 
 
@@ -271,34 +279,43 @@ def integration_adoption(shops: DataFrame, workflows: DataFrame, steps: DataFram
     return _per_shop(shops, adoption_summary(workflows, steps), default_values(ADOPTION_DEFAULTS))
 
 
-def first_workflow_profile(workflows_mart: DataFrame, steps: DataFrame) -> DataFrame:
-    """Each shop's earliest live multi-step workflow with its trigger and destination apps."""
+def first_workflows(workflows_mart: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each shop's earliest live multi-step workflow with the app, key and name of its trigger and
+    destination steps, and each of them as a pair."""
     first = latest_per_key(
         _live_multi_step(workflows_mart),
         ["shop_subdomain"],
         [F.col("created_at_pt").asc(), F.col("workflow_id").asc()],
     )
     live = steps.where(F.col("is_deleted") == F.lit(False))
+    end = F.struct(F.col("integration_app").alias("app"), F.col("step_key").alias("key"), F.col("step_name").alias("name"))
     ends = live.join(first.select("workflow_id"), "workflow_id", "left_semi").groupBy("workflow_id").agg(
-        F.max_by("integration_app", F.when(F.col("step_type") == "input", F.col("position_in_workflow"))).alias(
-            "first_trigger_app"
-        ),
-        F.max_by("integration_app", F.when(F.col("step_type") == "output", F.col("position_in_workflow"))).alias(
-            "first_destination_app"
-        ),
+        F.max_by(end, F.when(F.col("step_type") == "input", F.col("position_in_workflow"))).alias("_trigger"),
+        F.max_by(end, F.when(F.col("step_type") == "output", F.col("position_in_workflow"))).alias("_destination"),
     )
+    trigger, destination = F.col("_trigger"), F.col("_destination")
     return first.join(ends, "workflow_id", "left").select(
         "shop_subdomain",
         "workflow_id",
         F.col("created_at_pt").alias("first_created_at_pt"),
-        "first_trigger_app",
-        "first_destination_app",
+        F.col("workflow_name").alias("first_workflow_name"),
+        *[trigger[x].alias(f"first_trigger_{x}") for x in ("app", "key", "name")],
+        *[destination[x].alias(f"first_destination_{x}") for x in ("app", "key", "name")],
+        *[F.concat(trigger[x], F.lit(" - "), destination[x]).alias(f"first_{x}_pair") for x in ("app", "key", "name")],
         F.col("app_chain").alias("first_app_chain"),
         F.col("step_chain").alias("first_step_chain"),
         F.col("source_destination_pair").alias("first_source_destination_pair"),
     )
 
 
+def first_workflow_profile(workflows_mart: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each shop's earliest live multi-step workflow with its trigger and destination apps."""
+    return first_workflows(workflows_mart, steps).select(
+        "shop_subdomain", "workflow_id", "first_created_at_pt", "first_trigger_app", "first_destination_app",
+        "first_app_chain", "first_step_chain", "first_source_destination_pair",
+    )
+
+
 def virtual_plan(shops: DataFrame, workflows_mart: DataFrame) -> DataFrame:
     """Plan tier implied by the largest live workflow and by pro-app use."""
     base = _per_shop(shops, workflow_summary(workflows_mart), default_values(USAGE_DEFAULTS))
@@ -312,11 +329,17 @@ def _step_names(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(names.items()), "step_order int, step_name string")
 
 
+def is_funnel_event() -> Column:
+    """Whether an event's feed and action achieve a funnel step."""
+    return reduce(or_, [(F.col("feed") == feed) & (F.col("action") == action) for feed, action, _, _ in S.FUNNEL_STEPS])
+
+
 def funnel_achievements(shops: DataFrame, events: DataFrame, s: Settings) -> DataFrame:
     """(shop, step_order, achieved_at_pt): the first time each shop reached each step."""
     spark = shops.sparkSession
     steps = F.broadcast(seeds.funnel_steps(spark).select("feed", "action", "step_order"))
-    hits = events.where(F.col("user_id").isNotNull()).join(steps, ["feed", "action"]).select(
+    # The plain filter reaches the scan; the join with the step list does not.
+    hits = events.where(F.col("user_id").isNotNull() & is_funnel_event()).join(steps, ["feed", "action"]).select(
         F.col("user_id").alias("shop_subdomain"), "step_order", "event_ts"
     )
     # Partial aggregation collapses a busy shop's events before the shuffle.

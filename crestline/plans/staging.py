@@ -82,20 +82,21 @@ def uninstall_candidates(profiles: DataFrame, contracts: DataFrame) -> DataFrame
 
 
 def staged_shops(installs: DataFrame, special_accounts: DataFrame, profiles: DataFrame, s: Settings) -> DataFrame:
-    """One row per shop with the staged install's documents kept for downstream features."""
+    """One row per shop with the parsed documents of its staged install."""
     eligible = eligible_installs(installs, s)
     staff = seeds.staff_shops(special_accounts)
     contracts = seeds.contracts(special_accounts)
 
-    candidates = eligible.join(F.broadcast(staff), "shop_subdomain", "left_anti").where(
+    candidates = eligible.join(staff, "shop_subdomain", "left_anti").where(
         ~F.col("_shopify.plan_name").isin(*S.PARTNER_PLANS)
     )
     latest = latest_per_key(
         candidates, ["shop_subdomain"], [F.col("created_at").desc(), F.col("install_id").desc()]
     ).select(
         "shop_subdomain", "install_id", F.col("status").alias("_install_status"),
-        F.col("created_at").alias("_install_created_at"), "_shopify", "billing", "analytics",
-        "wizard", "entitlements",
+        F.col("created_at").alias("_install_created_at"), "_shopify", J.parse("billing", J.BILLING).alias("_billing"),
+        J.parse("analytics", J.ANALYTICS).alias("_analytics"), J.parse("wizard", J.WIZARD).alias("_wizard"),
+        J.attributes("entitlements").alias("_entitlements"),
     )
     contract_flags = contracts.select("shop_subdomain", F.lit(True).alias("_is_contract"))
     # A full outer join cannot broadcast; both sides are one row per shop.
@@ -130,10 +131,10 @@ def staged_shops(installs: DataFrame, special_accounts: DataFrame, profiles: Dat
         currency.alias("currency"),
         "_install_created_at",
         "_shopify",
-        "billing",
-        "analytics",
-        "wizard",
-        "entitlements",
+        "_billing",
+        "_analytics",
+        "_wizard",
+        "_entitlements",
     )
 
 
@@ -181,16 +182,40 @@ BILLING_COLUMNS = (
 )
 
 
+def plan_use_columns(b: Column) -> list[Column]:
+    """How far the current plan is used up, its balances and dates, from a parsed billing document `b`."""
+    plan = b["plan"]
+    return [
+        plan["id"].alias("plan_id"),
+        b["plan_type"].alias("plan_type"),
+        *[plan[x].try_cast("double").alias(name) for x, name in (
+            ("used", "plan_used"), ("percent_used", "plan_percent_used"), ("days_complete", "plan_days_complete"),
+            ("percent_complete", "plan_percent_complete"), ("trial_days", "trial_days"),
+        )],
+        numbers.whole_number(plan["balance_used"]).alias("balance_used"),
+        numbers.whole_number(plan["balance_remaining"]).alias("balance_remaining"),
+        F.to_date(times.epoch_millis_or_iso(plan["billing_on"])).alias("billing_on"),
+        plan["overlimit_date"].alias("overlimit_date"),
+        times.epoch_millis_or_iso(plan["updated_at"]).alias("billing_updated_at"),
+    ]
+
+
+PLAN_USE_COLUMNS = (
+    "plan_id", "plan_type", "plan_used", "plan_percent_used", "plan_days_complete", "plan_percent_complete",
+    "trial_days", "balance_used", "balance_remaining", "billing_on", "overlimit_date", "billing_updated_at",
+)
+
+
 def stg_billing_accounts(staged: DataFrame) -> DataFrame:
     """Typed billing fields of each staged shop that has an install document."""
     with_doc = staged.where(F.col("install_id").isNotNull())
-    return with_doc.select("shop_subdomain", *billing_columns(J.parse("billing", J.BILLING)))
+    return with_doc.select("shop_subdomain", *billing_columns(F.col("_billing")))
 
 
 def stg_entitlements(staged: DataFrame) -> DataFrame:
     """One row per entitlement element of each staged shop with an install document."""
     return staged.where(F.col("install_id").isNotNull()).select(
-        "shop_subdomain", F.explode(J.attributes("entitlements")).alias("e")
+        "shop_subdomain", F.explode("_entitlements").alias("e")
     ).select(
         "shop_subdomain",
         F.col("e.name").alias("attribute_name"),
@@ -310,17 +335,17 @@ def latest_profiles(profiles: DataFrame, s: Settings) -> DataFrame:
     )
 
 
-def stg_profiles(profiles: DataFrame, rates: DataFrame, s: Settings) -> DataFrame:
-    """Latest cross-app profile per user with plan, USD GMV and app ownership."""
-    latest = latest_profiles(profiles, s)
+def rated_profiles(profiles: DataFrame, rates: DataFrame) -> DataFrame:
+    """Profile versions with the USD `rate` of their currency."""
     # One row per currency code, so the rate table stays small at any data size.
-    with_rate = latest.join(
-        F.broadcast(rates.select(F.col("currency").alias("analytics_currency"), "rate")),
-        "analytics_currency",
-        "left",
-    )
+    by_code = F.broadcast(rates.select(F.col("currency").alias("analytics_currency"), "rate"))
+    return profiles.join(by_code, "analytics_currency", "left")
+
+
+def stg_profiles(rated: DataFrame, s: Settings) -> DataFrame:
+    """Latest cross-app profile per user with plan, USD GMV and app ownership."""
     installs = [F.coalesce(app_installed(stem), times.ntz(s.as_of)) for _, stem in S.SIBLING_APPS]
-    return with_rate.select(
+    return rated.select(
         "user_key",
         F.col("id").alias("shop_subdomain"),
         F.col("shopify_planname").alias("plan_name"),

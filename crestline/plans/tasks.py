@@ -104,6 +104,7 @@ def task_metadata(run_tasks: DataFrame) -> DataFrame:
     numbered = with_row_id(
         flat,
         [F.col("created_at").asc_nulls_first(), F.col("task_id").asc_nulls_first(), F.col("metadata").asc_nulls_first()],
+        drop=["metadata"],
     )
     return numbered.select(
         "row_id", "task_id", "shop_subdomain", "status", "created_at", "step_type", "unbillable_reason",

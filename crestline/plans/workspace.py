@@ -15,7 +15,7 @@ from crestline.operators import json_paths
 from crestline.plans import activity, attribution, facts, marts, products, quality, revenue, shop_features, staging, tasks
 from crestline.settings import Settings
 from crestline.sources import seeds
-from crestline.sources.storage import ensure_checkpoint_dir
+from crestline.sources.storage import saved
 from crestline.sources.tables import Sources
 
 
@@ -30,11 +30,10 @@ class Workspace:
         return self.src.table(name)
 
     def materialize(self, *names: str) -> "Workspace":
-        """Save the named models with a reliable checkpoint so every model built on them reads
-        the saved rows instead of re-planning (and re-running) their whole lineage."""
-        ensure_checkpoint_dir(self.spark)
+        """Write the named models to tables so every model built on them reads the columns it needs
+        instead of re-planning (and re-running) their whole lineage."""
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            self.__dict__[name] = saved(getattr(self, name), name)
         return self
 
     @cached_property
@@ -86,7 +85,7 @@ class Workspace:
 
     @cached_property
     def stg_profiles(self) -> DataFrame:
-        return staging.stg_profiles(self.raw("user_profiles"), self.currency_rates, self.settings)
+        return staging.stg_profiles(staging.rated_profiles(self.latest_profiles, self.currency_rates), self.settings)
 
     @cached_property
     def latest_profiles(self) -> DataFrame:
@@ -284,7 +283,7 @@ class Workspace:
 
     @cached_property
     def lead_qualification(self) -> DataFrame:
-        return products.lead_qualification(self.stg_profiles, self.latest_profiles)
+        return products.lead_qualification(staging.rated_profiles(self.latest_profiles, self.currency_rates))
 
     @cached_property
     def sibling_app_facts(self) -> DataFrame:

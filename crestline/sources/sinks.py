@@ -29,9 +29,9 @@ def write_clustered(df: DataFrame, path: str, day_col: str, partitions: int | No
     df.repartitionByRange(n, F.col(day_col)).sortWithinPartitions(day_col).write.mode("overwrite").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Overwrite only the partitions present in `df`; reruns of the same day replace, not add."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
 def append_snapshot(df: DataFrame, path: str, date_col: str = "snapshot_date") -> None:

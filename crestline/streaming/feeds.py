@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline import settings as S
 from crestline.operators.windows import latest_per_key
 from crestline.functions import documents as J
 from crestline.plans import tasks
+from crestline.plans.shop_features import is_funnel_event
 from crestline.sources import storage
 from crestline.sources.sinks import replace_partitions
 
-BATCH_COL = "_batch"
+BATCH_COL, MONTH_COL = "_batch", "_month"
 
 
-def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str, max_files: int | None = None) -> None:
+def run_until_caught_up(stream: DataFrame, handle_batch, checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop. Progress lives in
     `checkpoint`, so the next run starts where this one ended."""
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
@@ -40,27 +40,39 @@ def _earlier_batches(spark: SparkSession, target: str, batch_id: int) -> DataFra
 
 def ingest_events(spark: SparkSession, source: str, target: str, checkpoint: str, schema, max_files=None) -> DataFrame:
     """Deduplicated product events: one row per event_id, the earliest-received copy, action
-    lower-cased and trimmed. Events are kept however late they arrive.
+    lower-cased and trimmed. Events are kept however late they arrive, copies in any order.
 
-    Copies arrive in receipt order, so the earliest copy of an event is in the first batch
-    that holds it; later copies are dropped against the events already stored."""
+    The table is laid out by event month and batch. Copies share their event time, so a batch looks
+    only at the stored events of its own months. It adds events that are new or that were received
+    before the stored copy; `read_events` leaves replaced copies out."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = batch.withColumn("action", F.lower(F.trim(F.col("action"))))
-        firsts = latest_per_key(cleaned, ["event_id"], [F.col("received_at").asc()])
+        month = F.coalesce(F.date_format("event_ts", "yyyy-MM"), F.lit("none"))
+        cleaned = batch.withColumn("action", F.lower(F.trim(F.col("action")))).withColumn(MONTH_COL, month)
+        firsts = latest_per_key(cleaned, ["event_id"], [F.col("received_at").asc_nulls_last()])
         seen = _earlier_batches(spark, target, batch_id)
-        if seen is not None:
-            # Look up only this batch's ids in the stored table: the batch side is small, so
-            # the semi join can broadcast it instead of shuffling the whole history.
-            stored = seen.select("event_id").join(firsts.select("event_id"), "event_id", "left_semi")
-            firsts = firsts.join(stored, "event_id", "left_anti")
-        replace_partitions(firsts.withColumn(BATCH_COL, F.lit(batch_id)), target, BATCH_COL)
+        if seen is None:
+            added = firsts.withColumn("_replaces", F.lit(False))
+        else:
+            months = [row[0] for row in cleaned.select(MONTH_COL).distinct().collect()]
+            stored = seen.where(F.col(MONTH_COL).isin(months)).groupBy("event_id").agg(
+                F.min("received_at").alias("_stored"), F.lit(True).alias("_replaces"))
+            earlier = (F.col("received_at") < F.col("_stored")) | (F.col("_stored").isNull() & F.col("received_at").isNotNull())
+            added = firsts.join(stored, "event_id", "left").where(F.col("_replaces").isNull() | earlier).drop("_stored")
+            added = added.withColumn("_replaces", F.coalesce("_replaces", F.lit(False)))
+        # Small months share a task, large ones are spread over several.
+        spread = added.withColumn(BATCH_COL, F.lit(batch_id)).hint("rebalance", MONTH_COL)
+        replace_partitions(spread, target, MONTH_COL, BATCH_COL)
 
     run_until_caught_up(read_feed(spark, source, schema, max_files), handle, checkpoint)
     return read_events(spark, target)
 
 
 def read_events(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("event_id", "feed", "user_id", "action", "event_ts", "received_at")
+    """The current event table: of an event with a replaced copy, only the one received first."""
+    stored = spark.read.parquet(target)
+    best = stored.where("_replaces").groupBy("event_id").agg(F.min("received_at").alias("_best"))
+    current = stored.join(best, "event_id", "left").where("_best IS NULL OR received_at = _best")
+    return current.select("event_id", "feed", "user_id", "action", "event_ts", "received_at")
 
 
 # ---------------------------------------------------------------- funnel state
@@ -69,11 +81,7 @@ def funnel_firsts(spark: SparkSession, source: str, target: str, checkpoint: str
     """First time of each funnel action per (user_id, feed, action), kept current as events
     stream in. Spark's state store holds the running minimum; each batch appends the keys
     whose minimum moved, and the current table is the lowest value seen per key."""
-    steps = [(feed, action) for feed, action, _, _ in S.FUNNEL_STEPS]
-    wanted = F.lit(False)
-    for feed, action in steps:
-        wanted = wanted | ((F.col("feed") == feed) & (F.col("action") == action))
-    events = read_feed(spark, source, schema, max_files).where(F.col("user_id").isNotNull() & wanted)
+    events = read_feed(spark, source, schema, max_files).where(F.col("user_id").isNotNull() & is_funnel_event())
     running = events.groupBy("user_id", "feed", "action").agg(F.min("event_ts").alias("first_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

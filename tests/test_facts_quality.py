@@ -82,7 +82,8 @@ def test_quality_suite_reports_injected_faults(spark):
     models = {
         "currency_rates": rates, "stg_shops": shops, "stg_workflows": wf, "stg_billing_accounts": shops.select("shop_subdomain"),
         "stg_entitlements": shops.select("shop_subdomain"), "mart_charges": charges,
-        "mart_workflows": wf.select("workflow_id").limit(1), "mart_workflow_steps": steps, "mart_shops": shops,
+        "mart_workflows": wf.select("workflow_id").limit(1), "mart_workflow_steps": steps,
+        "mart_shops": shops.withColumn("is_pql", F.when(F.col("shop_subdomain").isNull(), True)),
     }
     got = {(r["test_name"], r["table_name"], r["column_name"]): r["failures"] for r in quality.quality_suite(models, 5).collect()}
     assert got[("not_null", "stg_shops", "shop_subdomain")] == 1

@@ -82,6 +82,23 @@ def test_event_ingest_survives_a_restart_without_loss_or_repeats(spark):
     assert again.count() == 3
 
 
+def test_event_ingest_keeps_the_copy_received_first_in_any_order(spark):
+    t, hour = dt.datetime(2024, 1, 1), dt.timedelta(hours=1)
+    # Made-up deliveries of the same events, the earliest copies in later batches.
+    batches = [
+        [("e1", "flow", "s1", "a", t, t + 9 * hour), ("e2", "flow", "s1", "b", t, t + hour), ("e3", "flow", "s1", "c", None, None)],
+        [("e1", "flow", "s1", "a", t, t + 5 * hour), ("e2", "flow", "s1", "b", t, t + 2 * hour)],
+        [("e1", "flow", "s1", "a", t, t + 7 * hour), ("e3", "flow", "s1", "c", None, t)],
+        [("e1", "flow", "s1", "a", t, t + 3 * hour), ("e4", "flow", None, "d", t + 48 * hour, t)],
+    ]
+    src, base = fresh_dir("order-src"), fresh_dir("order-out")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        out = feeds.ingest_events(spark, os.path.join(src, "part*"), f"{base}/table", f"{base}/progress", EVENT_SCHEMA)
+    assert sorted((r["event_id"], r["received_at"]) for r in out.collect()) == [
+        ("e1", t + 3 * hour), ("e2", t + hour), ("e3", t), ("e4", t)]
+
+
 def test_funnel_state_takes_the_earliest_time_even_when_late(spark):
     t = dt.datetime(2024, 1, 10)
     first = [("e1", "workflow", "s1", "create", t, t), ("e2", "flow", "s1", "dashboard_view", t, t)]

@@ -218,3 +218,52 @@ def test_shop_links_follow_the_configured_template(spark):
     s = Settings(shop_link_template="https://admin.example.test/store/{}/apps/flow")
     mart = Workspace(spark, None, s, overrides).mart_shops
     assert one(mart, "shop_link") == "https://admin.example.test/store/s1/apps/flow"
+
+
+def test_mart_reads_store_trial_setup_workflow_and_profile(spark):
+    def billing(trial_ends):
+        return {"plan_name": "pro", "plan_price": "10", "plan_type": "paid", "plan": {
+            "id": "p1", "used": 12.5, "trial_ends": trial_ends, "balance_used": "", "billing_on": "2026-07-09"}}
+
+    day = "2024-01-01 10:00:00"
+    step = {"workflow_id": "w1", "is_deleted": False, "created_at": ts(day)}
+    ws = workspace(
+        spark,
+        shop_installs=[
+            install("a1", "s1", day, billing=billing("2026-07-01T12:00:00Z"), wizard={"builder": {"step": "complete"}},
+                    shopify={"plan_name": "basic", "currency": "USD", "country": "NZ", "created_at": "2024-01-01T03:00:00Z"}),
+            # The run is on 30 June by Pacific time, and this trial ended there the day before.
+            install("a2", "s2", day, billing=billing("2026-06-30T01:00:00Z"), wizard={"builder": {"step": "theme"}}),
+        ],
+        workflows=[{"workflow_id": "w1", "shop_subdomain": "s1", "name": "Alerts", "template": "", "enabled": True,
+                    "is_deleted": False, "created_at": ts(day)}],
+        workflow_steps=[
+            {**step, "step_id": "t1", "trigger_type": "input", "app": "forms", "key": "in", "operation_id": "watch", "weight": 1},
+            {**step, "step_id": "t2", "trigger_type": "output", "app": "slack", "key": "out", "operation_id": "post", "weight": 1},
+            {**step, "step_id": "t3", "trigger_type": "output", "app": "email", "key": "old", "operation_id": "send", "weight": 2,
+             "is_deleted": True},
+        ],
+        user_profiles=[{"profile_row_id": "r1", "id": "s1", "updatedat": ts(day), "shopify_planname": "advanced",
+                        "apps_core_installedat": ts(day), "apps_pager_installedat": ts("2023-06-01 00:00:00")}],
+    )
+    got = {r["shop_subdomain"]: r for r in ws.mart_shops.collect()}
+    first, second = got["s1"], got["s2"]
+    assert (first["is_in_trial"], second["is_in_trial"]) == (True, False)
+    assert (first["is_wizard_completed"], second["is_wizard_completed"]) == (True, False)
+    assert (first["country"], first["store_created_at_pt"]) == ("NZ", ts("2023-12-31 19:00:00"))
+    assert (first["plan_id"], first["plan_type"], first["plan_used"], first["balance_used"]) == ("p1", "paid", 12.5, None)
+    assert first["billing_on"] == dt.date(2026, 7, 9) and first["funnel_phase"] == "onboarding"
+    assert [first[f"first_{x}_pair"] for x in ("app", "key", "name")] == ["forms - slack", "in - out", "forms - watch - slack - post"]
+    assert (first["max_steps"], first["max_steps_with_deleted"], first["source_destination_pairs"]) == (2, 3, "forms - slack")
+    assert (first["is_mql"], first["is_pql"], first["first_product"], first["owned_count"]) == (True, True, "pager", 2)
+    assert (second["is_pql"], second["source_destination_pairs"], second["max_steps"]) == (None, None, 0)
+
+
+def test_events_without_a_user_are_onboarding(spark):
+    events = [{"event_id": e, "user_id": u, "action": "x", "event_ts": ts("2024-02-01 00:00:00")}
+              for e, u in (("e1", "s1"), ("e2", None), ("e2", None), ("e3", "s2"))]
+    ws = workspace(spark, product_events=events, user_profiles=[
+        {"profile_row_id": "r1", "id": "s1", "updatedat": ts("2024-01-02 00:00:00"),
+         "apps_core_meta_activatedat_value": ts("2024-01-02 00:00:00")}])
+    assert sorted((r["event_id"], r["phase"]) for r in ws.event_phase.collect()) == [
+        ("e1", "activated"), ("e2", "onboarding"), ("e2", "onboarding"), ("e3", "onboarding")]
