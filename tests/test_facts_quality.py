@@ -92,6 +92,7 @@ def test_quality_suite_reports_injected_faults(spark):
     assert got[("relationships", "stg_workflows", "shop_subdomain")] == 1
     assert got[("row_count_floor", "stg_shops", None)] == 2
     assert got[("not_null_share", "mart_shops", "first_installed_at_utc")] == 1
+    assert got[("not_null_share", "mart_shops", "is_pql")] == 1
     assert got[("relationships", "mart_charges", "shop_subdomain")] == 0
     assert got[("not_null", "currency_rates", "rate")] == 1
     assert got[("unique", "currency_rates", "currency")] == 1
