@@ -390,9 +390,11 @@ def replicated_upsert(spark: SparkSession, root: str, target: str | None = None)
     return table.read().select("install_id", "shop_subdomain", "created_at", "status", "loaded_at")
 
 
-def nightly_build(spark: SparkSession, root: str, target: str | None = None, run_id: str = "nightly") -> DataFrame:
-    """Run the full refresh and return its build and test log; the same target and run_id resume a stopped run."""
-    return build.nightly_build(spark, root, target or storage.scratch_path(spark, "nightly"), run_id=run_id)
+def nightly_build(spark: SparkSession, root: str, target: str | None = None, run_id: str = "nightly", floor: int | None = None) -> DataFrame:
+    """Run the full refresh and return its build and test log; the same target and run_id resume a stopped run.
+
+    `floor` is the least number of staged shops, for tables smaller than the settings expect."""
+    return build.nightly_build(spark, root, target or storage.scratch_path(spark, "nightly"), run_id=run_id, floor=floor)
 
 
 def date_spine(spark: SparkSession, root: str) -> DataFrame:

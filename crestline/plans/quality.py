@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from crestline import settings as S
 from crestline.functions import times
 from crestline.operators import checks
-from crestline.operators.joins import side_by_side
 from crestline.settings import Settings
 
 # Id column of each raw table, in report order.
@@ -76,31 +75,12 @@ def charge_relationships(charges: DataFrame, shops: DataFrame) -> DataFrame:
     return checks.orphans(charges, "shop_subdomain", shops, "shop_subdomain").select("charge_id", "shop_subdomain")
 
 
-def scaled_floor(installs: DataFrame, cap: int = S.STAGED_SHOP_FLOOR) -> DataFrame:
-    """A one-row `floor` that scales with the data: half the shops that have any install
-    document, capped at the full-size floor."""
-    return installs.agg(
-        F.least(F.ceil(F.count_distinct("shop_subdomain") * 0.5), F.lit(cap)).cast("long").alias("floor")
-    )
-
-
-def _with_floor(agg: DataFrame, floor: int | DataFrame):
-    """Attach the floor to a one-row aggregate; returns (frame, floor column)."""
-    if isinstance(floor, DataFrame):
-        return side_by_side(agg, floor.select("floor")), F.col("floor")
-    return agg, F.lit(int(floor))
-
-
-def staged_row_floor(shops: DataFrame, floor: int | DataFrame) -> DataFrame:
-    """Row count of the staged shops against the floor, and the share with a first install.
-
-    `floor` is a number or a one-row frame with a `floor` column (see `scaled_floor`)."""
-    agg = shops.agg(
-        F.count(F.lit(1)).alias("row_count"), checks.not_null_share("first_installed_at_utc").alias("first_installed_share")
-    )
-    agg, limit = _with_floor(agg, floor)
-    return agg.select(
-        "row_count", (F.col("row_count") >= limit).alias("passed_floor"), F.col("first_installed_share").cast("double")
+def staged_row_floor(shops: DataFrame, floor: int) -> DataFrame:
+    """Row count of the staged shops against the floor, and the share with a first install."""
+    return shops.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        (F.count(F.lit(1)) >= floor).alias("passed_floor"),
+        checks.not_null_share("first_installed_at_utc").cast("double").alias("first_installed_share"),
     )
 
 
@@ -127,11 +107,12 @@ def source_freshness(table, s: Settings) -> DataFrame:
     return _union(frames)
 
 
-def quality_suite(models: dict[str, DataFrame], floor: int | DataFrame) -> DataFrame:
+def quality_suite(models: dict[str, DataFrame], floor: int) -> DataFrame:
     """Every declared test on staged and mart tables as (test, table, column, failures, passed).
 
     `models` holds currency_rates, stg_shops, stg_workflows, stg_billing_accounts, stg_entitlements,
-    mart_charges, mart_workflows, mart_workflow_steps and mart_shops."""
+    mart_charges, mart_workflows, mart_workflow_steps and mart_shops. `floor` is the least number of shops;
+    it must not come from the data it guards, or it would fall with a truncated load."""
     results = []
 
     def record(df: DataFrame, test: str, table: str, column: str | None) -> None:
@@ -191,8 +172,8 @@ def quality_suite(models: dict[str, DataFrame], floor: int | DataFrame) -> DataF
         record(counts.select(F.abs(F.col("rows") - F.col("other_rows")).alias("failures")), "equal_rowcount", table, None)
 
     for table in ("stg_shops", "mart_shops"):
-        n, limit = _with_floor(models[table].agg(F.count(F.lit(1)).alias("_n")), floor)
-        record(n.select(F.greatest(limit - F.col("_n"), F.lit(0)).alias("failures")), "row_count_floor", table, None)
+        n = models[table].agg(F.greatest(F.lit(floor) - F.count(F.lit(1)), F.lit(0)).alias("failures"))
+        record(n, "row_count_floor", table, None)
 
     for column, least in (("first_installed_at_utc", 0.95), ("is_pql", 0.9)):
         share = models["mart_shops"].agg(checks.not_null_share(column).alias("_s"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crestline import jobs
 from crestline.plans import facts, quality, revenue
+from crestline.plans.workspace import Workspace
 from crestline.settings import Settings
 from tests.compare import duck
 from tests.fixtures import install, make, ts
@@ -101,3 +102,6 @@ def test_quality_suite_reports_injected_faults(spark):
     assert got[("accepted_range", "mart_workflow_steps", "position_in_workflow")] == 1
     assert got[("equal_rowcount", "mart_workflows", None)] == 1
     assert got[("equal_rowcount", "mart_shops", None)] == 0
+    ws = Workspace(spark, None, Settings(staged_shop_floor=7))
+    ws.model_tables = lambda: models
+    assert [r["failures"] for r in ws.quality_suite.where("test_name = 'row_count_floor'").collect()] == [4, 4]
