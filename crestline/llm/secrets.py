@@ -5,6 +5,10 @@ hexadecimal strings. Weak ones (a random-looking token, a login name, a service
 so they count only as parts of one credential: an interval join inside each document reports a
 random-looking token if an identifier or an address lies within `scope` characters of it, and reports
 identifiers and addresses if a secret does.
+
+Long paths of ordinary links look like tokens, so a link never serves as both parts, nor do neighbouring links
+complete each other. Inside a link, passwords before the host and the values of key parameters count by
+themselves, and a random-looking part of the path counts next to an identifier outside it.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
 LOGIN = re.compile(r"""\b(?:user(?:name)?|login|client_?id|key_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.@-]{3,}""", re.IGNORECASE | re.ASCII)
 ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{4,}""")
+URL_KEY = re.compile(r"""://[^\s/?#@:]*:(?P<password>[^\s/?#@]+)@|[?&#;](?:[\w.-]*[_.-])?(?:api)?(?:key|sig|signature|auth|pass|pwd|credential|password|secret|token)="""
+                     r"""(?P<value>(?=[^&#;]*[0-9])(?=[^&#;]*[A-Za-z])[^\s&#;"'<>]{16,})""", re.IGNORECASE | re.ASCII)
+#: One part of a path; titles with numbers have no letter right behind a digit.
+URL_PART = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]*[0-9][A-Za-z])(?=[A-Za-z0-9_-]*[a-z])(?=[A-Za-z0-9_-]*[A-Z])[A-Za-z0-9_-]{20,}")
 SCOPE = 200
 
 Span = tuple[int, int, int]
@@ -51,6 +59,19 @@ def near(spans: list[Span], others: list[Span], scope: int) -> list[Span]:
     return [x for x in spans if (i := bisect_left(starts, x[2] + scope)) and reach[i - 1] > x[0] - scope]
 
 
+def _apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The spans that none of the others overlaps."""
+    inside = set(near(spans, others, 0)) if others else ()
+    return [x for x in spans if x not in inside]
+
+
+def _url_secrets(text: str, endpoints: list[Span], identifiers: list[Span], scope: int) -> list[Span]:
+    """Secrets inside links: passwords, key parameters, and random-looking parts near an identifier."""
+    keys = [(m.start(m.lastgroup), 3, m.end(m.lastgroup)) for a, _, b in endpoints for m in URL_KEY.finditer(text, a, b)]
+    parts = [(m.start(), 3, m.end()) for a, _, b in endpoints for m in URL_PART.finditer(text, a, b)] if identifiers else []
+    return keys + _apart(near(parts, identifiers, scope), keys)
+
+
 def linked_spans(text: str, strong: list[Span], scope: int = SCOPE) -> list[Span]:
     """Weak matches that complete a credential, clear of the strong ones."""
     endpoints = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)] if "://" in text else []
@@ -58,10 +79,13 @@ def linked_spans(text: str, strong: list[Span], scope: int = SCOPE) -> list[Span
     access = [x for x in strong if x[1] == 1]
     tokens: list[Span] = []
     if endpoints or logins or access:
-        tokens = near([(m.start(), 3, m.end()) for m in TOKEN.finditer(text) if re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])],
-                      endpoints + logins + access, scope)
+        tokens = [(m.start(), 3, m.end()) for m in TOKEN.finditer(text) if re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])]
+        tokens = near(_apart(tokens, endpoints), endpoints + logins + access, scope)
+    inside = _url_secrets(text, endpoints, _apart(logins + access, endpoints), scope) if endpoints else []
     secrets = [x for x in strong if x[1] != 1] + tokens
-    found = tokens + near(logins + endpoints, secrets, scope)
+    # A secret inside a link has its address there, so it doesn't call for other links.
+    addresses = {*near(endpoints, _apart(secrets, endpoints), scope), *near(endpoints, inside, 0)}
+    found = tokens + inside + near(logins, secrets + inside, scope) + sorted(addresses)
     taken = near(found, strong, 0) if strong else []
     return [x for x in found if x not in taken]
 

@@ -148,6 +148,16 @@ def test_secrets_report_weak_parts_only_together(spark):
     assert got[3]["text"] == "* x" and got[4]["text"] is None and got[2]["text"] == "user: bob99"
 
 
+def test_plain_links_are_no_credentials(spark):
+    """Links and keys are made up for the test."""
+    link, key = "https://www.nytimes.com/2019/05/12/us/Some-Title-Here.html", "Zk3" + "aB9x" * 6
+    clean = [f"see {link}", f"{link} and {link.replace('12', '13')}", f"user: bob99 wrote {link}", f"https://a.example/{key} {link}"]
+    linked = {f"{key} for {link}": "* for *", f"x ftp://bob:pw1@host.example/a y {link}": f"x * y {link}",
+              f"https://a.example/?id=1&key={key} {link}": f"* {link}", f"user: bob99 at https://a.example/hook/{key}": "* at *"}
+    docs = spark.createDataFrame([(x,) for x in [*clean, *linked]], "text string")
+    assert [r["text"] for r in secrets.find_secrets(docs, replacement="*").collect()] == [*clean, *linked.values()]
+
+
 def test_sketch_differences_are_exact(docs):
     import pyarrow as pa
 
