@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestline import settings as S
@@ -71,10 +71,14 @@ def paying_installs(installs: DataFrame, s: Settings) -> DataFrame:
     """The latest install of each shop when it is active and on a paying platform plan, with
     its daily plan revenue and trial end. A contract of the same shop is billed beside it."""
     current = installs.where(F.col("created_at") < times.ntz(s.as_of))
-    latest = latest_per_key(current, ["shop_subdomain"], [F.col("created_at").desc(), F.col("install_id").desc()])
+    return paying_plans(latest_per_key(current, ["shop_subdomain"], [F.col("created_at").desc(), F.col("install_id").desc()]))
+
+
+def paying_plans(latest: DataFrame, *others: str) -> DataFrame:
+    """Of shops' latest installs, the active ones on a paying plan, with the other columns asked for."""
     b = J.parse("billing", J.BILLING)
     shopify = J.parse("shopify", J.SHOPIFY)
-    parsed = latest.select("shop_subdomain", "status", b.alias("b"), shopify.alias("sh"))
+    parsed = latest.select("shop_subdomain", "status", b.alias("b"), shopify.alias("sh"), *others)
     price_text = F.trim(F.col("b.plan_price"))
     price = F.when(price_text == "", F.lit(0.0)).otherwise(price_text.try_cast("double"))
     per_day = F.when(F.col("b.plan_interval") == "annual", price / 365).otherwise(price / 30)
@@ -84,6 +88,7 @@ def paying_installs(installs: DataFrame, s: Settings) -> DataFrame:
         "shop_subdomain",
         per_day.alias("daily_plan_revenue"),
         times.epoch_millis_or_iso(F.col("b.plan.trial_ends")).alias("_trial_ends"),
+        *others,
     )
 
 
@@ -176,9 +181,13 @@ def install_spans(app_lifecycle: DataFrame, s: Settings) -> DataFrame:
     )
 
 
-def churn_counts(spans: DataFrame, installs: DataFrame, s: Settings) -> DataFrame:
-    """Uninstalls in the seven full days before the run: all, and those of paying installs."""
-    churned = spans.where(times.in_last_days(F.col("uninstalled_at"), s.as_of, 7))
+def churn_columns() -> tuple[Column, Column]:
+    """Counts over churned installs: all, and the paying ones."""
+    return F.count(F.lit(1)).alias("churned_users"), F.count_if(F.coalesce(F.col("_paid"), F.lit(False))).alias("churned_customers")
+
+
+def churned_installs(churned: DataFrame, installs: DataFrame) -> DataFrame:
+    """Ended spans with `_paid` set where the install had a price."""
     price = F.trim(J.parse("billing", J.BILLING)["plan_price"])
     paid_docs = installs.select(
         "shop_subdomain",
@@ -187,13 +196,14 @@ def churn_counts(spans: DataFrame, installs: DataFrame, s: Settings) -> DataFram
     ).where((F.col("_price") != "") & (F.col("_price").try_cast("double") > 0))
     # One row per (shop, minute) on the document side, so the left join cannot fan out.
     paid_keys = paid_docs.select("shop_subdomain", "_minute").distinct().withColumn("_paid", F.lit(True))
-    flagged = churned.withColumn("_minute", F.date_trunc("minute", F.col("installed_at"))).join(
+    return churned.withColumn("_minute", F.date_trunc("minute", F.col("installed_at"))).join(
         paid_keys, ["shop_subdomain", "_minute"], "left"
     )
-    return flagged.agg(
-        F.count(F.lit(1)).alias("churned_users"),
-        F.count_if(F.coalesce(F.col("_paid"), F.lit(False))).alias("churned_customers"),
-    )
+
+
+def churn_counts(spans: DataFrame, installs: DataFrame, s: Settings) -> DataFrame:
+    """Uninstalls in the seven full days before the run: all, and those of paying installs."""
+    return churned_installs(spans.where(times.in_last_days(F.col("uninstalled_at"), s.as_of, 7)), installs).agg(*churn_columns())
 
 
 def write_ledger(ledger: DataFrame, path: str, day: dt.date) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from crestline import jobs
-from crestline.plans import facts, quality, revenue
+from crestline.plans import facts, quality, revenue, weekly
 from crestline.plans.workspace import Workspace
 from crestline.settings import Settings
 from tests.compare import duck
@@ -46,6 +46,23 @@ def test_kpi_snapshot_is_built_from_its_parts(spark, sf001):
     assert row["arr"] == jobs.arr_run_rate(spark, sf001).first()["arr"]
 
 
+def test_weekly_snapshots_equal_runs_on_their_days(spark, sf001):
+    days = [dt.date(2023, 4, 2), dt.date(2025, 3, 9), dt.date(2026, 6, 28)]
+    got = {r["snapshot_date"]: r for r in weekly.kpi_snapshots(Workspace(spark, sf001), dt.date(2020, 1, 5), days[-1]).collect()}
+    assert len(got) == (days[-1] - dt.date(2020, 1, 5)).days // 7 + 1
+    for day in days:
+        known = {t: spark.read.parquet(f"{sf001}/{t}.parquet").where(F.col("created_at") < F.lit(day)) for t in ("workflows", "run_tasks")}
+        alone = Workspace(spark, sf001, Settings(as_of=dt.datetime.combine(day, dt.time())), known).kpi_snapshot.first()
+        assert tuple(got[day])[:-1] == tuple(alone)[:-1] and abs(got[day]["arr"] - alone["arr"]) < 0.02
+
+
+def test_history_unions_older_layouts(spark):
+    old = spark.createDataFrame([(1, 5)], "snapshot_date int, customers int")
+    new = spark.createDataFrame([(2, 6, 7)], "snapshot_date int, paying_customers int, churned_customers int")
+    rows = facts.snapshot_history([new, old], {"customers": "paying_customers"}).orderBy("snapshot_date").collect()
+    assert [tuple(r) for r in rows] == [(1, 5, None), (2, 6, 7)]
+
+
 def test_paying_customers_are_those_of_the_last_full_month(spark):
     """Four shops without a plan price; only usage charges make them pay (all values made up)."""
     free = {"plan_name": "free", "plan_price": "", "plan_interval": "every_30_days"}
