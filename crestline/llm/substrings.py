@@ -8,7 +8,9 @@ Method: each window is counted under its anchor, the smallest hash of the `gram`
 it. Equal windows have equal anchors, so an anchor occurs at least as often as any of its
 windows. Pass 1 counts anchors in a count-min sketch per partition and merges the sketches; a
 merged count is never too low. Pass 2 sends only windows whose anchor is estimated to repeat
-through an exact grouping, so no repeated window is lost.
+through an exact grouping, so no repeated window is lost. Windows are grouped by their anchor, and those of a
+frequent anchor (a phrase that many documents hold in differing surroundings) each by their own hash:
+equal windows still meet, and no task gets all of them.
 
 The merged sketch is broadcast and has a fixed size: two rows of 2**sketch_bits bits. Beyond
 about 2**(sketch_bits - 1) anchors (one per seven words) it lets most windows through; the
@@ -30,6 +32,8 @@ from crestline.llm.words import column, mix, row_slices, run_hashes, split_words
 
 _CELLS = 1 << 20
 _FLUSH_WINDOWS = 1 << 19
+#: An anchor is frequent if so many sketches hold it, or one sketch holds it so often. Others thus occur less than _FREQUENT**2 times.
+_FREQUENT = 24
 
 
 def _anchored(texts: pa.Array, width: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -68,8 +72,12 @@ def _cells(anchors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (anchors & mask).astype(np.int64), ((anchors >> np.uint64(64 - bits)) & mask).astype(np.int64)
 
 
-def repeated_cells(docs: DataFrame, text: str, width: int, gram: int, sketch_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The merged sketch as two bit rows: which cells were counted twice or more."""
+def _marked(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def repeated_cells(docs: DataFrame, text: str, width: int, gram: int, sketch_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The merged sketch as two bit rows: which cells were counted twice or more; and a bit for every eight cells of the first, set if one is frequent."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -78,8 +86,10 @@ def repeated_cells(docs: DataFrame, text: str, width: int, gram: int, sketch_bit
             anchors = np.concatenate(held) if held else np.zeros(0, np.uint64)
             for level, cells in enumerate(_cells(anchors, sketch_bits)):
                 cells = np.sort(cells)
-                # A count of two tells all that is asked, so a cell is sent twice at most.
-                cells = cells[np.concatenate([[True] * min(2, len(cells)), cells[2:] != cells[:-2]]).astype(bool)]
+                # Once, more than once and frequent are all that is asked, so a cell is sent three times at most.
+                start = np.flatnonzero(np.diff(cells, prepend=-1))
+                n = np.diff(np.append(start, len(cells)))
+                cells = np.repeat(cells[start], np.where(n >= _FREQUENT, 3, np.minimum(n, 2)))
                 part = cells // _CELLS
                 cuts = np.flatnonzero(np.diff(part, prepend=-1))
                 yield pa.record_batch({
@@ -102,7 +112,8 @@ def repeated_cells(docs: DataFrame, text: str, width: int, gram: int, sketch_bit
         part, counts = None, np.zeros(_CELLS, np.uint8)
 
         def done() -> pa.RecordBatch:
-            return pa.record_batch({"part": pa.array([part], pa.int32()), "twice": pa.array([np.packbits(counts > 1).tobytes()], pa.binary())})
+            return pa.record_batch({"part": pa.array([part], pa.int32()), "twice": pa.array([np.packbits(counts > 1).tobytes()], pa.binary()),
+                                    "frequent": pa.array([np.packbits((counts >= _FREQUENT).reshape(-1, 8).any(axis=1)).tobytes()], pa.binary())})
 
         for batch in batches:
             for p, cells in zip(column(batch, "part").to_pylist(), column(batch, "cells"), strict=True):
@@ -112,20 +123,24 @@ def repeated_cells(docs: DataFrame, text: str, width: int, gram: int, sketch_bit
                     part, counts = p, np.zeros(_CELLS, np.uint8)
                 cells = np.frombuffer(cells.as_buffer(), np.int32)
                 again = cells[1:][cells[1:] == cells[:-1]]
-                counts[cells] = np.minimum(counts[cells] + 1, 2)
-                counts[again] = 2
+                counts[cells] = np.minimum(counts[cells] + 1, _FREQUENT)
+                counts[again] = np.maximum(counts[again], 2)
+                counts[cells[2:][cells[2:] == cells[:-2]]] = _FREQUENT
         if part is not None:
             yield done()
 
     merged = (
         docs.select(F.col(text).alias("text")).mapInArrow(sketch, "part int, cells binary")
-        .repartition("part").sortWithinPartitions("part").mapInArrow(merge, "part int, twice binary")
+        .repartition("part").sortWithinPartitions("part").mapInArrow(merge, "part int, twice binary, frequent binary")
     )
     rows = [np.zeros((1 << sketch_bits) // 8, np.uint8) for _ in range(2)]
-    for part, twice in merged.toLocalIterator():
+    frequent = np.zeros((1 << sketch_bits) // 64, np.uint8)
+    for part, twice, often in merged.toLocalIterator():
         start = part // 2 * (_CELLS // 8)
         rows[part % 2][start : start + _CELLS // 8] = np.frombuffer(twice, np.uint8)
-    return rows[0], rows[1]
+        if part % 2 == 0:
+            frequent[start // 8 : start // 8 + _CELLS // 64] = np.frombuffer(often, np.uint8)
+    return rows[0], rows[1], frequent
 
 
 def _not_first(anchor: np.ndarray, window: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -140,13 +155,8 @@ def _not_first(anchor: np.ndarray, window: np.ndarray, doc: np.ndarray, place: n
     return later
 
 
-def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gram: int | None = None, sketch_bits: int = 27) -> DataFrame:
-    """Windows that start earlier elsewhere: (doc, text_hash, place, mask).
-
-    Bit i of mask stands for the window at word `place` + i; it has room for width - gram + 1 of up to 31. Rows with a null id count as the
-    smallest id; rows with the same id are one document and never repeat each other's places.
-    """
-    gram = gram or max(min(8, width), width - 30)
+def repeated_blocks(docs: DataFrame, doc_id: str, text: str, width: int, gram: int, sketch_bits: int) -> DataFrame:
+    """Runs of windows whose anchor may repeat, with the `part` in which each is compared with its equals."""
     spark = docs.sparkSession
     twice = spark.sparkContext.broadcast(repeated_cells(docs, text, width, gram, sketch_bits))
     kinds = "part long, doc long, text_hash long, place int, mask int, anchor long, open int, windows binary"
@@ -155,10 +165,12 @@ def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gr
         held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            doc, text_hash, place, anchor, window, block = (np.concatenate(x) for x in zip(*held, strict=True))
+            doc, text_hash, place, anchor, window, block, often = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
             later = _not_first(anchor, window, doc, place)
-            cuts = np.flatnonzero(np.diff(block, prepend=-1))
+            # Each open window of a frequent anchor makes a row of its own.
+            single = often & ~later
+            cuts = np.flatnonzero((np.diff(block, prepend=-1) != 0) | single | np.append(False, single[:-1]))
             bit = np.left_shift(1, place - np.repeat(place[cuts], np.diff(np.append(cuts, len(place)))))
             mask, open_ = np.add.reduceat(bit * later, cuts), np.add.reduceat(bit * ~later, cuts)
             ends = np.append(np.cumsum(~later), 0)
@@ -166,27 +178,29 @@ def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gr
             # Blocks with nothing left to compare are spread evenly, so a passage that many
             # documents share reaches its group once from each task.
             spread = mix(doc[cuts].view(np.uint64) + place[cuts].astype(np.uint64))
-            part = np.where(open_ > 0, anchor[cuts].view(np.int64), spread.view(np.int64))
+            group = np.where(single[cuts], mix(window[cuts]), anchor[cuts])
+            part = np.where(open_ > 0, group.view(np.int64), spread.view(np.int64))
             payload = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer((first * 8).astype(np.int32)), pa.py_buffer(window[~later])])
             return pa.record_batch([
                 pa.array(part), pa.array(doc[cuts]), pa.array(text_hash[cuts]), pa.array(place[cuts].astype(np.int32)), pa.array(mask.astype(np.int32)),
                 pa.array(anchor[cuts].view(np.int64)), pa.array(open_.astype(np.int32)), payload,
             ], names=["part", "doc", "text_hash", "place", "mask", "anchor", "open", "windows"])
 
-        rows = twice.value
+        *rows, frequent = twice.value
         size = blocks = 0
         for batch in row_slices(batches, "text"):
             row, place, low, at, window = _anchored(column(batch, "text"), width, gram)
             cuts = _blocks(at)
             repeated = np.ones(len(cuts), bool)
             for bits, cells in zip(rows, _cells(low[cuts], sketch_bits), strict=True):
-                repeated &= (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
+                repeated &= _marked(bits, cells)
             lengths = np.diff(np.append(cuts, len(at)))
             keep = np.repeat(repeated, lengths)
             if keep.any():
                 block = np.repeat(np.arange(len(cuts)), lengths)[keep] + blocks
                 doc, text_hash = (column(batch, x).to_numpy() for x in ("doc", "text_hash"))
-                held.append((doc[row[keep]], text_hash[row[keep]], place[keep], low[keep], window[keep], block))
+                often = np.repeat(_marked(frequent, _cells(low[cuts], sketch_bits)[0] >> 3), lengths)[keep]
+                held.append((doc[row[keep]], text_hash[row[keep]], place[keep], low[keep], window[keep], block, often))
                 blocks += len(cuts)
                 size += len(block)
             if size > _FLUSH_WINDOWS:
@@ -195,6 +209,16 @@ def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gr
         if held:
             yield flush()
 
+    return docs.select(*_keys(doc_id, text), F.col(text).alias("text")).mapInArrow(candidates, kinds)
+
+
+def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gram: int | None = None, sketch_bits: int = 27) -> DataFrame:
+    """Windows that start earlier elsewhere: (doc, text_hash, place, mask).
+
+    Bit i of mask stands for the window at word `place` + i; it has room for width - gram + 1 of up to 31. Rows with a null id count as the
+    smallest id; rows with the same id are one document and never repeat each other's places.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "part"):
             doc, text_hash, place, mask, anchor, open_ = (table.column(x).to_numpy() for x in ("doc", "text_hash", "place", "mask", "anchor", "open"))
@@ -209,10 +233,8 @@ def earlier_windows(docs: DataFrame, doc_id: str, text: str, width: int = 20, gr
                 "doc": pa.array(doc[some]), "text_hash": pa.array(text_hash[some]), "place": pa.array(place[some].astype(np.int32)), "mask": pa.array(mask[some].astype(np.int32)),
             })
 
-    return (
-        docs.select(*_keys(doc_id, text), F.col(text).alias("text")).mapInArrow(candidates, kinds)
-        .repartition("part").sortWithinPartitions("part").mapInArrow(compare, "doc long, text_hash long, place int, mask int")
-    )
+    blocks = repeated_blocks(docs, doc_id, text, width, gram or max(min(8, width), width - 30), sketch_bits)
+    return blocks.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "doc long, text_hash long, place int, mask int")
 
 
 def _keys(doc_id: str, text: str) -> list[Column]:

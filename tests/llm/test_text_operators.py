@@ -57,6 +57,16 @@ def test_repeated_passages(docs, nothing, width):
     assert substrings.remove_repeats(nothing, width=width, sketch_bits=20).count() == 0
 
 
+def test_a_frequent_phrase_is_spread_over_groups(spark):
+    phrase = " ".join(f"footer{i}" for i in range(12))
+    texts = [" ".join(f"w{d}x{i}" for i in range(30)) + f" {phrase} " + " ".join(f"v{d}x{i}" for i in range(30)) for d in range(400)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3], texts[9]])), "doc_id long, text string").repartition(4)
+    groups = substrings.repeated_blocks(docs, "doc_id", "text", 20, 8, 20).groupBy("part").count()
+    assert groups.agg({"count": "max"}).first()[0] <= 8
+    got = {r["doc_id"]: r["n_removed"] for r in substrings.remove_repeats(docs, sketch_bits=20).where("n_removed > 0").collect()}
+    assert got == {400: 72, 401: 72}
+
+
 def test_layout_is_kept_around_removed_words():
     raw = b" a  b\nc d \n"
     assert substrings._without(raw, raw.split(), np.array([True, False, True, True])) == b" a  c d \n"
