@@ -5,8 +5,8 @@ step among the calls whose results it uses, so sorting a conversation by step ne
 what it needs. Arguments are checked against the tool's JSON schema, and the call is written
 as canonical JSON: sorted keys, no white space, no escapes that aren't needed.
 
-Steps are computed for each chain of dependent calls by itself, so a very long conversation is
-spread over tasks; only calls' keys take part in it, not their arguments or results.
+Steps come from joins over the calls' keys, so even a conversation in which each call needs the one before is
+spread over tasks; only calls that need several others, and depend on each other, are put in order in one task.
 """
 
 from __future__ import annotations
@@ -47,20 +47,22 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def steps(needs: dict[int, set[int]]) -> dict[int, int | None]:
-    """The longest way to each call from one that needs nothing; None in a circle and behind one."""
+def steps(needs: dict[int, dict[int | None, int]]) -> dict[int, int | None]:
+    """The longest way from each call to one that needs nothing; None in a circle and behind one.
+
+    needs tells how far each needed call is; None stands for calls that need nothing.
+    """
     users: dict[int, list[int]] = {}
     for call, others in needs.items():
-        for other in others:
+        for other in others.keys() - {None}:
             users.setdefault(other, []).append(call)
-    open_ = {call: len(others) for call, others in needs.items()} | {x: 0 for x in users if x not in needs}
-    step: dict[int, int | None] = dict.fromkeys(open_)
+    open_ = {call: len(others.keys() - {None}) for call, others in needs.items()}
+    step = {call: others.get(None, 0) for call, others in needs.items()}
     ready = [x for x, n in open_.items() if n == 0]
-    step.update(dict.fromkeys(ready, 0))
     while ready:
         call = ready.pop()
         for user in users.get(call, []):
-            step[user] = max(step[user] or 0, step[call] + 1)
+            step[user] = max(step[user], step[call] + needs[user][call])
             open_[user] -= 1
             if open_[user] == 0:
                 ready.append(user)
@@ -68,11 +70,46 @@ def steps(needs: dict[int, set[int]]) -> dict[int, int | None]:
 
 
 def _step_table(table: pa.Table) -> pa.Table:
-    needs: dict[int, set[int]] = {}
-    for call, other in zip(table.column("a").to_pylist(), table.column("b").to_pylist(), strict=True):
-        needs.setdefault(call, set()).add(other)
+    needs: dict[int, dict[int | None, int]] = {}
+    for call, other, far in zip(*(table.column(x).to_pylist() for x in ("a", "b", "far")), strict=True):
+        needs.setdefault(call, {})[other] = far
     found = steps(needs)
-    return pa.table({"key": pa.array(list(found), pa.int64()), "step": pa.array(list(found.values()), pa.int64()), "chained": pa.array([True] * len(found))})
+    return pa.table({"key": pa.array(list(found), pa.int64()), "step": pa.array(list(found.values()), pa.int64())})
+
+
+def call_steps(needs: DataFrame) -> DataFrame:
+    """(key, step) of every call `a` that needs a call `b`; step is null in a circle and behind one.
+
+    Calls that need one other are followed to the first that needs none or several; the distance known doubles
+    in each round, and only circles are left when a round settles no call. Those that need several are then
+    put in order among themselves.
+    """
+    needs = saved(needs.distinct(), "needs")
+    counts = needs.groupBy("a").agg(F.count("*").alias("n"), F.min("b").alias("b"))
+    ways = counts.where("n = 1").select(F.col("a").alias("node"), F.col("b").alias("at"), F.lit(1).cast("long").alias("far"))
+    ahead = ways.select(F.col("node").alias("at"), F.lit(True).alias("on"))
+    ways = saved(ways.join(ahead, "at", "left").select("node", "at", "far", F.col("on").isNotNull().alias("open")), "ways")
+    before = None
+    while (now := ways.where("open").count()) not in (0, before):
+        before = now
+        ahead = ways.select(F.col("node").alias("at"), F.col("at").alias("next"), F.col("far").alias("more"), F.col("open").alias("on"))
+        moved = ways.where("open").join(ahead, "at").select("node", F.col("next").alias("at"), (F.col("far") + F.col("more")).alias("far"), F.col("on").alias("open"))
+        ways = saved(ways.where("NOT open").unionByName(moved), "ways")
+
+    several = counts.where("n > 1").select("a")
+    if several.isEmpty():
+        return ways.select(F.col("node").alias("key"), F.when(~F.col("open"), F.col("far")).alias("step"))
+    # What leads into a circle counts as a need of itself, which is one.
+    end = F.when(F.col("open"), F.col("a")).otherwise(F.coalesce("at", "b")).alias("end")
+    rest = needs.join(several, "a", "left_semi").join(ways, F.col("b") == F.col("node"), "left").select("a", end, (F.coalesce("far", F.lit(0)) + 1).alias("far"))
+    rest = rest.join(several.select(F.col("a").alias("end"), F.col("a").alias("b")), "end", "left")
+    rest = saved(rest.groupBy("a", "b").agg(F.max("far").cast("long").alias("far")), "rest")
+    chains = connected_components(rest.where("b IS NOT NULL").select("a", "b"), "chains")
+    order = rest.join(chains, F.col("a") == F.col("node"), "left").select(F.coalesce("root", "a").alias("root"), "a", "b", "far")
+    order = saved(order.groupBy("root").applyInArrow(_step_table, "key long, step long"), "order")
+    behind = ways.join(order, F.col("at") == F.col("key"), "left")
+    step = F.when(~F.col("open"), F.when(F.col("key").isNull(), F.col("far")).otherwise(F.col("step") + F.col("far")))
+    return behind.select(F.col("node").alias("key"), step.alias("step")).unionByName(order)
 
 
 def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,14 +154,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.min(F.struct(F.col("turn").isNull().alias("late"), "turn", "result")).alias("answer"), F.count("*").alias("n_results"))
 
     needs = first.select(F.col("key").alias("a"), "conv_id", F.explode("uses").alias("other")).select("a", F.xxhash64("conv_id", "other").alias("b"))
-    needs = saved(needs.join(first.select(F.col("key").alias("b")), "b", "left_semi").select("a", "b"), "needs")
-    chains = connected_components(needs, "chains")
-    order = needs.join(chains, F.col("a") == F.col("node")).select("root", "a", "b").groupBy("root").applyInArrow(_step_table, "key long, step long, chained boolean")
-    circle = needs.where("a = b").select(F.col("a").alias("key"), F.lit(True).alias("own")).distinct()
+    order = call_steps(needs.join(first.select(F.col("key").alias("b")), "b", "left_semi").select("a", "b")).withColumn("chained", F.lit(True))
 
     tools = schemas.groupBy("name").agg(F.min("schema").alias("schema"))
-    linked = first.join(answers, ["conv_id", "call_id"], "left").join(order, "key", "left").join(circle, "key", "left").join(tools, "name", "left")
+    linked = first.join(answers, ["conv_id", "call_id"], "left").join(order, "key", "left").join(tools, "name", "left")
     return linked.select(
         "conv_id", "call_id", "turn", "name", "arguments", "schema", "n_calls", F.coalesce("n_results", F.lit(0)).cast("long").alias("n_results"),
-        F.col("answer.result").alias("result"), F.when(F.col("own").isNull(), F.when(F.col("chained"), F.col("step")).otherwise(0)).cast("long").alias("step"),
+        F.col("answer.result").alias("result"), F.when(F.col("chained"), F.col("step")).otherwise(0).cast("long").alias("step"),
     ).mapInArrow(_write, f"conv_id {kind}, call_id string, turn long, step long, n_calls long, n_results long, problems array<string>, message string")

@@ -247,3 +247,24 @@ def test_tool_calls(spark):
     assert got["c"]["message"] == '{"arguments":{"q":"é"},"id":"c","name":"find","result":"first"}' and got["c"]["n_results"] == 2
     assert got["c"]["problems"] == [] and got["b"]["problems"] == ["$.q is not of type string", "$.z is not known"]
     assert "arguments are not JSON" in got["a"]["problems"] and "tool has no schema" in got["x"]["problems"]
+
+
+def test_steps_of_long_chains_need_no_gathering(spark, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(tool_calls, "connected_components", None)
+        needs = [(i, i - 1) for i in range(1, 100)] + [(200, 201), (201, 202), (202, 200), (203, 200), (300, 300)]
+        got = dict(tool_calls.call_steps(spark.createDataFrame(needs, "a long, b long")).collect())
+    assert got == {i: i for i in range(1, 100)} | dict.fromkeys((200, 201, 202, 203, 300))
+
+
+def test_steps_are_the_longest_ways(spark):
+    rnd = random.Random(3)
+    needs = {i: {rnd.randrange(max(0, i - 9), i) for _ in range(rnd.choice((1, 1, 1, 2, 3)))} for i in range(1, 120)}
+    want = {0: 0}
+    for i, others in needs.items():
+        want[i] = 1 + max(want[x] for x in others)
+    # A circle, a call that needs it among others, and one behind that.
+    needs |= {500: {501}, 501: {500}, 502: {500, 7}, 503: {502}, 504: {504, 3}}
+    want |= dict.fromkeys((500, 501, 502, 503, 504))
+    got = tool_calls.call_steps(spark.createDataFrame([(a, b) for a, x in needs.items() for b in x], "a long, b long")).collect()
+    assert len(got) == len(needs) and {r["key"]: r["step"] for r in got} | {0: 0} == want
