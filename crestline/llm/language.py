@@ -94,6 +94,8 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang") -> Model:
     labelled = docs.where(F.col(label).isNotNull() & (F.length(text) > 0)).select(
         F.col(label).cast("string").alias("label"), F.xxhash64(text).alias("order"), F.substring(text, 1, EXCERPT_CHARS).alias("excerpt")
     )
+    # Copies of one text must not take the places of others.
+    labelled = labelled.groupBy("label", "excerpt").agg(F.min("order").alias("order"))
     order = Window.partitionBy("label").orderBy("order", "excerpt")
     rows = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= EXCERPTS).collect()
     samples: dict[str, list[str]] = {}

@@ -114,6 +114,12 @@ def test_languages(spark, nothing):
     assert language.identify(spark.createDataFrame(rows, "text string, want string"), empty).where("lang_pred = 'und'").count() == len(rows)
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    texts = [(f"text {i} " + "abcdefgh"[i % 8] * 5, "aa") for i in range(20)]
+    alone, crowded = (language.fit(spark.createDataFrame(x, "text string, lang string")) for x in (texts, texts + texts[:10] * 50))
+    assert [x.tolist() for x in alone.steps] == [x.tolist() for x in crowded.steps]
+
+
 def test_suffix_automaton_knows_every_substring():
     moves = language.suffix_automaton(b"abcbcabb")
 
