@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestline.llm import bpe, fingerprints, language, packing, quality, secrets, substrings, token_counts
+from crestline.llm import bpe, content_sort, fingerprints, language, lexical_search, packing, quality, secrets, substrings, token_counts
 from crestline.llm import near_duplicates as near
 
 
@@ -98,3 +98,14 @@ def host_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its quality measures, whether it fails by itself, and whether it and its host pass."""
     return quality.host_verdicts(_documents(spark, root).select("doc_id", "source", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per benchmark item, the ten documents that share the most telling terms with it."""
+    return lexical_search.best_documents(spark.read.parquet(f"{root}/benchmark.parquet"), _documents(spark, root), k=10)
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the group of documents with the same text, of which the latest one (by id) stays."""
+    return content_sort.mark_copies(_documents(spark, root).select("doc_id", "text"), keep="largest").select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
