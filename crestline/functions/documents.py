@@ -51,12 +51,29 @@ def parse(col: str | Column, schema: str) -> Column:
     return F.from_json(c, schema, {"mode": "PERMISSIVE"})
 
 
+def _enclosed(c: Column) -> Column:
+    """The text inside a larger document, where stray text behind it breaks the syntax or makes a second element."""
+    return F.concat(F.lit('{"document":['), c, F.lit('],"end":true}'))
+
+
+def _whole(c: Column, data_type: str) -> Column:
+    """The text as `data_type`, or NULL if it isn't one JSON value without stray text behind it."""
+    parsed = F.from_json(_enclosed(c), f"document array<{data_type}>, end boolean")
+    # The filter uses the parsed value several times but holds the parser once.
+    valid = F.filter(F.array(parsed), lambda p: p["end"] & (F.size(p["document"]) == 1))
+    return F.get(F.get(valid, F.lit(0))["document"], F.lit(0))
+
+
 def parse_strict(col: str | Column, schema: str) -> Column:
     """Like `parse`, but a document followed by stray text counts as invalid and gives NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    # Inside an array, text behind the document breaks the syntax or makes a second element.
-    whole = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{schema}>>")
-    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+    return _whole(F.col(col) if isinstance(col, str) else col, f"struct<{schema}>")
+
+
+def variant(col: str | Column) -> Column:
+    """A JSON text column as a variant; NULL if the text is invalid or followed by stray text."""
+    parsed = F.try_parse_json(_enclosed(F.col(col) if isinstance(col, str) else col))
+    whole = F.filter(F.array(parsed), lambda p: F.try_variant_get(p, "$.end", "boolean") & F.try_variant_get(p, "$.document[1]", "variant").isNull())
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$.document[0]", "variant")
 
 
 def attributes(col: str | Column) -> Column:
@@ -64,5 +81,5 @@ def attributes(col: str | Column) -> Column:
 
     Elements are parsed one by one, so an odd one gives NULL fields and leaves the others whole."""
     c = F.col(col) if isinstance(col, str) else col
-    elements = F.when(c.rlike(r"^\s*\["), F.from_json(c, "array<string>"))
+    elements = F.when(c.rlike(r"^\s*\["), _whole(c, "array<string>"))
     return F.transform(elements, lambda e: F.from_json(F.coalesce(e, F.lit("{}")), ATTRIBUTE))

@@ -43,10 +43,10 @@ _ISO_ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9:.]+(Z|[+-][0-9]{2}:?[0-9]{2})
 
 
 def parse_iso_utc(text: Column) -> Column:
-    """ISO-8601 text (with `Z`, an offset, or no zone meaning UTC) as UTC wall time; junk gives NULL."""
+    """ISO-8601 text (with `Z`, an offset, or no zone meaning UTC) as UTC wall time; junk and impossible dates give NULL."""
     return (
         F.when(text.rlike(_ISO_ZONED), instant_to_utc(F.try_to_timestamp(text)))
-        .when(text.rlike(_ISO_LOCAL), F.to_timestamp_ntz(text))
+        .when(text.rlike(_ISO_LOCAL), text.try_cast("timestamp_ntz"))
     )
 
 

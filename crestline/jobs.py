@@ -6,20 +6,26 @@ model as a lazy DataFrame. Use `Workspace` directly to change `as_of` or other s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from crestline.plans import build, revenue
+from crestline.plans import build, facts, lookups, revenue, tasks, weekly
 from crestline.plans.workspace import Workspace
 from crestline.sources import sinks, storage
 from crestline.sources.tables import Sources
 from crestline.streaming import feeds
 
 
-def stg_shops(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per shop from install documents and custom contracts."""
-    return Workspace(spark, root).stg_shops
+def stg_shops(spark: SparkSession, root: str, target: str | None = None, floor: int | None = None) -> DataFrame:
+    """One current row per shop from install documents and custom contracts, with any columns the documents gained.
+
+    With a target, that table is replaced, its files laid out by first install day; fewer rows than `floor`
+    (default: that of the settings) stop the job before."""
+    ws = Workspace(spark, root)
+    if target is None:
+        return ws.stg_shops
+    return build.publish_staged_shops(ws, target, floor)
 
 
 def stg_billing_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -329,6 +335,26 @@ def json_path_discovery(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).json_path_discovery
 
 
+def json_flat_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The billing document of every install as one text column for each of its leaf paths."""
+    return Workspace(spark, root).json_flat_columns
+
+
+def source_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every declared or found column of the raw tables, and what changed."""
+    return Workspace(spark, root).source_schema_drift
+
+
+def seed_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the hand-kept lookup files as typed tables and return their lines; invalid ones are quarantined."""
+    return lookups.load(Sources(spark, root).table("lookup_lines"), target or storage.scratch_path(spark, "lookups"))
+
+
+def source_test_gate(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Test raw sources and profiles; with a target, replace only the published tables whose tests passed."""
+    return build.publish_tested(Workspace(spark, root), target)
+
+
 def approx_daily_active_shops(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct shops with any product event per Pacific day."""
     return Workspace(spark, root).approx_daily_active_shops
@@ -344,6 +370,24 @@ def kpi_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).kpi_snapshot
 
 
+def snapshot_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The KPI snapshots of every week from the first install to the run, added to the history in the target."""
+    ws = Workspace(spark, root)
+    path = target or storage.scratch_path(spark, "kpi-history")
+    sinks.append_snapshots(weekly.all_snapshots(ws), path, facts.KPI_LAYOUT)
+    return sinks.read_snapshots(spark, path, facts.KPI_COLUMNS, facts.KPI_RENAMES)
+
+
+def recorded_shop_usage(spark: SparkSession, root: str, target: str | None = None, day: dt.date | None = None) -> DataFrame:
+    """Billable runs per shop in the last 30 and 90 days and ever, from runs recorded day by day in the target.
+
+    With a day, only that day of the task log is read and recorded; without one, all days are."""
+    ws = Workspace(spark, root)
+    path = target or storage.scratch_path(spark, "recorded-runs")
+    tasks.record_runs(ws.raw("run_tasks"), path, day)
+    return tasks.recorded_usage(spark, path, ws.settings)
+
+
 def _feed(root: str, name: str) -> str:
     """A glob matching the table's file or folder, as the streaming file source needs."""
     return f"{root.rstrip('/')}/{name}.parque[t]"
@@ -370,6 +414,14 @@ def streaming_daily_task_usage(spark: SparkSession, root: str, target: str | Non
     return feeds.daily_task_usage(spark, _feed(root, "run_tasks"), f"{base}/table", f"{base}/progress", schema)
 
 
+def streaming_nth_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stream run tasks into the time of each shop's 50th billable run."""
+    base = target or storage.scratch_path(spark, "first-runs")
+    ws = Workspace(spark, root)
+    schema = ws.src.schema_of("run_tasks")
+    return feeds.nth_run(spark, _feed(root, "run_tasks"), f"{base}/table", f"{base}/progress", schema, ws.settings.activation_runs)
+
+
 def incremental_install_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append the install documents newer than the target's latest load time to it, and return them.
 
@@ -391,7 +443,8 @@ def replicated_upsert(spark: SparkSession, root: str, target: str | None = None)
 
 
 def nightly_build(spark: SparkSession, root: str, target: str | None = None, run_id: str = "nightly", floor: int | None = None) -> DataFrame:
-    """Run the full refresh and return its build and test log; the same target and run_id resume a stopped run.
+    """Run the full refresh and return its build and test log; the same target and run_id resume a stopped run, and
+    start anew after a finished one.
 
     `floor` is the least number of staged shops, for tables smaller than the settings expect."""
     return build.nightly_build(spark, root, target or storage.scratch_path(spark, "nightly"), run_id=run_id, floor=floor)

@@ -1,68 +1,37 @@
 """Joins Spark has no single operator for.
 
-`next_event` is an as-of join: for each left row, the earliest right time at or after it
-on the same key. A per-key window alone would put a hot key in one task, so time is cut
-into chunks: a running minimum answers within each (key, chunk), and a small per-chunk
-table answers from later chunks.
+`next_event` is an as-of join: for each starting row, the earliest ending row at or after it on the same
+key. A per-key window alone would put a hot key in one task, so time is cut into chunks: a
+running minimum answers within each (key, chunk), and one row per chunk answers for the chunks before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crestline.sources.storage import saved
 
-def next_event(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_ts: str,
-    right_ts: str,
-    out: str,
-    chunk: str = "day",
-) -> DataFrame:
-    """Add `out` to `left`: the earliest `right_ts` >= `left_ts` with equal `key`, else NULL."""
-    left_cols = left.columns
-    lt = F.col(left_ts)
-    l_part = left.select(
-        F.col(key).alias("_k"),
-        lt.alias("_t"),
-        F.lit(0).alias("_side"),
-        F.struct(*[F.col(c) for c in left_cols]).alias("_row"),
-    )
-    r_part = right.where(F.col(key).isNotNull() & F.col(right_ts).isNotNull()).select(
-        F.col(key).alias("_k"),
-        F.col(right_ts).alias("_t"),
-        F.lit(1).alias("_side"),
-        F.lit(None).cast(l_part.schema["_row"].dataType).alias("_row"),
-    )
-    both = l_part.unionByName(r_part).withColumn("_c", F.date_trunc(chunk, F.col("_t")))
 
-    # Within a chunk: running minimum of right times, walking from the latest row back.
-    # At equal times the right row comes first so "at or after" includes it.
-    w = (
-        Window.partitionBy("_k", "_c")
-        .orderBy(F.col("_t").desc(), F.col("_side").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = both.withColumn(
-        "_in", F.min(F.when(F.col("_side") == 1, F.col("_t"))).over(w)
-    ).where(F.col("_side") == 0)
+def next_event(events: DataFrame, key: str, ts: str, starts: Column, ends: Column, out: str, chunk: str = "day") -> DataFrame:
+    """The rows where `starts` holds, with `out`: the earliest `ts` at or after their own, of a row with the same key
+    where `ends` holds, else NULL. A NULL key or time matches nothing.
 
-    # Across chunks: the earliest right time in any later chunk of the same key. The chunk
-    # table has one row per (key, chunk) on either side, so a hot key spreads over chunks.
-    chunks = (
-        both.groupBy("_k", "_c")
-        .agg(F.min(F.when(F.col("_side") == 1, F.col("_t"))).alias("_m"))
-    )
-    wl = Window.partitionBy("_k").orderBy(F.col("_c").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    later = chunks.withColumn("_later", F.min("_m").over(wl)).select("_k", "_c", "_later")
+    The events are read and shuffled once. What is kept of them is written, as both steps read it."""
+    rows = events.select(F.struct("*").alias("row"), F.col(key).alias("k"), F.col(ts).alias("t"), starts.alias("start"), ends.alias("end"))
+    rows = rows.where("start OR (end AND k IS NOT NULL AND t IS NOT NULL)").withColumn("chunk", F.date_trunc(chunk, "t"))
+    # From the latest time back; rows of equal time count as one, so "at or after" includes them.
+    back = Window.partitionBy("k", "chunk").orderBy(F.desc("t"))
+    seen = F.min(F.when(F.col("end"), F.col("t"))).over(back.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumns({"soonest": seen, "last": F.lead(F.lit(1)).over(back).isNull()})
+    kept = saved(rows.where("start OR last").drop("end", "t"), "next_event")
 
-    joined = within.join(later, ["_k", "_c"], "left")
-    return joined.select(
-        *[F.col("_row")[c].alias(c) for c in left_cols],
-        F.coalesce(F.col("_in"), F.col("_later")).alias(out),
-    )
+    # The last row of a chunk has seen all of it.
+    chunks = kept.where("last AND k IS NOT NULL").select("k", "chunk", "soonest")
+    before = Window.partitionBy("k").orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    later = chunks.select("k", "chunk", F.min("soonest").over(before).alias("later")).where("later IS NOT NULL")
+    joined = kept.where("start").join(later, ["k", "chunk"], "left")
+    return joined.select("row.*", F.when(F.col("k").isNotNull(), F.coalesce("soonest", "later")).alias(out))
 
 
 def id_lookup(keys: DataFrame, accounts: DataFrame, key: str, account_id: str, out: str) -> DataFrame:

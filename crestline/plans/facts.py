@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crestline import settings as S
 from crestline.functions import times
 from crestline.operators.joins import side_by_side
 from crestline.operators.windows import latest_per_key
 from crestline.settings import Settings
-from crestline.sources import sinks
+
+
+def is_own_workflow() -> Column:
+    """Whether a workflow isn't the report card that the system sets up by itself."""
+    return ~F.col("template").eqNullSafe(S.SYSTEM_TEMPLATE)
 
 
 def shop_activity(
@@ -30,6 +35,7 @@ def shop_activity(
     wf = workflows.where(F.col("is_deleted") == F.lit(False)).groupBy("shop_subdomain").agg(
         F.count(F.lit(1)).alias("live_workflows"),
         F.count_if(F.col("enabled") == F.lit(True)).alias("enabled_workflows"),
+        F.count_if((F.col("enabled") == F.lit(True)) & is_own_workflow()).alias("own_enabled_workflows"),
     )
     activated = nth_run.select("shop_subdomain", F.col("nth_run_at").alias("activated_at"), F.col("is_activated"))
     out = shops.join(latest, "shop_subdomain", "left")
@@ -86,6 +92,10 @@ def merchant_facts(
     )
 
 
+# Number of the layout that snapshots are stored in. Raise it when a column changes its name or meaning, and note the
+# old names in KPI_RENAMES under the new number.
+KPI_LAYOUT = 1
+KPI_RENAMES: dict[int, dict[str, str]] = {}
 KPI_COLUMNS = (
     "snapshot_date", "activated_shops", "heavy_usage_shops", "shops_with_enabled_workflow", "paying_customers",
     "active_users", "live_workflows", "churned_users", "churned_customers", "arr",
@@ -102,7 +112,7 @@ def kpi_snapshot(
     """One dated row of nine KPIs.
 
     Activation, heavy use, enabled workflows and users count shops whose latest install is active;
-    live_workflows are the enabled workflows of those shops. Paying customers are the shops with
+    live_workflows are the enabled workflows of those shops, less report cards that the system set up. Paying customers are the shops with
     revenue in the last full month. Each KPI is a single-row aggregate; the row is assembled
     without joins by stacking them and folding once."""
     usage = activity.where(F.col("install_status") == F.lit("active")).agg(
@@ -110,14 +120,8 @@ def kpi_snapshot(
         F.count_if(F.col("runs_30d") >= s.activation_runs).alias("heavy_usage_shops"),
         F.count_if(F.col("enabled_workflows") > 0).alias("shops_with_enabled_workflow"),
         F.count(F.lit(1)).alias("active_users"),
-        F.coalesce(F.sum("enabled_workflows"), F.lit(0)).cast("long").alias("live_workflows"),
+        F.coalesce(F.sum("own_enabled_workflows"), F.lit(0)).cast("long").alias("live_workflows"),
     )
     customers = ledger_month.agg(F.count_distinct("shop_subdomain").alias("paying_customers"))
     row = side_by_side(usage, customers, churn, arr)
     return row.select(F.lit(s.as_of.date()).alias("snapshot_date"), *KPI_COLUMNS[1:])
-
-
-def snapshot_history(snapshots: list[DataFrame], renames: dict[str, str] | None = None) -> DataFrame:
-    """All past snapshots in today's layout: renamed columns mapped, added ones NULL before
-    they existed."""
-    return sinks.evolve(snapshots, renames)

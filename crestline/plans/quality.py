@@ -41,6 +41,19 @@ FLAG_COLUMNS = (
     ("workflow_steps", ("is_deleted",)),
 )
 
+# Columns each staged and mart table must always fill.
+FILLED_COLUMNS = {
+    "currency_rates": ("currency", "rate"),
+    "stg_shops": ("shop_subdomain", "first_installed_at_utc", "is_custom_app"),
+    "stg_workflows": ("workflow_id", "shop_subdomain"),
+    "stg_billing_accounts": ("shop_subdomain",),
+    "stg_entitlements": ("shop_subdomain",),
+    "mart_charges": ("charge_id", "shop_subdomain", "charged_at_pt"),
+    "mart_workflows": ("workflow_id",),
+    "mart_workflow_steps": ("workflow_step_id", "workflow_id"),
+    "mart_shops": ("shop_subdomain",),
+}
+
 STEP_TYPES = ("input", "output")
 
 # Sources with a load-time column and their freshness limits in hours.
@@ -125,19 +138,8 @@ def quality_suite(models: dict[str, DataFrame], floor: int) -> DataFrame:
             )
         )
 
-    not_null = {
-        "currency_rates": ("currency", "rate"),
-        "stg_shops": ("shop_subdomain", "first_installed_at_utc", "is_custom_app"),
-        "stg_workflows": ("workflow_id", "shop_subdomain"),
-        "stg_billing_accounts": ("shop_subdomain",),
-        "stg_entitlements": ("shop_subdomain",),
-        "mart_charges": ("charge_id", "shop_subdomain", "charged_at_pt"),
-        "mart_workflows": ("workflow_id",),
-        "mart_workflow_steps": ("workflow_step_id", "workflow_id"),
-        "mart_shops": ("shop_subdomain",),
-    }
     rows = F.count(F.lit(1)).alias("failures")
-    for table, cols in not_null.items():
+    for table, cols in FILLED_COLUMNS.items():
         agg = models[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         for c in cols:
             record(agg.select(F.col(c).alias("failures")), "not_null", table, c)

@@ -163,12 +163,9 @@ def arr_run_rate(installs, charges, special_accounts, s: Settings) -> DataFrame:
 
 def install_spans(app_lifecycle: DataFrame, s: Settings) -> DataFrame:
     """Each install event paired with the shop's next uninstall at or after it."""
-    ev = app_lifecycle.withColumn("shop_subdomain", F.lower(F.col("shop_subdomain")))
-    installs = ev.where(F.col("event") == "app_installed").select(
-        "event_id", "shop_subdomain", F.col("event_ts").alias("installed_at")
-    )
-    uninstalls = ev.where(F.col("event") == "app_uninstalled").select("shop_subdomain", "event_ts")
-    paired = next_event(installs, uninstalls, "shop_subdomain", "installed_at", "event_ts", "uninstalled_at")
+    ev = app_lifecycle.select("event_id", F.lower("shop_subdomain").alias("shop_subdomain"), F.col("event_ts").alias("installed_at"), "event")
+    kind = F.col("event")
+    paired = next_event(ev, "shop_subdomain", "installed_at", kind == "app_installed", kind == "app_uninstalled", "uninstalled_at")
     end = F.coalesce(F.col("uninstalled_at"), times.ntz(s.as_of))
     return paired.select(
         "event_id",

@@ -29,7 +29,7 @@ latest AS (
 ),
 shop_rows AS (
     SELECT coalesce(l.shop_subdomain, c.shop_subdomain) AS shop_subdomain, l.install_id,
-           CASE WHEN c.shop_subdomain IS NOT NULL THEN 'custom app' ELSE l.status END AS status,
+           CASE WHEN l.install_id IS NULL THEN 'custom app' ELSE l.status END AS status,
            CASE WHEN c.shop_subdomain IS NOT NULL THEN 'none (custom app)' ELSE l.plan_name END AS shopify_plan_name,
            c.shop_subdomain IS NOT NULL AS is_custom_app
     FROM latest l FULL OUTER JOIN contracts c ON l.shop_subdomain = c.shop_subdomain
@@ -47,7 +47,7 @@ dated AS (
     SELECT r.*, d.first_installed_at_utc, d.latest_installed_at_utc,
            timezone('America/Los_Angeles', timezone('UTC', d.first_installed_at_utc)) AS first_installed_at_pt,
            timezone('America/Los_Angeles', timezone('UTC', d.latest_installed_at_utc)) AS latest_installed_at_pt,
-           CASE WHEN r.status = 'active' THEN NULL ELSE u.u END AS uninstalled_at_pt
+           CASE WHEN r.install_id IS NOT NULL AND r.status <> 'active' THEN u.u END AS uninstalled_at_pt
     FROM shop_rows r
     LEFT JOIN install_dates d ON r.shop_subdomain = d.shop_subdomain
     LEFT JOIN uninstalls u ON r.shop_subdomain = u.shop_subdomain

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crestline import settings as S
 from crestline.functions import documents as J
 from crestline.functions import lists, numbers, text, times
+from crestline.operators.columns import groom
 from crestline.operators.windows import latest_per_key, position
 from crestline.settings import Settings
 from crestline.sources import seeds
+from crestline.sources.schemas import RAW_SCHEMAS
 
 CUSTOM_APP_STATUS = "custom app"
 CUSTOM_APP_PLAN = "none (custom app)"
@@ -96,20 +99,21 @@ def staged_shops(installs: DataFrame, special_accounts: DataFrame, profiles: Dat
         "shop_subdomain", "install_id", F.col("status").alias("_install_status"),
         F.col("created_at").alias("_install_created_at"), "_shopify", J.parse("billing", J.BILLING).alias("_billing"),
         J.parse("analytics", J.ANALYTICS).alias("_analytics"), J.parse("wizard", J.WIZARD).alias("_wizard"),
-        J.attributes("entitlements").alias("_entitlements"),
+        J.attributes("entitlements").alias("_entitlements"), *_added_columns(installs),
     )
     contract_flags = contracts.select("shop_subdomain", F.lit(True).alias("_is_contract"))
     # A full outer join cannot broadcast; both sides are one row per shop.
     rows = latest.join(contract_flags, "shop_subdomain", "full")
     is_contract = F.coalesce(F.col("_is_contract"), F.lit(False))
     plan = F.when(is_contract, F.lit(CUSTOM_APP_PLAN)).otherwise(F.col("_shopify.plan_name"))
-    status = F.when(is_contract, F.lit(CUSTOM_APP_STATUS)).otherwise(F.col("_install_status"))
+    has_install = F.col("install_id").isNotNull()
+    status = F.when(has_install, F.col("_install_status")).otherwise(F.lit(CUSTOM_APP_STATUS))
     currency = F.when(is_contract, F.lit(CUSTOM_APP_CURRENCY)).otherwise(F.col("_shopify.currency"))
 
     dates = install_dates(eligible, contracts, s)
     uninstalls = uninstall_candidates(profiles, contracts)
     joined = rows.join(dates, "shop_subdomain", "left").join(uninstalls, "shop_subdomain", "left")
-    uninstalled = F.when(status == F.lit("active"), F.lit(None)).otherwise(F.col("_latest_uninstall"))
+    uninstalled = F.when(has_install & (status != F.lit("active")), F.col("_latest_uninstall"))
     return joined.select(
         "shop_subdomain",
         "install_id",
@@ -135,9 +139,17 @@ def staged_shops(installs: DataFrame, special_accounts: DataFrame, profiles: Dat
         "_analytics",
         "_wizard",
         "_entitlements",
+        *(["_added"] if "_added" in latest.columns else []),
     )
 
 
+def _added_columns(installs: DataFrame) -> list[Column]:
+    """The business columns that the source gained since its schema was declared, in one struct `_added`."""
+    declared = StructType.fromDDL(RAW_SCHEMAS["shop_installs"]).names
+    added = groom(installs, exclude=declared).columns
+    return [F.struct(*(F.col(f"`{c}`") for c in added)).alias("_added")] if added else []
+
+
 STG_SHOPS_COLUMNS = (
     "shop_subdomain", "install_id", "status", "shopify_plan_name", "first_installed_at_utc",
     "latest_installed_at_utc", "first_installed_at_pt", "first_installed_on_pt",
@@ -147,8 +159,13 @@ STG_SHOPS_COLUMNS = (
 
 
 def stg_shops(staged: DataFrame) -> DataFrame:
-    """The published staged shop table."""
-    return staged.select(*STG_SHOPS_COLUMNS)
+    """The published staged shop table. Columns that the install documents gained come last, in lower case; one
+    named like a published column gets the prefix `install_`."""
+    if "_added" not in staged.columns:
+        return staged.select(*STG_SHOPS_COLUMNS)
+    names = {c: c.lower() for c in staged.schema["_added"].dataType.names}
+    added = [F.col("_added")[c].alias(f"install_{n}" if n in STG_SHOPS_COLUMNS else n) for c, n in names.items()]
+    return staged.select(*STG_SHOPS_COLUMNS, *added)
 
 
 # ---------------------------------------------------------------- billing and entitlements
@@ -372,6 +389,6 @@ def date_spine(installs: DataFrame, s: Settings) -> DataFrame:
     not by the data size."""
     first = installs.where(F.col("created_at") < times.ntz(s.as_of)).agg(F.to_date(F.min("created_at")).alias("_d"))
     last = F.date_sub(F.lit(s.as_of.date()), 1)
-    return first.where(F.col("_d").isNotNull()).select(
+    return first.where(F.col("_d") <= last).select(
         F.explode(F.sequence(F.col("_d"), last, F.expr("INTERVAL 1 DAY"))).alias("date_day")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions import documents as J
@@ -17,16 +17,18 @@ from crestline.functions import times
 from crestline.operators.rowid import with_row_id
 from crestline.operators.windows import nth_per_key
 from crestline.settings import Settings
+from crestline.sources import sinks
 
 NOT_BILLABLE_STATUSES = ("ready", "skip")
 
 
 def parsed_tasks(run_tasks: DataFrame) -> DataFrame:
-    """Distinct tasks (replayed copies are equal and collapse) with their metadata parsed once.
+    """Rows of the task log with their metadata parsed once.
 
-    Only the parsed fields that the task models use are kept, so no raw document is shuffled."""
+    Replayed copies are equal. A model that counts tasks picks its columns and drops the repeats then, so that only these
+    columns are shuffled; those that count different runs need not drop any."""
     m = J.parse_strict("metadata", J.TASK_METADATA)
-    return run_tasks.select("task_id", "shop_subdomain", "status", "created_at", m.alias("_m")).distinct()
+    return run_tasks.select("task_id", "shop_subdomain", "status", "created_at", m.alias("_m"))
 
 
 def _first_parent(m: str = "_m"):
@@ -34,7 +36,7 @@ def _first_parent(m: str = "_m"):
 
 
 def classify_tasks(tasks: DataFrame) -> DataFrame:
-    """Billable flag and run id of each distinct task, plus the workflow it ran for."""
+    """Billable flag and run id of each row of the task log, plus the workflow it ran for."""
     billable = (
         (F.col("_m.trigger.step_type") == F.lit("input"))
         & F.col("_m.unbillable_reason").isNull()
@@ -53,7 +55,8 @@ def classify_tasks(tasks: DataFrame) -> DataFrame:
 
 
 def billable_tasks(classified: DataFrame) -> DataFrame:
-    return classified.select("task_id", "shop_subdomain", "created_at", "is_billable", "run_id")
+    """Each task once."""
+    return classified.select("task_id", "shop_subdomain", "created_at", "is_billable", "run_id").distinct()
 
 
 def workflow_runs(tasks: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def workflow_runs(tasks: DataFrame) -> DataFrame:
         (F.coalesce(F.col("status") == F.lit("fail"), F.lit(False)) | F.coalesce(child_fails > 0, F.lit(False))).alias(
             "is_failed"
         ),
-    )
+    ).distinct()
 
 
 TASK_METADATA_FIELDS = (
@@ -114,7 +117,7 @@ def task_metadata(run_tasks: DataFrame) -> DataFrame:
 
 def nth_billable_run(classified: DataFrame, n: int) -> DataFrame:
     """Time of each shop's n-th billable task (NULL while fewer), and whether it got there."""
-    billable = classified.where(F.col("is_billable"))
+    billable = classified.where(F.col("is_billable")).select("shop_subdomain", "created_at", "task_id").distinct()
     # The rank filter lets Spark keep only the first n rows per shop in each map task.
     first_n = nth_per_key(billable, ["shop_subdomain"], [F.col("created_at").asc(), F.col("task_id").asc()], n)
     per_shop = first_n.groupBy("shop_subdomain").agg(
@@ -132,8 +135,12 @@ def shop_trailing_usage(classified: DataFrame, s: Settings) -> DataFrame:
     """Distinct billable runs per shop in the last 30 and 90 days (lower bound strict) and ever."""
     as_of = times.ntz(s.as_of)
     billable = classified.where(F.col("is_billable") & (F.col("created_at") < as_of))
+    return _window_counts(billable, F.col("created_at"), s)
+
+
+def _window_counts(tasks: DataFrame, last: Column, s: Settings) -> DataFrame:
     # Each run once, with its latest task time: a run is in a window if any of its tasks is.
-    runs = billable.groupBy("shop_subdomain", "run_id").agg(F.max("created_at").alias("_t"))
+    runs = tasks.groupBy("shop_subdomain", "run_id").agg(F.max(last).alias("_t"))
     lo30 = times.ntz(s.as_of - dt.timedelta(days=30))
     lo90 = times.ntz(s.as_of - dt.timedelta(days=90))
     return runs.groupBy("shop_subdomain").agg(
@@ -143,6 +150,28 @@ def shop_trailing_usage(classified: DataFrame, s: Settings) -> DataFrame:
     )
 
 
+def record_runs(run_tasks: DataFrame, path: str, day: dt.date | None = None) -> None:
+    """Note the billable runs of one UTC day (default: of all days) with their latest task time in `path`.
+
+    Only that day of the task log is read, and its earlier record is replaced, so a day whose tasks came late can
+    be recorded again."""
+    if day is not None:
+        begin = times.ntz(day)
+        run_tasks = run_tasks.where((F.col("created_at") >= begin) & (F.col("created_at") < times.ntz(day + dt.timedelta(days=1))))
+    billable = classify_tasks(parsed_tasks(run_tasks)).where("is_billable")
+    runs = billable.groupBy(F.to_date("created_at").alias("day"), "shop_subdomain", "run_id").agg(F.max("created_at").alias("last_at"))
+    if day is None:
+        sinks.replace_partitions(runs.hint("rebalance", "day"), path, "day")
+    else:
+        sinks.overwrite(runs.drop("day"), f"{path}/day={day.isoformat()}")
+
+
+def recorded_usage(spark: SparkSession, path: str, s: Settings) -> DataFrame:
+    """What `shop_trailing_usage` gives for a run at midnight, from recorded days instead of the task log."""
+    runs = spark.read.schema("shop_subdomain string, run_id string, last_at timestamp_ntz, day date").parquet(path)
+    return _window_counts(runs.where(F.col("day") < F.lit(s.as_of.date())), F.col("last_at"), s)
+
+
 def workflow_run_facts(workflows: DataFrame, steps: DataFrame, classified: DataFrame) -> DataFrame:
     """Per live workflow: live step count, end apps by weight, billable and successful runs."""
     live_wf = workflows.where(F.col("is_deleted") == F.lit(False)).select("workflow_id", "shop_subdomain")

@@ -44,8 +44,8 @@ def _usage(ws: Workspace, first: Column, last: Column) -> DataFrame:
         "shop_subdomain", "run_id", _weeks(F.greatest(_next(t), first), F.least(F.date_sub(_next(t + month), 7), last)))
     runs = runs.distinct().groupBy("shop_subdomain", "week").agg(F.count("*").alias("runs_30d"))
     workflows = ws.raw("workflows").where("NOT is_deleted AND enabled").groupBy(
-        "shop_subdomain", F.greatest(_next(t), first).alias("_from")).agg(F.count("*").alias("_n"))
-    workflows = workflows.select("shop_subdomain", "_n", _weeks(F.col("_from"), last)).groupBy("shop_subdomain", "week").agg(F.sum("_n").alias("enabled"))
+        "shop_subdomain", F.greatest(_next(t), first).alias("_from")).agg(F.count_if(facts.is_own_workflow()).alias("_own"))
+    workflows = workflows.select("shop_subdomain", "_own", _weeks(F.col("_from"), last)).groupBy("shop_subdomain", "week").agg(F.sum("_own").alias("enabled"))
     reached = ws.nth_billable_run.select("shop_subdomain", "nth_run_at")
     found = active.join(runs, ["shop_subdomain", "week"], "left").join(workflows, ["shop_subdomain", "week"], "left").join(reached, "shop_subdomain", "left")
     return found.groupBy("week").agg(
@@ -101,3 +101,12 @@ def kpi_snapshots(ws: Workspace, first: dt.date, last: dt.date) -> DataFrame:
     for kpis in (_usage(ws, lo, hi), _money(ws, lo, hi), churn):
         found = found.join(kpis, "week", "left")
     return found.withColumnRenamed("week", "snapshot_date").fillna(0).select(*facts.KPI_COLUMNS)
+
+
+def all_snapshots(ws: Workspace) -> DataFrame:
+    """The KPI rows of all Sundays from the first install to the run."""
+    run = ws.settings.as_of.date()
+    last = run - dt.timedelta(days=run.isoweekday() % 7 or 7)
+    begin = ws.raw("shop_installs").agg(F.min("created_at")).first()[0]
+    first = begin.date() + dt.timedelta(days=7 - begin.isoweekday() % 7) if begin else last
+    return kpi_snapshots(ws, first, last)

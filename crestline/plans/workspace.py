@@ -16,7 +16,7 @@ from crestline.plans import activity, attribution, facts, marts, products, quali
 from crestline.settings import Settings
 from crestline.sources import seeds
 from crestline.sources.storage import saved
-from crestline.sources.tables import Sources
+from crestline.sources.tables import Sources, schema_drift
 
 
 class Workspace:
@@ -52,7 +52,7 @@ class Workspace:
     @cached_property
     def staged_shops(self) -> DataFrame:
         return staging.staged_shops(
-            self.raw("shop_installs"), self.raw("special_accounts"), self.raw("user_profiles"), self.settings
+            self.src.with_added("shop_installs"), self.raw("special_accounts"), self.raw("user_profiles"), self.settings
         )
 
     @cached_property
@@ -392,6 +392,14 @@ class Workspace:
     def json_path_discovery(self) -> DataFrame:
         return json_paths.leaf_paths(self.raw("shop_installs"), "billing")
 
+    @cached_property
+    def json_flat_columns(self) -> DataFrame:
+        return json_paths.flatten(self.raw("shop_installs"), "billing", ["install_id"])
+
+    @cached_property
+    def source_schema_drift(self) -> DataFrame:
+        return schema_drift(self.src)
+
     @cached_property
     def approx_daily_active_shops(self) -> DataFrame:
         return activity.approx_daily_active_shops(self.raw("product_events"), self.settings)

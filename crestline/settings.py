@@ -103,7 +103,6 @@ AGE_BUCKET_ELSE = "9-2nd Year+"
 
 # Referrer hosts by acquisition channel.
 SEARCH_HOSTS = ("google", "bing", "duckduckgo")
-SOCIAL_HOSTS = ("facebook", "t.co")
 APP_STORE_HOST = "apps.shopify.com"
 IN_APP_HOST = "admin.shopify.com"
 

@@ -1,7 +1,8 @@
 """Declared schemas of the raw tables.
 
 Reading with a declared schema skips schema inference (one small job per table per query)
-and fixes the columns every model may rely on; extra source columns are ignored.
+and fixes the columns every model may rely on. Columns that a source gained since are read by
+`Sources.with_added`, and `schema_drift` reports them.
 """
 
 from __future__ import annotations
@@ -67,4 +68,5 @@ RAW_SCHEMAS = {
     "special_accounts": (
         "shop_subdomain string, kind string, daily_plan_revenue decimal(10,2), first_dt date, last_dt date"
     ),
+    "lookup_lines": "line_id string, file_name string, line_no int, line string",
 }

@@ -8,9 +8,9 @@ idempotent (ledger days, snapshots, stream batches) replace exactly their own pa
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions import times
@@ -18,6 +18,9 @@ from crestline.operators.windows import latest_per_key
 from crestline.sources import storage
 
 
+SNAPSHOT_DAY, LAYOUT = "snapshot_date", "_layout"
+
+
 def overwrite(df: DataFrame, path: str) -> None:
     """Rebuild a whole table."""
     df.write.mode("overwrite").parquet(path)
@@ -29,20 +32,48 @@ def write_clustered(df: DataFrame, path: str, day_col: str, partitions: int | No
     df.repartitionByRange(n, F.col(day_col)).sortWithinPartitions(day_col).write.mode("overwrite").parquet(path)
 
 
+def write_measured(df: DataFrame, path: str, measures: Mapping[str, Column], day_col: str | None = None) -> dict[str, object]:
+    """Rebuild a table and return aggregates over its rows, taken while they are written."""
+    if day_col:
+        # Measured behind the exchange: finding its ranges runs the part before it twice.
+        df = df.repartitionByRange(F.col(day_col)).sortWithinPartitions(day_col)
+    taken = Observation()
+    df.observe(taken, *(c.alias(name) for name, c in measures.items())).write.mode("overwrite").parquet(path)
+    return taken.get
+
+
 def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Overwrite only the partitions present in `df`; reruns of the same day replace, not add."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
-def append_snapshot(df: DataFrame, path: str, date_col: str = "snapshot_date") -> None:
-    """Add a dated snapshot to its history; rerunning a date replaces that date."""
-    replace_partitions(df, path, date_col)
+def append_snapshot(df: DataFrame, path: str, day: dt.date, layout: int) -> None:
+    """Add the snapshot of one day to its history, with the number of the layout it is written in.
+
+    Rerunning a day replaces it, also when it yields no rows."""
+    overwrite(df.withColumn(LAYOUT, F.lit(layout)), f"{path}/{SNAPSHOT_DAY}={day.isoformat()}")
+
+
+def append_snapshots(df: DataFrame, path: str, layout: int) -> None:
+    """Add the snapshots of all days in `snapshot_date` at once, replacing these days."""
+    replace_partitions(df.withColumn(LAYOUT, F.lit(layout)), path, SNAPSHOT_DAY)
+
+
+def read_snapshots(spark: SparkSession, path: str, columns: Sequence[str], renames: Mapping[int, Mapping[str, str]] | None = None) -> DataFrame:
+    """`columns` of all snapshots in today's layout; those added later are NULL before.
+
+    `renames` gives, for each layout that renamed columns, {old name: new name}. What a column means depends on the
+    layout that its row was written in, so a later layout may use an old name for something else."""
+    rows = spark.read.option("mergeSchema", True).parquet(path)
+    for layout, names in sorted((renames or {}).items()):
+        old_names = {new: old for old, new in names.items()}
 
+        def stored(name: str | None) -> Column:
+            return F.col(name) if name in rows.columns else F.lit(None)
 
-def evolve(frames: list[DataFrame], renames: dict[str, str] | None = None) -> DataFrame:
-    """Union snapshots written under older layouts: rename old columns, fill added ones with NULL."""
-    renamed = [f.withColumnsRenamed({k: v for k, v in (renames or {}).items() if k in f.columns}) for f in frames]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), renamed)
+        touched = {*names, *old_names}
+        rows = rows.withColumns({c: F.when(F.col(LAYOUT) < layout, stored(old_names.get(c))).otherwise(stored(c)) for c in touched})
+    return rows.select(*columns)
 
 
 def watermark(spark: SparkSession, target_path: str, field: str = "loaded_at"):

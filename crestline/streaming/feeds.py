@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from crestline.functions import times
 from crestline.operators.windows import latest_per_key
-from crestline.functions import documents as J
 from crestline.plans import tasks
 from crestline.plans.shop_features import is_funnel_event
 from crestline.sources import storage
@@ -105,7 +111,7 @@ def daily_task_usage(spark: SparkSession, source: str, target: str, checkpoint:
     dropped by task id in Spark's state; per (shop, day, run) the state keeps the distinct
     task count and whether any task was billable, so the daily figures are exact."""
     raw = read_feed(spark, source, schema, max_files).dropDuplicates(["task_id"])
-    classified = tasks.classify_tasks(raw.withColumn("_m", J.parse("metadata", J.TASK_METADATA)))
+    classified = tasks.classify_tasks(tasks.parsed_tasks(raw))
     per_run = classified.groupBy(
         "shop_subdomain", F.to_date("created_at").alias("day"), "run_id"
     ).agg(F.count(F.lit(1)).alias("tasks"), F.max(F.col("is_billable").cast("int")).alias("billable"))
@@ -126,3 +132,49 @@ def read_daily_task_usage(spark: SparkSession, target: str) -> DataFrame:
         F.count_if(F.col("billable") == 1).alias("billable_runs"),
         F.sum("tasks").cast("long").alias("tasks"),
     )
+
+
+# ---------------------------------------------------------------- first runs
+
+FIRST_RUNS = "shop_subdomain string, at long, task_id string"
+
+
+def _first_of_batches(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
+    """The n earliest tasks of each shop in every batch, so that a busy shop sends few rows to its state."""
+    for tasks in batches:
+        yield tasks.drop_duplicates().sort_values(["at", "task_id"]).groupby("shop_subdomain", dropna=False).head(n)
+
+
+def _first_of_shop(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, n: int) -> Iterator[pd.DataFrame]:
+    """Merge new tasks into the shop's n earliest ones, which are all that the state holds."""
+    held = list(zip(*state.get, strict=True)) if state.exists else []
+    for tasks in batches:
+        held = sorted({*held, *zip(tasks["at"].tolist(), tasks["task_id"], strict=True)})[:n]
+    state.update(([at for at, _ in held], [task for _, task in held]))
+    yield pd.DataFrame({"shop_subdomain": [key[0]], "runs": [len(held)], "last": [held[-1][0]]})
+
+
+def nth_run(spark: SparkSession, source: str, target: str, checkpoint: str, schema, n: int, max_files=None) -> DataFrame:
+    """Time of each shop's n-th billable task (NULL while fewer) as tasks stream in.
+
+    The state keeps the n earliest tasks of a shop, so it is bounded, and late or replayed tasks
+    lead to the same result as a batch run over all of them."""
+    billable = tasks.classify_tasks(tasks.parsed_tasks(read_feed(spark, source, schema, max_files))).where("is_billable")
+    rows = billable.select("shop_subdomain", F.timestamp_diff("MICROSECOND", times.ntz(dt.date(1970, 1, 1)), F.col("created_at")).alias("at"), "task_id")
+    changed = rows.mapInPandas(partial(_first_of_batches, n=n), FIRST_RUNS).groupBy("shop_subdomain").applyInPandasWithState(
+        partial(_first_of_shop, n=n), "shop_subdomain string, runs long, last long", "at array<long>, task_id array<string>", "update", GroupStateTimeout.NoTimeout)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        replace_partitions(batch.withColumn(BATCH_COL, F.lit(batch_id)), target, BATCH_COL)
+
+    writer = changed.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return read_nth_run(spark, target, n)
+
+
+def read_nth_run(spark: SparkSession, target: str, n: int) -> DataFrame:
+    """The latest state of each shop."""
+    latest = spark.read.parquet(target).groupBy("shop_subdomain").agg(F.max_by(F.struct("runs", "last"), BATCH_COL).alias("s"))
+    reached = F.col("s.runs") >= n
+    at = F.timestamp_add("MICROSECOND", F.col("s.last"), times.ntz(dt.date(1970, 1, 1)))
+    return latest.select("shop_subdomain", F.when(reached, at).alias("nth_run_at"), reached.alias("is_activated"))

@@ -1,6 +1,7 @@
 """Merchant facts and KPIs against brute-force recomputation; the quality suite catches faults."""
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from crestline import jobs
 from crestline.plans import facts, quality, revenue, weekly
 from crestline.plans.workspace import Workspace
 from crestline.settings import Settings
+from crestline.sources import sinks
 from tests.compare import duck
 from tests.fixtures import install, make, ts
 
@@ -40,7 +42,9 @@ def test_kpi_snapshot_is_built_from_its_parts(spark, sf001):
     assert row["heavy_usage_shops"] == live.where(F.col("runs_30d") >= 50).count()
     assert row["active_users"] == live.count()
     assert row["shops_with_enabled_workflow"] == live.where("enabled_workflows > 0").count()
-    assert row["live_workflows"] == live.agg(F.sum("enabled_workflows")).first()[0]
+    workflows = spark.read.parquet(f"{sf001}/workflows.parquet").where("NOT is_deleted AND enabled").join(live, "shop_subdomain", "left_semi")
+    report_cards = workflows.where("template = 'shopify/order/send_order_report_card_email'").count()
+    assert row["live_workflows"] == workflows.count() - report_cards and report_cards > 0
     churn = jobs.churn_counts(spark, sf001).first()
     assert (row["churned_users"], row["churned_customers"]) == (churn["churned_users"], churn["churned_customers"])
     assert row["arr"] == jobs.arr_run_rate(spark, sf001).first()["arr"]
@@ -57,10 +61,24 @@ def test_weekly_snapshots_equal_runs_on_their_days(spark, sf001):
 
 
 def test_history_unions_older_layouts(spark):
-    old = spark.createDataFrame([(1, 5)], "snapshot_date int, customers int")
-    new = spark.createDataFrame([(2, 6, 7)], "snapshot_date int, paying_customers int, churned_customers int")
-    rows = facts.snapshot_history([new, old], {"customers": "paying_customers"}).orderBy("snapshot_date").collect()
-    assert [tuple(r) for r in rows] == [(1, 5, None), (2, 6, 7)]
+    path = f"{tempfile.mkdtemp(prefix='snapshots-', dir='/tmp')}/kpis"
+    days = [dt.date(2024, 1, d) for d in (7, 14, 21, 28)]
+    sinks.append_snapshot(spark.createDataFrame([(5, 1)], "customers int, users int"), path, days[0], layout=1)
+    sinks.append_snapshot(spark.createDataFrame([(6, 7)], "paying int, users int"), path, days[1], layout=2)
+    # From the third layout on, `customers` counts something else, and a column is new.
+    sinks.append_snapshot(spark.createDataFrame([(8, 9, 3)], "paying int, customers int, churned int"), path, days[2], layout=3)
+    sinks.append_snapshot(spark.createDataFrame([(1, 1)], "paying int, users int"), path, days[3], layout=3)
+
+    def history():
+        found = sinks.read_snapshots(spark, path, ["snapshot_date", "paying", "customers", "churned"], {2: {"customers": "paying"}})
+        return [tuple(r) for r in found.orderBy("snapshot_date").collect()]
+
+    assert history() == [(days[0], 5, None, None), (days[1], 6, None, None), (days[2], 8, 9, 3), (days[3], 1, None, None)]
+    sinks.append_snapshot(spark.createDataFrame([], "paying int"), path, days[3], layout=3)
+    assert len(history()) == 3
+    both = spark.createDataFrame([(days[1], 2), (days[3], 4)], "snapshot_date date, paying int")
+    sinks.append_snapshots(both, path, layout=3)
+    assert [r[1] for r in history()] == [5, 2, 8, 4]
 
 
 def test_paying_customers_are_those_of_the_last_full_month(spark):
@@ -77,8 +95,8 @@ def test_paying_customers_are_those_of_the_last_full_month(spark):
 
 def test_kpis_count_shops_whose_latest_install_is_active(spark):
     activity = spark.createDataFrame(
-        [("a", "active", True, 50, 3), ("b", "active", None, 49, 0), ("c", "active", False, None, None), ("d", "uninstalled", True, 90, 7)],
-        "shop_subdomain string, install_status string, is_activated boolean, runs_30d long, enabled_workflows long")
+        [("a", "active", True, 50, 4, 3), ("b", "active", None, 49, 0, 0), ("c", "active", False, None, None, None), ("d", "uninstalled", True, 90, 7, 7)],
+        "shop_subdomain string, install_status string, is_activated boolean, runs_30d long, enabled_workflows long, own_enabled_workflows long")
     ledger = spark.createDataFrame([("a",), ("a",), ("d",)], "shop_subdomain string")
     churn = spark.createDataFrame([(5, 2)], "churned_users long, churned_customers long")
     arr = spark.createDataFrame([(12.5,)], "arr double")

@@ -33,6 +33,9 @@ KEYS = {
     "approx_daily_active_shops": ["day_pt"], "merchant_facts": ["shop_subdomain"], "date_spine": ["date_day"],
     "streaming_event_ingest": ["event_id"], "streaming_funnel_progress": ["user_id", "feed", "action"],
     "streaming_daily_task_usage": ["shop_subdomain", "day"], "replicated_upsert": ["install_id"],
+    "json_flat_columns": ["install_id"], "source_schema_drift": ["table_name", "column_name"], "seed_load": ["line_id"],
+    "source_test_gate": ["table_name", "column_name", "rule"], "recorded_shop_usage": ["shop_subdomain"],
+    "streaming_nth_run": ["shop_subdomain"], "snapshot_history": ["snapshot_date"],
 }
 SINGLE_ROW = ("arr_run_rate", "churn_counts", "staged_row_floor", "orphan_step_percent", "kpi_snapshot")
 

@@ -24,12 +24,13 @@ def test_next_event_matches_brute_force_with_a_hot_key(spark):
         right.append((key, base + dt.timedelta(hours=rng.randrange(24 * 40))))
     right.append(("k1", left[1][2]))  # an exact tie counts as "at or after"
     left.append(("lnull", None, base))
-    ldf = spark.createDataFrame(left, "id string, k string, t timestamp_ntz")
-    rdf = spark.createDataFrame(right, "k string, t2 timestamp_ntz")
-    got = {r["id"]: r["nxt"] for r in next_event(ldf, rdf, "k", "t", "t2", "nxt").collect()}
+    left += [("lnotime", "k1", None), ("lnone", None, None)]
+    events = spark.createDataFrame(left + [(None, *r) for r in [*right, (None, base), ("k1", None)]], "id string, k string, t timestamp_ntz")
+    is_left = F.col("id").isNotNull()
+    got = {r["id"]: r["nxt"] for r in next_event(events, "k", "t", is_left, ~is_left, "nxt").collect()}
     want = {}
     for lid, k, t in left:
-        cands = [t2 for k2, t2 in right if k2 == k and k is not None and t2 >= t]
+        cands = [t2 for k2, t2 in right if k2 == k and k is not None and t is not None and t2 >= t]
         want[lid] = min(cands) if cands else None
     assert got == want
 

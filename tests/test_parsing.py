@@ -46,7 +46,7 @@ def test_attribute_arrays_keep_whole_elements(spark):
 
 
 def test_documents_with_stray_text_are_invalid(spark):
-    assert _one(spark, '{"attempt":"1"} x', lambda c: documents.parse_strict(c, documents.TASK_METADATA)) is None
+    assert _one(spark, '{"attempt":"1"}] x', lambda c: documents.parse_strict(c, documents.TASK_METADATA)) is None
     assert _one(spark, '{"attempt":"1"}', lambda c: documents.parse_strict(c, documents.TASK_METADATA))["attempt"] == "1"
 
 

@@ -1,7 +1,9 @@
 """Incremental, merge and streaming jobs: batching, reruns and restarts change nothing."""
 
 import datetime as dt
+import json
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -211,3 +213,39 @@ def test_revenue_jobs_write_their_tables(spark):
     good = jobs.partner_payout_import(spark, root, f"{base}/import").count()
     lines = spark.read.parquet(f"{root}/partner_payouts.parquet").count()
     assert good + spark.read.parquet(f"{base}/import/quarantine").count() == lines
+
+
+def test_days_recorded_one_by_one_give_the_batch_counts(spark):
+    from crestline.plans import tasks
+    from crestline.settings import Settings
+
+    rnd = random.Random(2)
+    rows = []
+    for i in range(600):
+        parents = json.dumps([{"task_id": f"t{rnd.randrange(i)}"}]) if i and rnd.random() < 0.6 else "[]"
+        rows.append((f"t{i}", f"s{rnd.randrange(4)}", "success", dt.datetime(2024, 3, 1) + dt.timedelta(hours=rnd.randrange(24 * 120)),
+                     f'{{"trigger": {{"step_type": "{rnd.choice(("input", "input", "output"))}"}}, "parents": {parents}}}'))
+    log, s = spark.createDataFrame(rows, TASK_SCHEMA), Settings(as_of=dt.datetime(2024, 6, 20))
+    want = sorted(map(tuple, tasks.shop_trailing_usage(tasks.classify_tasks(tasks.parsed_tasks(log)), s).collect()))
+    path, last = f"{fresh_dir('runs')}/days", dt.date(2024, 6, 19)
+    tasks.record_runs(log.where(F.col("created_at") < F.lit(last)), path)
+    for _ in range(2):
+        tasks.record_runs(log, path, last)
+        assert sorted(map(tuple, tasks.recorded_usage(spark, path, s).collect())) == want
+
+
+def test_streamed_nth_run_equals_the_batch_result_for_late_and_replayed_tasks(spark):
+    from crestline.plans import tasks
+
+    rnd = random.Random(4)
+    ok = '{"trigger": {"step_type": "input"}}'
+    rows = [(f"t{i}", rnd.choice(("busy", "busy", f"s{i % 30}", None)), "success", dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rnd.randrange(500)), ok) for i in range(400)]
+    src, base = fresh_dir("nth-src"), fresh_dir("nth-out")
+    glob = os.path.join(src, "part*")
+    for i in range(3):
+        # Tasks arrive in no order, and each batch repeats some of the one before.
+        part = spark.createDataFrame(rows[max(0, i * 130 - 40) : (i + 1) * 130 + 10], TASK_SCHEMA)
+        part.coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        out = feeds.nth_run(spark, glob, f"{base}/table", f"{base}/progress", TASK_SCHEMA, n=5)
+    batch = tasks.nth_billable_run(tasks.classify_tasks(tasks.parsed_tasks(spark.createDataFrame(rows, TASK_SCHEMA))), 5)
+    assert sorted(map(str, out.collect())) == sorted(map(str, batch.collect()))

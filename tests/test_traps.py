@@ -64,6 +64,43 @@ def test_contract_start_is_utc_midnight(spark):
     assert row["is_custom_app"] and row["status"] == "custom app"
 
 
+def test_contract_shops_keep_the_status_of_their_install(spark):
+    contracts = [{"shop_subdomain": s, "kind": "contract", "first_dt": dt.date(2020, 1, 1), "last_dt": dt.date(2023, 5, 5)} for s in ("live", "gone", "none")]
+    installs = [install("a1", "live", "2021-01-01 00:00:00"), install("a2", "gone", "2021-01-01 00:00:00", status="uninstalled")]
+    ws = workspace(spark, special_accounts=contracts, shop_installs=installs)
+    got = {r["shop_subdomain"]: (r["status"], r["uninstalled_at_pt"], r["is_custom_app"]) for r in ws.stg_shops.collect()}
+    assert got == {"live": ("active", None, True), "gone": ("uninstalled", ts("2023-05-05 00:00:00"), True), "none": ("custom app", None, True)}
+    assert {r[0]: r[1] for r in ws.uninstall_resolution.collect()} == {s: v[1] for s, v in got.items()}
+
+
+def test_impossible_dates_are_null_and_stop_no_job(spark):
+    billing = {"plan_name": "pro", "plan_price": "30", "plan_interval": "x", "plan": {"trial_ends": "2024-02-30", "updated_at": "2024-13-01T00:00", "billing_on": "2023-02-29"}}
+    row = install("a1", "s1", "2024-01-01 00:00:00", billing=billing, shopify={"plan_name": "basic", "currency": "USD", "created_at": "2021-02-29"})
+    ws = workspace(spark, shop_installs=[row], fx_rates=[])
+    assert one(ws.stg_billing_accounts, "trial_ends_at") is None
+    assert one(ws.daily_revenue_ledger, "daily_plan_revenue") == 1.0
+    assert one(ws.shop_age_buckets)["shop_subdomain"] == "s1"
+    assert one(ws.mart_shops)["shop_subdomain"] == "s1"
+
+
+def test_no_calendar_before_the_first_full_day(spark):
+    ws = workspace(spark, as_of=ts("2024-01-01 12:00:00"), shop_installs=[install("a1", "s1", "2024-01-01 10:00:00")])
+    assert ws.date_spine.count() == 0
+
+
+def test_entitlements_followed_by_stray_text_are_invalid(spark):
+    rows = [install(f"a{i}", f"s{i}", "2024-01-01 00:00:00", entitlements=e) for i, e in enumerate(['[{"name":"a"}] junk', '[{"name":"a"}]] x', '[{"name":"b"}]'])]
+    assert one(workspace(spark, shop_installs=rows).stg_entitlements, "attribute_name") == "b"
+
+
+def test_tasks_with_stray_text_are_not_billable(spark):
+    good = '{"trigger":{"step_type":"input"}}'
+    rows = [{"task_id": f"t{i}", "shop_subdomain": "s", "status": "success", "created_at": ts("2024-01-01 00:00:00"), "metadata": m}
+            for i, m in enumerate([good, good, good + "] junk", good + " junk", good + "," + good])]
+    got = {r["task_id"]: r["is_billable"] for r in workspace(spark, run_tasks=rows + rows).billable_tasks.collect()}
+    assert got == {"t0": True, "t1": True, "t2": False, "t3": False, "t4": False}
+
+
 def test_chains_of_steps_without_descriptions_and_workflows_without_steps(spark):
     wf = [
         {"workflow_id": "w1", "shop_subdomain": "s1", "template": "t", "created_at": ts("2024-01-02 00:00:00"),
