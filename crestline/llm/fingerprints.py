@@ -4,7 +4,8 @@ A text is cut into passages (lines, cut further after every word whose hash is d
 edit changes only the passages it touches), and each distinct passage has a 64-bit digest. A sketch
 adds every digest to three of its cells, which hold a count, a sum of digests and a sum of checks.
 Subtracting two sketches leaves only the digests in which the texts differ; peeling cells that hold
-a single digest recovers them all. If it gets stuck, larger sketches are compared.
+a single digest recovers them all. The smallest sketches are the fingerprints that are returned, so two stored ones can
+be compared too; only if peeling gets stuck are larger ones made from the texts.
 
 All documents of a batch share one array of cells, each in its own range, and are peeled together.
 """
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from crestline.llm.words import column, mix, row_slices, split_words
 
-#: Cells of the sketch that is kept as the fingerprint, and of the smallest one that is compared.
-CELLS, COMPARED_CELLS, GROWTH = 12, 48, 4
+#: Cells of the sketch that is returned and compared first, and how much larger each next one is.
+CELLS, GROWTH = 12, 4
+_CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u8")])
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +108,7 @@ def _chosen(part: tuple[np.ndarray, np.ndarray], rows: np.ndarray) -> tuple[np.n
 def difference(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Digests in just one of each pair of texts, and their pairs."""
     todo = np.arange(len(one[1]) - 1)
-    digests, owners, cells, seed = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], COMPARED_CELLS, 0
+    digests, owners, cells, seed = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], CELLS, 0
     while len(todo):
         sizes = np.full(len(todo), cells)
         left, right = (Sketches(*_chosen(x, todo), sizes, seed) for x in (one, two))
@@ -121,10 +123,22 @@ def difference(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.nda
 def fingerprint_strings(part: tuple[np.ndarray, np.ndarray]) -> list[str]:
     rows = np.arange(len(part[1]) - 1)
     cells = Sketches(*_chosen(part, rows), np.full(len(rows), CELLS))
-    packed = np.concatenate([cells.count.astype("<u4").view(np.uint8).reshape(-1, 4), cells.digests.astype("<u8").view(np.uint8).reshape(-1, 8)], axis=1)
+    packed = np.empty(len(cells.count), _CELL)
+    packed["count"], packed["digest"], packed["check"] = cells.count, cells.digests, cells.checks
     return [row.tobytes().hex() for row in packed.reshape(len(rows), -1)]
 
 
+def likeness(one: str, two: str) -> float | None:
+    """The likeness of two texts from their fingerprints alone; None if they differ in too many passages to tell."""
+    left, right = (np.frombuffer(bytes.fromhex(x), _CELL) for x in (one, two))
+    rest = Sketches(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.array([CELLS]))
+    rest.count, rest.digests, rest.checks = (left[x].astype(t) - right[x].astype(t) for x, t in (("count", np.int64), ("digest", np.uint64), ("check", np.uint64)))
+    changed, _, done = rest.peel()
+    # Each passage lies in three cells.
+    both = int(left["count"].sum(dtype=np.int64) + right["count"].sum(dtype=np.int64)) // 3
+    return None if not done[0] else (both - len(changed)) / (both + len(changed)) if both else 1.0
+
+
 def compare_versions(docs: DataFrame, text: str, versions: list[str]) -> DataFrame:
     """docs less these texts, with a fingerprint of each and its likeness to `text`.
 

@@ -22,10 +22,9 @@ from crestline.llm.frames import add_columns
 from crestline.llm.words import column, row_slices, text_bytes
 
 PIECE = 256
-#: Training text: at most this many excerpts of this many characters for each language, and so
-#: many characters for all languages together.
-EXCERPTS, EXCERPT_CHARS, TOTAL_CHARS = 240, 160, 1_000_000
 UNKNOWN = "und"
+#: Shorter texts, in symbols, are not told from noise; nor are texts whose phrases are longer than those of noise by this factor.
+LEAST_JUDGED, NOISE_MARGIN = 64, 1.1
 
 
 def _folded() -> np.ndarray:
@@ -80,28 +79,39 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 @dataclass
 class Model:
     """languages; columns: the column of each byte in the tables; steps: per language, the next row's
-    offset for each state and column, inverted where a phrase ends; weight: bits per phrase."""
+    offset for each state and column, inverted where a phrase ends; weight: bits per phrase; noise: the mean phrase
+    length of the sample's own letters in random order."""
 
     languages: list[str]
     columns: np.ndarray
     width: int
     steps: list[np.ndarray]
     weights: np.ndarray
+    noise: np.ndarray
 
 
-def fit(docs: DataFrame, text: str = "text", label: str = "lang") -> Model:
-    """Learn from rows with a label and a text, by a hash-ordered sample of bounded size."""
+def fit(docs: DataFrame, text: str = "text", label: str = "lang", excerpts: int = 240, excerpt_chars: int = 160, total_chars: int = 1_000_000) -> Model:
+    """Learn from rows with a label and a text, by a hash-ordered sample of bounded size.
+
+    It holds at most `excerpts` different excerpts of `excerpt_chars` characters for each language, each from a
+    place in its text that a hash picks, and `total_chars` characters for all languages together."""
+    order = F.xxhash64(text)
+    begin = 1 + F.pmod(F.xxhash64(order), F.greatest(F.lit(1), F.length(text) - excerpt_chars + 1))
     labelled = docs.where(F.col(label).isNotNull() & (F.length(text) > 0)).select(
-        F.col(label).cast("string").alias("label"), F.xxhash64(text).alias("order"), F.substring(text, 1, EXCERPT_CHARS).alias("excerpt")
+        F.col(label).cast("string").alias("label"), order.alias("order"), F.substring(text, begin.cast("int"), F.lit(excerpt_chars)).alias("excerpt")
     )
     # Copies of one text must not take the places of others.
     labelled = labelled.groupBy("label", "excerpt").agg(F.min("order").alias("order"))
-    order = Window.partitionBy("label").orderBy("order", "excerpt")
-    rows = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= EXCERPTS).collect()
+    # The first of each part hold the first of all, so that no task ranks all excerpts of a common language.
+    labelled = labelled.withColumn("part", F.pmod("order", F.lit(64)))
+    for keys in (("label", "part"), ("label",)):
+        order = Window.partitionBy(*keys).orderBy("order", "excerpt")
+        labelled = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= excerpts)
+    rows = labelled.collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["label"], r["n"])):
         samples.setdefault(row["label"], []).append(row["excerpt"])
-    share = TOTAL_CHARS // max(1, len(samples))
+    share = total_chars // max(1, len(samples))
     texts = {k: bytes(symbols(pa.array([" ".join(v)]))[0][:share]) for k, v in samples.items()}
     texts = {k: v for k, v in texts.items() if v.strip()}
     seen = sorted(set(b"".join(texts.values())))
@@ -121,12 +131,16 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang") -> Model:
             for symbol, target in own.items():
                 table[state, columns[symbol]] = target * width
         steps.append(table.astype(np.int32).ravel())
-    return Model(list(texts), columns, width, steps, np.log2([len(x) + 1 for x in texts.values()]))
+    model = Model(list(texts), columns, width, steps, np.log2([len(x) + 1 for x in texts.values()]), np.zeros(len(texts)))
+    mixed = [np.random.default_rng(0).permutation(np.frombuffer(x, np.uint8)) for x in texts.values()]
+    for k, sample in enumerate(mixed):
+        grid, _ = _grid(model, sample, np.array([0, len(sample)]))
+        model.noise[k] = len(sample) / _phrases(model.steps[k], grid).sum()
+    return model
 
 
-def phrase_counts(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases that each text (row) needs in each language (column), and its length in symbols."""
-    body, offsets = symbols(texts)
+def _grid(model: Model, body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Table columns of all pieces, one piece in each column, and the text that each piece belongs to."""
     sizes = np.diff(offsets)
     pieces = -(-sizes // PIECE)
     owner = np.repeat(np.arange(len(sizes)), pieces)
@@ -135,24 +149,36 @@ def phrase_counts(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
     padded = np.concatenate([model.columns[body], np.zeros(PIECE, np.uint8)])
     grid = np.lib.stride_tricks.sliding_window_view(padded, PIECE)[begin].copy() if len(owner) else np.zeros((0, PIECE), np.uint8)
     grid[np.arange(PIECE) >= (end - begin)[:, None]] = 0
-    grid = np.ascontiguousarray(grid.T)
-    out = np.zeros((len(sizes), len(model.languages)))
+    return np.ascontiguousarray(grid.T), owner
+
+
+def _phrases(steps: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """Phrases that each piece needs in one language."""
+    at, phrases = np.zeros(grid.shape[1], np.int64), np.ones(grid.shape[1], np.int32)
+    for symbol in grid:
+        found = steps[at + symbol]
+        ended = found >> 31
+        phrases -= ended
+        at = (found ^ ended).astype(np.int64)
+    return phrases
+
+
+def phrase_counts(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases that each text (row) needs in each language (column), and its length in symbols."""
+    body, offsets = symbols(texts)
+    grid, owner = _grid(model, body, offsets)
+    out = np.zeros((len(texts), len(model.languages)))
     for k, steps in enumerate(model.steps):
-        at, phrases = np.zeros(len(owner), np.int64), np.ones(len(owner), np.int32)
-        for symbol in grid:
-            found = steps[at + symbol]
-            ended = found >> 31
-            phrases -= ended
-            at = (found ^ ended).astype(np.int64)
-        out[:, k] = np.bincount(owner, phrases, len(sizes))
-    return out, sizes
+        out[:, k] = np.bincount(owner, _phrases(steps, grid), len(texts))
+    return out, np.diff(offsets)
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """docs with lang_pred, score and phrase_length, computed from the text alone.
+    """docs with lang_pred, score, phrase_length and is_noise, computed from the text alone.
 
     score is the margin by which the best language beats the second, 0 to 1; phrase_length is the
-    mean length of its phrases in bytes. A text that is null or has no letter gets `und` and 0, and
+    mean length of its phrases in bytes. is_noise tells that a text without letters, or of 64 symbols and more, reads hardly
+    better in its language than that language's letters in random order; it is false where nothing was learned. A text that is null or has no letter gets `und` and 0, and
     so does every text if nothing was learned. Ties go to the first language by name. Columns of
     docs with these names are replaced.
     """
@@ -164,6 +190,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             letters = column(batch, "letters").to_numpy(zero_copy_only=False)
             counts, sizes = phrase_counts(model, column(batch, "text"))
             best, score, length = np.full(len(sizes), UNKNOWN, object), np.zeros(len(sizes)), np.zeros(len(sizes))
+            noise = np.zeros(len(sizes), bool)
             if model.languages:
                 bits = counts * model.weights
                 first = bits.argmin(axis=1)
@@ -173,6 +200,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 best[known] = np.array(model.languages, object)[first[known]]
                 score[known] = 1 - low[known, 0] / second[known]
                 length[known] = sizes[known] / counts[known, first[known]]
-            yield pa.record_batch({"row": column(batch, "row"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(score), "phrase_length": pa.array(length)})
+                noise = ~known | ((sizes >= LEAST_JUDGED) & (length <= NOISE_MARGIN * model.noise[first]))
+            yield pa.record_batch({"row": column(batch, "row"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(score), "phrase_length": pa.array(length), "is_noise": pa.array(noise)})
 
-    return add_columns(docs, text, predict, "lang_pred string, score double, phrase_length double", letters=F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    return add_columns(docs, text, predict, "lang_pred string, score double, phrase_length double, is_noise boolean", letters=F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))

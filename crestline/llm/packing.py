@@ -105,11 +105,12 @@ def tokenized(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text
         encode, f"doc_id {kind}, start long, doc_tokens long, ids binary")
 
 
-def place(sizes: np.ndarray, limits: np.ndarray, cut: bool) -> list[tuple[int, int, int, int, int]]:
+def place(sizes: np.ndarray, limits: np.ndarray, cut: bool, losses: list[np.ndarray] | None = None) -> list[tuple[int, int, int, int, int]]:
     """Sequences for examples with these sizes (tokens, segments, loss tokens).
 
     Returns (example, first token, tokens, sequence, offset) rows. An example over a limit is cut if
-    that is allowed, and otherwise gets a sequence of its own. Cut pieces keep loss tokens in proportion.
+    that is allowed, and otherwise gets a sequence of its own. losses holds, for each example, the loss tokens before each of its
+    tokens and after the last; without it all tokens bear loss.
     """
     tokens, begun = sizes[:, 0].copy(), np.zeros(len(sizes), np.int64)
     order = np.argsort(-tokens, kind="stable")
@@ -131,17 +132,22 @@ def place(sizes: np.ndarray, limits: np.ndarray, cut: bool) -> list[tuple[int, i
                 share = min(1.0, *(room[[0, 2]] / np.maximum(left[[0, 2], pick], 1e-12))) if cut else 1.0
             example = order[pick]
             size = int(tokens[example] * share + 1e-6)
+            if losses is not None and cut and not len(fits):
+                before = losses[example][begun[example] :]
+                size = min(int(tokens[example]), int(room[0] * limits[0] + 1e-6), int(np.searchsorted(before, before[0] + int(room[2] * limits[2] + 1e-6), "right")) - 1)
             if size == 0:
                 break
             out.append((int(example), int(begun[example]), size, sequence, offset))
             offset += size
             used = left[:, pick] * (size / tokens[example])
             used[1] = left[1, pick]
+            if losses is not None:
+                used[2] = (losses[example][begun[example] + size] - losses[example][begun[example]]) / limits[2]
             room -= used
             if size == tokens[example]:
                 waiting[pick] = False
             else:
-                left[[0, 2], pick] *= 1 - size / tokens[example]
+                left[[0, 2], pick] -= used[[0, 2]]
                 begun[example] += size
                 tokens[example] -= size
             if room[0] < 1 / limits[0] - 1e-9:
@@ -152,12 +158,12 @@ def place(sizes: np.ndarray, limits: np.ndarray, cut: bool) -> list[tuple[int, i
 
 def pack(
     examples: DataFrame, max_tokens: int = 2048, max_segments: int = 256, max_loss_tokens: int = 2048,
-    loss_tokens: str | None = None, cut: bool = True, rows: int | None = None,
+    loss_mask: str | None = None, cut: bool = True, rows: int | None = None,
 ) -> DataFrame:
     """Places examples (doc_id, start, doc_tokens, ids) into sequences within all three limits.
 
-    loss_tokens names a column with the number of tokens that bear loss; without it all do. Returns one row
-    per piece: the columns above with `start` moved to the piece, length, sequence_id and offset
+    loss_mask names a binary column with one byte for each token, 0 where it bears no loss; without it, and
+    where it is null, all tokens do. Returns one row per piece: the columns above with `start` moved to the piece, length, sequence_id and offset
     (long; offsets in a sequence have no gaps). Each token lands in exactly one piece. An example
     without tokens is left out. An empty table gives an empty result. `rows` tells about how many
     examples there are, where counting them would mean making them first.
@@ -169,8 +175,13 @@ def pack(
     def fill(table: pa.Table) -> pa.Table:
         ids = table.column("ids").to_pylist()
         some = [i for i, x in enumerate(ids) if x]
-        sizes = np.array([[len(ids[i]) // 4, 1, table.column("loss")[i].as_py()] for i in some], np.int64).reshape(-1, 3)
-        rows = place(sizes, limits, cut)
+        tokens = np.array([len(ids[i]) // 4 for i in some], np.int64)
+        losses = None
+        if loss_mask:
+            masks = [np.frombuffer(table.column("mask")[i].as_py() or b"\1" * n, np.uint8) for i, n in zip(some, tokens.tolist(), strict=True)]
+            losses = [np.concatenate([[0], np.cumsum(mask != 0)]) for mask in masks]
+        bearing = tokens if losses is None else np.array([x[-1] for x in losses], np.int64)
+        rows = place(np.stack([tokens, np.ones_like(tokens), bearing], axis=1), limits, cut, losses)
         group = table.column("group")[0].as_py() << 32
         take = pa.array([some[r[0]] for r in rows], pa.int64())
         starts = table.column("start").to_numpy()
@@ -181,8 +192,8 @@ def pack(
             "sequence_id": pa.array([group + r[3] for r in rows], pa.int64()), "offset": pa.array([r[4] for r in rows], pa.int64()),
         })
 
-    loss = F.coalesce(F.col(loss_tokens).cast("long"), F.lit(0)) if loss_tokens else F.octet_length("ids") / 4
+    mask = [F.col(loss_mask).alias("mask")] if loss_mask else []
     return (
-        examples.select("doc_id", "start", "doc_tokens", "ids", loss.cast("long").alias("loss"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("group"))
+        examples.select("doc_id", "start", "doc_tokens", "ids", *mask, F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("group"))
         .groupBy("group").applyInArrow(fill, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long")
     )

@@ -20,7 +20,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """docs less the text, with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (long).
 
     n_repeat_words counts the words in 3-word windows that occur twice or more in the text. Window hashes
-    are sorted together with their places (in their low bits), which puts equal windows side by side;
+    are sorted together with their places, which puts equal windows side by side;
     the words they cover then follow from the gaps between their places. A null text has no words.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -36,19 +36,16 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     measured = measured.select(
         *(c for c in measured.columns if c != "_lines"), F.size("_words").cast("long").alias("n_words"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.length(F.bin(F.size("_words").cast("long"))).alias("_bits"),
     )
     measured = measured.withColumn("_windows", F.when(F.col("n_words") > 2, F.expr("""
-        sort_array(transform(slice(_words, 3, size(_words)), (w, i) -> shiftleft(xxhash64(_words[i], _words[i + 1], w), _bits) | i))
-    """)).otherwise(F.array().cast("array<bigint>")))
+        sort_array(transform(slice(_words, 3, size(_words)), (w, i) -> struct(xxhash64(_words[i], _words[i + 1], w) AS hash, bigint(i) AS place)))
+    """)))
     measured = measured.withColumn("_places", F.expr("""
         sort_array(transform(
-            filter(_windows, (w, i) -> shiftright(w, _bits) = shiftright(get(_windows, i - 1), _bits)
-                                    OR shiftright(w, _bits) = shiftright(get(_windows, i + 1), _bits)),
-            w -> w & (shiftleft(1L, _bits) - 1)))
+            filter(_windows, (w, i) -> w.hash = get(_windows, i - 1).hash OR w.hash = get(_windows, i + 1).hash), w -> w.place))
     """))
     covered = F.expr("aggregate(_places, named_struct('n', 0L, 'end', 0L), (a, p) -> named_struct('n', a.n + p + 3 - greatest(p, a.end), 'end', p + 3), a -> a.n)")
-    return measured.withColumn("n_repeat_words", covered).drop("_words", "_bits", "_windows", "_places")
+    return measured.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0))).drop("_words", "_windows", "_places")
 
 
 def fails(min_words: int = 50, max_repeat_percent: int = 50) -> Column:

@@ -12,6 +12,8 @@ spread over tasks; only calls that need several others, and depend on each other
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,13 +24,22 @@ from crestline.llm.frames import connected_components, saved
 from crestline.llm.words import column
 
 TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None), "integer": int, "number": (int, float)}
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _is_of(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    # A number without a fraction is an integer however it is written.
+    return isinstance(value, TYPES[kind]) or (kind == "integer" and isinstance(value, float) and value.is_integer())
 
 
 def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
     """Where a value departs from a JSON schema: type, enum, required, properties, additionalProperties and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind != "boolean")):
-        return [f"{path} is not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_of(value, kind) for kind in kinds):
+        return [f"{path} is not of type {' or '.join(kinds)}"]
     errors = [f"{path} is not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -44,7 +55,34 @@ def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    # Half of a character pair has no place in text, so it stays escaped.
+    return _LONE_SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _finite(number: str) -> float:
+    value = float(number)
+    if math.isinf(value):
+        raise ValueError(f"{number} is too large")
+    return value
+
+
+def checked(arguments: str | None, schema: str | None) -> tuple[object, list[str]]:
+    """The arguments (None if they can't be read) and what is wrong with them."""
+    def constant(name: str) -> None:
+        raise ValueError(name)
+
+    try:
+        value = json.loads(arguments or "{}", parse_constant=constant, parse_float=_finite)
+        canonical(value)
+    except (ValueError, RecursionError):
+        return None, ["arguments are not JSON"]
+    if not schema:
+        return value, ["tool has no schema"]
+    try:
+        return value, schema_errors(value, json.loads(schema))
+    except (ValueError, TypeError, AttributeError, KeyError, RecursionError):
+        return value, ["tool has no valid schema"]
 
 
 def steps(needs: dict[int, dict[int | None, int]]) -> dict[int, int | None]:
@@ -113,19 +151,10 @@ def call_steps(needs: DataFrame) -> DataFrame:
 
 
 def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def constant(name: str) -> None:
-        raise ValueError(name)
-
     for batch in batches:
         problems, lines = [], []
         for row in batch.select(["call_id", "name", "arguments", "schema", "result", "n_results", "step"]).to_pylist():
-            arguments = None
-            try:
-                arguments = json.loads(row["arguments"] or "{}", parse_constant=constant)
-            except ValueError:
-                errors = ["arguments are not JSON"]
-            else:
-                errors = schema_errors(arguments, json.loads(row["schema"])) if row["schema"] else ["tool has no schema"]
+            arguments, errors = checked(row["arguments"], row["schema"])
             errors += ["no result"] if not row["n_results"] else []
             errors += ["calls need each other in a circle"] if row["step"] is None else []
             problems.append(errors)
@@ -143,7 +172,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     Of calls or results that share an identifier, the first by turn counts, and n_calls and n_results
     tell how many there were. A call without an identifier gets one from its turn and content and has no result.
     Needed calls that don't exist are ignored. step is null for calls in a circle, or behind one.
-    problems lists what is wrong; message is canonical JSON, with null arguments where they can't be read.
+    problems lists what is wrong, a faulty schema included; message is canonical JSON, with null arguments where
+    they can't be read, as with numbers too large for JSON readers or nesting too deep for them.
     """
     kind = calls.schema["conv_id"].dataType.simpleString()
     name = F.coalesce("call_id", F.concat_ws("-", F.lit("unnamed"), "turn", F.hex(F.xxhash64("name", "arguments"))))

@@ -114,6 +114,44 @@ def test_languages(spark, nothing):
     assert language.identify(spark.createDataFrame(rows, "text string, want string"), empty).where("lang_pred = 'und'").count() == len(rows)
 
 
+def test_phrases_equal_a_greedy_search(spark):
+    rnd = random.Random(8)
+    rows = [("".join(rnd.choices("abc é", k=60)), "aa") for _ in range(9)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string").coalesce(1), excerpts=3, excerpt_chars=30)
+    import pyarrow as pa
+
+    texts = ["".join(rnd.choices("abc éx", k=n)) for n in (1, 5, 80, 255)]
+    counts, sizes = language.phrase_counts(model, pa.array(texts))
+    # The sample's substrings, as the automaton accepts them.
+    def accepts(part):
+        at = 0
+        for symbol in part:
+            at = int(model.steps[0][at + int(model.columns[symbol])])
+            if at < 0:
+                return False
+        return True
+
+    for text, count, size in zip(texts, counts[:, 0], sizes, strict=True):
+        body, phrases, part = bytes(language.symbols(pa.array([text]))[0]), 1, b""
+        for symbol in body:
+            longer = part + bytes([symbol])
+            if not accepts(longer):
+                # A symbol that the sample lacks stands before the next phrase.
+                phrases, longer = phrases + 1, longer[-1:] if accepts(longer[-1:]) else b""
+            part = longer
+        assert (count, size) == (phrases, len(body))
+
+
+def test_noise_reads_worse_than_text(spark):
+    rnd = random.Random(9)
+    words = ["".join(rnd.choices("etaoinshrdlu", k=rnd.randint(2, 9))) for _ in range(300)]
+    text = lambda: " ".join(rnd.choices(words, k=80))
+    model = language.fit(spark.createDataFrame([(text(), "aa") for _ in range(60)], "text string, lang string"))
+    rows = [(text(), False), ("".join(rnd.sample(text(), 400)), True), ("xq", False), ("", True), (None, True), ("12", True)]
+    got = language.identify(spark.createDataFrame(rows, "text string, want boolean"), model).collect()
+    assert [r["is_noise"] for r in got] == [w for _, w in rows]
+
+
 def test_copies_do_not_crowd_out_other_texts(spark):
     texts = [(f"text {i} " + "abcdefgh"[i % 8] * 5, "aa") for i in range(20)]
     alone, crowded = (language.fit(spark.createDataFrame(x, "text string, lang string")) for x in (texts, texts + texts[:10] * 50))
@@ -154,6 +192,30 @@ def test_packing_respects_all_limits(cut):
         assert len(parts) <= 5 and sum(n for _, n in parts) <= 64
 
 
+@pytest.mark.parametrize("cut", [True, False])
+def test_packing_counts_loss_tokens_by_their_mask(spark, cut):
+    """Examples with the loss at their end, as answers behind long questions have it."""
+    rnd = np.random.default_rng(6)
+    rows, masks = [], {}
+    for i, n in enumerate([3000, *rnd.integers(1, 900, 150).tolist(), 0]):
+        mask = np.arange(n) >= n - n // 3
+        masks[i] = mask if i % 10 else np.ones(n, bool)
+        rows.append((i, 0, n, np.arange(n, dtype="<u4").tobytes(), mask.astype(np.uint8).tobytes() if i % 10 else None))
+    rows = rows if cut else rows[1:]
+    examples = spark.createDataFrame(rows, "doc_id long, start long, doc_tokens long, ids binary, mask binary").repartition(3)
+    seen, loss, size, parts = collections.defaultdict(list), collections.Counter(), collections.Counter(), collections.Counter()
+    for r in packing.pack(examples, 2048, 6, 600, "mask", cut).collect():
+        assert np.frombuffer(r["ids"], "<u4").tolist() == list(range(r["start"], r["start"] + r["length"]))
+        seen[r["doc_id"]] += range(r["start"], r["start"] + r["length"])
+        loss[r["sequence_id"]] += int(masks[r["doc_id"]][r["start"] : r["start"] + r["length"]].sum())
+        size[r["sequence_id"]] += r["length"]
+        parts[r["sequence_id"]] += 1
+    assert {i: sorted(x) for i, x in seen.items()} == {r[0]: list(range(r[2])) for r in rows if r[2]}
+    whole = {r[0] for r in rows if masks[r[0]].sum() > 600}
+    assert max(size.values()) <= 2048 and max(parts.values()) <= 6
+    assert max(loss.values()) <= 600 if cut else sum(n > 600 for n in loss.values()) == len(whole)
+
+
 def test_secrets_report_weak_parts_only_together(spark):
     token = "Zk3" + "aB9x" * 6
     rows = [("alone " + token,), (f"user: bob99 {token} https://db.example.com/x",), ("user: bob99",), ("password = hunter2222 x",), (None,),
@@ -188,6 +250,16 @@ def test_sketch_differences_are_exact(docs):
     assert got == {r[0]: rows[r[0] - 1][1] for r in rows}
 
 
+def test_stored_fingerprints_tell_their_likeness(spark):
+    words = [f"word{i}" for i in range(400)]
+    texts = [" ".join(words), " ".join(["new", *words[1:]]), " ".join(words[::-1]), "", " \n"]
+    pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    rows = fingerprints.compare_versions(pairs, "a", ["b"]).collect()
+    alone = [fingerprints.likeness(r["a_fingerprint"], r["b_fingerprint"]) for r in rows]
+    assert all(x is None or abs(x - r["b_likeness"]) < 1e-12 for x, r in zip(alone, rows, strict=True))
+    assert alone[1] > 0.9 and alone[2] is None and alone[0] == alone[19] == 1.0
+
+
 def test_shared_scores_equal_single_words():
     scores = {"a": -1.0, "b": -2.0, "ab": -2.5, "abc": -3.0, "c": -4.0, "bc": -3.5}
     words = {"".join(random.Random(i).choices("abcé", k=i % 9)) for i in range(400)}
@@ -233,6 +305,12 @@ def test_quality_measures(docs, nothing):
     assert quality.host_verdicts(nothing).count() == 0
 
 
+def test_windows_of_long_texts_are_told_apart(spark):
+    """Two million different words, then a few that repeat."""
+    docs = spark.range(1).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 2000000), i -> hex(i)), 'x y z x y z') AS text")
+    assert quality.measures(docs).first()["n_repeat_words"] == 6
+
+
 def test_one_bad_host_loses_all_its_documents(spark):
     good = " ".join(f"w{i}" for i in range(60))
     rows = [(i, good if i % 20 == 0 or i >= 100 else "short", "bad" if i < 100 else f"good{i % 4}") for i in range(500)]
@@ -255,6 +333,20 @@ def test_tool_calls(spark):
     assert "arguments are not JSON" in got["a"]["problems"] and "tool has no schema" in got["x"]["problems"]
 
 
+def test_odd_arguments_and_schemas_are_reported():
+    def problems(arguments, schema='{"type":"object"}'):
+        return tool_calls.checked(arguments, schema)[1]
+
+    assert tool_calls.canonical(tool_calls.checked('{"a":"\\ud800é"}', "{}")[0]) == '{"a":"\\ud800é"}'
+    assert problems('{"a":1e999}') == problems("[" * 100_000) == problems('{"a":NaN}') == ["arguments are not JSON"]
+    either = '{"properties":{"a":{"type":["string","null"]},"n":{"type":"integer"}}}'
+    assert problems('{"a":null,"n":1.0}', either) == []
+    assert problems('{"a":1,"n":1.5}', either) == ["$.a is not of type string or null", "$.n is not of type integer"]
+    for schema in ("{", "[1]", '{"type":"text"}', '{"required":5}', '{"properties":{"a":3}}'):
+        assert problems('{"a":1}', schema) == ["tool has no valid schema"]
+    assert problems(None, None) == ["tool has no schema"]
+
+
 def test_steps_of_long_chains_need_no_gathering(spark, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(tool_calls, "connected_components", None)
