@@ -14,23 +14,27 @@ from pyspark.sql import functions as F
 from crestline.llm import language, near_duplicates, packing, secrets, substrings
 from crestline.llm.frames import saved
 
-#: Text in a known language is parsed into phrases of four bytes and more; noise into shorter ones.
-LEAST_PHRASE = 2.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with letters whose text reads like one of the labelled languages; fills in missing labels."""
-    found = language.identify(docs, language.fit(docs))
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("phrase_length") >= LEAST_PHRASE))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Documents whose text reads like one of the labelled languages; fills in missing labels.
+
+    Texts too short to judge stay, and so do all if no document has a label to learn from."""
+    found = language.identify(docs, language.fit(docs)).where(~F.col("is_noise"))
+    known = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, and one row of each id; rows without an id stay."""
+    """One document of each group of near copies, and one of each set of equal rows.
+
+    Rows without an id stay, and so do different texts that share an id, as the groups can't tell them apart."""
     groups = near_duplicates.near_duplicates(docs, size=5, percent=80)
-    rest = docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
+    digest = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg((F.min(digest) != F.max(digest)).alias("differ")).where("differ").select("doc_id")
+    gone = groups.where(~F.col("kept")).select("doc_id").distinct().join(shared, "doc_id", "left_anti")
     alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return rest.withColumn("_alone", alone).dropDuplicates(["doc_id", "_alone"]).select(docs.columns)
+    rest = docs.join(gone, "doc_id", "left_anti").withColumns({"_alone": alone, "_text": F.sha2("text", 256)})
+    return rest.dropDuplicates([c for c in rest.columns if c != "text"]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
