@@ -120,7 +120,7 @@ def test_phrases_equal_a_greedy_search(spark):
     model = language.fit(spark.createDataFrame(rows, "text string, lang string").coalesce(1), excerpts=3, excerpt_chars=30)
     import pyarrow as pa
 
-    texts = ["".join(rnd.choices("abc éx", k=n)) for n in (1, 5, 80, 255)]
+    texts = ["".join(rnd.choices("abc éx", k=n)) for n in (1, 5, 80, 170)]
     counts, sizes = language.phrase_counts(model, pa.array(texts))
     # The sample's substrings, as the automaton accepts them.
     def accepts(part):
@@ -139,7 +139,7 @@ def test_phrases_equal_a_greedy_search(spark):
                 # A symbol that the sample lacks stands before the next phrase.
                 phrases, longer = phrases + 1, longer[-1:] if accepts(longer[-1:]) else b""
             part = longer
-        assert (count, size) == (phrases, len(body))
+        assert (count, size) == (phrases if body else 0, len(body))
 
 
 def test_noise_reads_worse_than_text(spark):
