@@ -30,11 +30,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Rows without an id stay, and so do different texts that share an id, as the groups can't tell them apart."""
     groups = near_duplicates.near_duplicates(docs, size=5, percent=80)
     digest = F.xxhash64("text")
-    shared = docs.groupBy("doc_id").agg((F.min(digest) != F.max(digest)).alias("differ")).where("differ").select("doc_id")
-    gone = groups.where(~F.col("kept")).select("doc_id").distinct().join(shared, "doc_id", "left_anti")
-    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    rest = docs.join(gone, "doc_id", "left_anti").withColumns({"_alone": alone, "_text": F.sha2("text", 256)})
-    return rest.dropDuplicates([c for c in rest.columns if c != "text"]).select(docs.columns)
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n"), (F.min(digest) != F.max(digest)).alias("differ")).where("n > 1 AND doc_id IS NOT NULL")
+    repeated = saved(repeated, "repeated_ids")
+    gone = groups.where(~F.col("kept")).select("doc_id").distinct().join(repeated.where("differ"), "doc_id", "left_anti")
+    rest = docs.join(gone, "doc_id", "left_anti")
+    # Only rows whose id occurs again are compared, so that no other text is shuffled.
+    again = rest.join(repeated, "doc_id", "left_semi").withColumn("_text", F.sha2("text", 256))
+    once = again.dropDuplicates([c for c in again.columns if c != "text"]).select(docs.columns)
+    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
