@@ -388,6 +388,36 @@ def recorded_shop_usage(spark: SparkSession, root: str, target: str | None = Non
     return tasks.recorded_usage(spark, path, ws.settings)
 
 
+def billing_plan_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged shop: how much of its plan is used, balances, next billing date and trial state."""
+    return Workspace(spark, root).billing_plan_usage
+
+
+def shop_account_card(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop, for sales and support: country, orders, setup, support contact, reviews and workflow use."""
+    return Workspace(spark, root).shop_account_card
+
+
+def workflow_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per workflow: runs, tests and their success rates, all time and in the last 30 days."""
+    return Workspace(spark, root).workflow_run_report
+
+
+def revenue_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue bridge from partner payouts."""
+    return Workspace(spark, root).revenue_movements
+
+
+def install_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each install month's shops that are active in every later month."""
+    return Workspace(spark, root).install_cohort_retention
+
+
+def first_workflow_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """App, key and name pairs from trigger to destination of each shop's first workflow."""
+    return Workspace(spark, root).first_workflow_pairs
+
+
 def _feed(root: str, name: str) -> str:
     """A glob matching the table's file or folder, as the streaming file source needs."""
     return f"{root.rstrip('/')}/{name}.parque[t]"

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline.operators import json_paths
-from crestline.plans import activity, attribution, facts, marts, products, quality, revenue, shop_features, staging, tasks
+from crestline.plans import activity, attribution, facts, marts, products, quality, reports, revenue, shop_features, staging, tasks
 from crestline.settings import Settings
 from crestline.sources import seeds
 from crestline.sources.storage import saved
@@ -301,6 +301,31 @@ class Workspace:
     def billing_detail(self) -> DataFrame:
         return products.billing_detail(self.raw("shop_installs"), self.staff)
 
+    # reports ----------------------------------------------------------------
+    @cached_property
+    def billing_plan_usage(self) -> DataFrame:
+        return reports.billing_plan_usage(self.staged_shops, self.settings)
+
+    @cached_property
+    def shop_account_card(self) -> DataFrame:
+        return reports.shop_account_card(self.staged_shops, self.raw("user_profiles"), self.workflows_full)
+
+    @cached_property
+    def workflow_run_report(self) -> DataFrame:
+        return reports.workflow_run_report(self.stg_workflows, self.parsed_tasks, self.settings)
+
+    @cached_property
+    def revenue_movements(self) -> DataFrame:
+        return reports.revenue_movements(self.partner_payout_import, self.settings)
+
+    @cached_property
+    def install_cohort_retention(self) -> DataFrame:
+        return reports.install_cohort_retention(self.stg_shops, self.raw("product_events"), self.settings)
+
+    @cached_property
+    def first_workflow_pairs(self) -> DataFrame:
+        return reports.first_workflow_pairs(shop_features.first_workflows(self.workflows_full, self.named_steps))
+
     # quality ----------------------------------------------------------------
     @cached_property
     def key_uniqueness_audit(self) -> DataFrame:

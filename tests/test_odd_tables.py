@@ -35,6 +35,8 @@ KEYS = {
     "streaming_daily_task_usage": ["shop_subdomain", "day"], "replicated_upsert": ["install_id"],
     "json_flat_columns": ["install_id"], "source_schema_drift": ["table_name", "column_name"], "seed_load": ["line_id"],
     "source_test_gate": ["table_name", "column_name", "rule"], "recorded_shop_usage": ["shop_subdomain"],
+    "billing_plan_usage": ["shop_subdomain"], "shop_account_card": ["shop_subdomain"], "workflow_run_report": ["workflow_id"],
+    "revenue_movements": ["month"], "install_cohort_retention": ["cohort_month", "months_since_install"], "first_workflow_pairs": ["shop_subdomain"],
     "streaming_nth_run": ["shop_subdomain"], "snapshot_history": ["snapshot_date"],
 }
 SINGLE_ROW = ("arr_run_rate", "churn_counts", "staged_row_floor", "orphan_step_percent", "kpi_snapshot")
