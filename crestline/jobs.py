@@ -10,11 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.plans import build, facts, lookups, revenue, tasks, weekly
+from crestline.plans import build, facts, lookups, revenue, tasks, timeline, weekly
 from crestline.plans.workspace import Workspace
 from crestline.sources import sinks, storage
 from crestline.sources.tables import Sources
-from crestline.streaming import feeds
+from crestline.streaming import feeds, outages
 
 
 def stg_shops(spark: SparkSession, root: str, target: str | None = None, floor: int | None = None) -> DataFrame:
@@ -418,6 +418,46 @@ def first_workflow_pairs(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).first_workflow_pairs
 
 
+def acquisition_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Per installing user: the marketing channels touched before on all devices, with first and last touch."""
+    return Workspace(spark, root).acquisition_journeys
+
+
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per acquisition source and campaign: shops won, activated and paying, and their lifetime revenue."""
+    return Workspace(spark, root).campaign_performance
+
+
+def template_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per workflow template: how many shops take it up, keep it enabled and run it successfully."""
+    return Workspace(spark, root).template_performance
+
+
+def usage_billing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop and month: billable actions in the task log against those billed."""
+    return Workspace(spark, root).usage_billing_audit
+
+
+def account_timeline(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write everything that happened to each shop as one list, newest first, and return it."""
+    path = target or storage.scratch_path(spark, "account-timeline")
+    sinks.write_sorted(Workspace(spark, root).account_timeline, path, timeline.TIMELINE_ORDER)
+    return spark.read.parquet(path)
+
+
+def profile_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Add new profile versions to the history of each shop's plan, currency and apps in the target, and return it."""
+    ws = Workspace(spark, root)
+    table = sinks.VersionedTable(spark, target or storage.scratch_path(spark, "profile-history"))
+    timeline.record_versions(table, timeline.profile_versions(ws.raw("user_profiles"), ws.settings))
+    return timeline.profile_history(table)
+
+
+def declared_rule_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted values, ranges, row counts and fill shares declared for billing, workflows, rates and profiles."""
+    return Workspace(spark, root).materialize("staged_shops", "currency_rates", "stg_profiles").declared_rule_checks
+
+
 def _feed(root: str, name: str) -> str:
     """A glob matching the table's file or folder, as the streaming file source needs."""
     return f"{root.rstrip('/')}/{name}.parque[t]"
@@ -452,6 +492,13 @@ def streaming_nth_run(spark: SparkSession, root: str, target: str | None = None)
     return feeds.nth_run(spark, _feed(root, "run_tasks"), f"{base}/table", f"{base}/progress", schema, ws.settings.activation_runs)
 
 
+def streaming_workflow_outages(spark: SparkSession, root: str, target: str | None = None, min_failures: int = 3) -> DataFrame:
+    """Stream run tasks into the times in which a workflow's runs kept failing."""
+    base = target or storage.scratch_path(spark, "workflow-outages")
+    schema = Sources(spark, root).schema_of("run_tasks")
+    return outages.workflow_outages(spark, _feed(root, "run_tasks"), base, f"{base}/progress", schema, min_failures)
+
+
 def incremental_install_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append the install documents newer than the target's latest load time to it, and return them.
 

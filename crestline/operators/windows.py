@@ -36,6 +36,19 @@ def position(df: DataFrame, keys: Sequence, order: Sequence[Column], name: str)
     return df.withColumn(name, F.row_number().over(w))
 
 
+def position_from_latest(df: DataFrame, key: str, ts: str, ties: Sequence[Column], name: str, chunk: str = "month") -> DataFrame:
+    """1-based position within each key, latest `ts` first, then by `ties`.
+
+    Each task numbers the rows of one key and chunk of time, behind those of the key's later chunks, so a key of any
+    size is spread over tasks. Rows without a key form one group; those without a time come last."""
+    rows = df.withColumn("_part", F.struct(F.col(key).alias("key"), F.date_trunc(chunk, ts).alias("chunk")))
+    later = Window.partitionBy("_part.key").orderBy(F.col("_part.chunk").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = sizes.select("_part", F.coalesce(F.sum("_rows").over(later), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(F.col(ts).desc_nulls_last(), *ties))
+    return rows.withColumn("_within", within).join(before, "_part").withColumn(name, F.col("_before") + F.col("_within")).drop("_part", "_before", "_within")
+
+
 def sort_spec(spec: Sequence[tuple[str, str]]) -> list[Column]:
     """Mixed-direction ordering with explicit NULL placement: ("col", "asc"|"desc"), NULLs
     last either way, so the order is the same in every engine."""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestline import settings as S
-from crestline.functions import text
+from crestline.functions import text, times
 from crestline.operators.windows import latest_per_key
+from crestline.settings import Settings
+
+#: Channels that say nothing about what brought a visitor.
+NO_CHANNELS = ("", "undefined", "direct", "in_app")
 
 
 def campaign_param_decode(page_views: DataFrame) -> DataFrame:
@@ -50,16 +54,21 @@ def _is_touch() -> Column:
     return F.col("campaign_source").isNotNull() | F.coalesce(_host_has(host, S.SEARCH_HOSTS), F.lit(False))
 
 
+def latest_installs(page_views: DataFrame) -> DataFrame:
+    """Each user's latest visit to the install page."""
+    path = F.regexp_extract(F.col("page_url"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*([^?#]*)", 1)
+    installs = page_views.where(path.startswith("/install") & F.col("user_id").isNotNull())
+    return latest_per_key(installs, ["user_id"], [F.col("event_ts").desc(), F.col("message_id").desc()]).select(
+        "user_id", "anonymous_id", F.col("event_ts").alias("installed_at")
+    )
+
+
 def first_touch_attribution(page_views: DataFrame) -> DataFrame:
     """Each user's first campaign or search visit at or before their (latest) install view.
 
     A visitor's earliest touch is at or before the install exactly when any touch is, so one
     aggregate per visitor replaces a range join; a busy visitor collapses map-side."""
-    path = F.regexp_extract(F.col("page_url"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    installs = page_views.where(path.startswith("/install") & F.col("user_id").isNotNull())
-    latest = latest_per_key(installs, ["user_id"], [F.col("event_ts").desc(), F.col("message_id").desc()]).select(
-        "user_id", "anonymous_id", F.col("event_ts").alias("installed_at")
-    )
+    latest = latest_installs(page_views)
     touch = F.struct(
         F.col("event_ts").alias("at"),
         F.col("message_id").alias("id"),
@@ -105,3 +114,53 @@ def attribution_merge(first_touch: DataFrame, app_lifecycle: DataFrame) -> DataF
         F.col("utm_medium").alias("medium"),
         F.coalesce(F.col("first_touch_referrer"), F.col("referer")).alias("referrer"),
     )
+
+
+def acquisition_journeys(page_views: DataFrame, s: Settings) -> DataFrame:
+    """The channels that each installing user touched before, on all devices, with the first and last touch.
+
+    Views without a user count for every user that their visitor is known as. Views whose channel can't be
+    told are no touches."""
+    channel, _ = channel_of(F.col("campaign_source"), F.col("page_referrer"))
+    touches = page_views.select(
+        "user_id", "anonymous_id", "event_ts", "message_id", channel.alias("channel"), F.nullif("campaign_name", F.lit("")).alias("campaign")
+    ).where(~F.col("channel").isin(*NO_CHANNELS))
+    known_as = page_views.where("user_id IS NOT NULL").select("anonymous_id", "user_id").distinct()
+    unnamed = touches.where("user_id IS NULL").drop("user_id").join(known_as, "anonymous_id")
+    installs = latest_installs(page_views).select("user_id", "installed_at")
+    journeys = touches.where("user_id IS NOT NULL").unionByName(unnamed).join(installs, "user_id").where("event_ts <= installed_at")
+
+    # A change of channel is found within a day first, so that a user with very many touches is spread over tasks.
+    day = Window.partitionBy("user_id", F.to_date("event_ts")).orderBy("event_ts", "message_id")
+    changed = ~F.col("channel").eqNullSafe(F.lag("channel").over(day))
+    touch = F.struct("event_ts", "message_id", "channel", "campaign").alias("touch")
+    found = journeys.select("user_id", touch, changed.alias("changed")).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("touches"), F.min("touch").alias("first"), F.max("touch").alias("last"),
+        F.array_sort(F.collect_list(F.when(F.col("changed"), F.col("touch")))).alias("turns"))
+    turns = F.filter("turns", lambda turn, i: ~turn["channel"].eqNullSafe(F.get("turns", i - 1)["channel"]))
+
+    def fields(which: str) -> list[Column]:
+        t = F.col(which)
+        return [t["channel"].alias(f"{which}_touch_channel"), t["campaign"].alias(f"{which}_touch_campaign"),
+                times.to_local(t["event_ts"], s.tz).alias(f"{which}_touch_at_pt")]
+
+    return installs.join(found, "user_id", "left").select(
+        "user_id", "installed_at", F.coalesce("touches", F.lit(0)).cast("long").alias("touches"),
+        F.array_join(F.transform(turns, lambda turn: turn["channel"]), " > ").alias("channel_path"), *fields("first"), *fields("last"),
+        times.day_boundaries(times.to_local(F.col("first.event_ts"), s.tz), times.to_local(F.col("installed_at"), s.tz)).alias("days_to_install"))
+
+
+def campaign_performance(merged: DataFrame, activation: DataFrame, ltv: DataFrame) -> DataFrame:
+    """Shops won by each source and campaign, how many of them were activated and pay, and their revenue.
+
+    Case and padding of the names don't matter; shops without attribution share the row of two empty names."""
+    def tidy(name: str) -> Column:
+        return F.coalesce(F.nullif(F.lower(F.trim(name)), F.lit("undefined")), F.lit("")).alias(name)
+
+    shops = merged.select("shop_subdomain", tidy("source"), tidy("campaign"))
+    known = shops.join(activation.select("shop_subdomain", "is_activated"), "shop_subdomain", "left").join(
+        ltv.select("shop_subdomain", "ltv_total"), "shop_subdomain", "left")
+    return known.groupBy("source", "campaign").agg(
+        F.count(F.lit(1)).alias("shops"), F.count_if("is_activated").alias("activated_shops"),
+        F.count_if(F.col("ltv_total") > 0).alias("paying_shops"),
+        F.coalesce(F.sum("ltv_total"), F.lit(0)).cast("decimal(38,2)").alias("ltv_total"))

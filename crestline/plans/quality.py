@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestline import settings as S
@@ -55,6 +55,8 @@ FILLED_COLUMNS = {
 }
 
 STEP_TYPES = ("input", "output")
+BILLING_METHODS = ("shopify", "chargebee")
+MOST_STEPS = 100
 
 # Sources with a load-time column and their freshness limits in hours.
 FRESHNESS_SOURCES = (
@@ -182,3 +184,30 @@ def quality_suite(models: dict[str, DataFrame], floor: int) -> DataFrame:
         record(share.select(F.when(F.col("_s") >= least, 0).otherwise(1).alias("failures")), "not_null_share", "mart_shops", column)
 
     return _union(results).withColumn("passed", F.col("failures") == 0)
+
+
+def declared_rule_checks(models: dict[str, DataFrame], leads: DataFrame) -> DataFrame:
+    """The rules on billing, workflows, rates and profiles, one row each, with the rows that break them.
+
+    `models` holds stg_billing_accounts, stg_shops, mart_workflows, currency_rates and stg_profiles; `leads` has the
+    lead flags of each profile. One in ten shops may lack these flags; every other rule allows no failure."""
+    billing, shops, rates, profiles = (models[t] for t in ("stg_billing_accounts", "stg_shops", "currency_rates", "stg_profiles"))
+    failing, total = F.col("failing_rows"), F.count(F.lit(1)).alias("failing_rows")
+
+    def result(table: str, column: str, rule: str, counted: DataFrame, passed: Column = failing == 0) -> DataFrame:
+        return counted.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+                              failing.cast("long").alias("failing_rows"), passed.alias("passed"))
+
+    counts = checks.equal_rowcount(billing, shops).select(F.abs(F.col("rows") - F.col("other_rows")).alias("failing_rows"))
+    flagged = profiles.join(leads.where("is_pql IS NOT NULL").select("user_key"), "user_key", "left_semi")
+    flagged = flagged.select("shop_subdomain", F.lit(True).alias("flagged")).distinct()
+    unflagged = shops.join(flagged, "shop_subdomain", "left").agg(F.count_if(F.col("flagged").isNull()).alias("failing_rows"), F.count(F.lit(1)).alias("rows"))
+    return _union([
+        result("stg_billing_accounts", "billing_method", "accepted_values", checks.accepted_values(billing, "billing_method", BILLING_METHODS).agg(total)),
+        result("stg_billing_accounts", "shop_subdomain", "equal_rowcount", counts),
+        result("mart_workflows", "step_count", "accepted_range", checks.accepted_range(models["mart_workflows"], "step_count", maximum=MOST_STEPS).agg(total)),
+        result("currency_rates", "currency", "unique", checks.repeated_keys(rates, "currency_rates", "currency").agg(total)),
+        result("currency_rates", "rate", "not_null", rates.where("rate IS NULL").agg(total)),
+        result("stg_profiles", "user_key", "unique", checks.repeated_keys(profiles, "stg_profiles", "user_key").agg(total)),
+        result("stg_shops", "is_pql", "not_null_share", unflagged, 10 * failing <= F.col("rows")),
+    ])

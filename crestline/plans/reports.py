@@ -43,8 +43,11 @@ def shop_account_card(staged: DataFrame, profiles: DataFrame, workflows: DataFra
         F.coalesce("steps", F.lit(0).cast("long")).alias("max_steps_with_deleted"), "app_pairs")
 
 
-def workflow_run_report(workflows: DataFrame, tasks: DataFrame, s: Settings) -> DataFrame:
-    """Runs and tests of every staged workflow, how many succeeded, and how many in the last 30 days."""
+RUN_COUNTS = ("run_count", "run_success_count", "test_count", "test_success_count", "run_count_30d", "run_success_count_30d", "step_count_30d")
+
+
+def workflow_run_counts(tasks: DataFrame, s: Settings) -> DataFrame:
+    """Per workflow with executed tasks: runs, tests and their successes, and the times of the first run and success."""
     m = F.col("_m")
     fails = m["child_fails"].try_cast("long")
     done = tasks.where(m["is_executed"].try_cast("boolean") & (F.col("created_at") < times.ntz(s.as_of))).select(
@@ -53,12 +56,15 @@ def workflow_run_report(workflows: DataFrame, tasks: DataFrame, s: Settings) ->
         (F.col("status").eqNullSafe("success") & (F.coalesce(fails, F.lit(0)) == 0)).alias("ok")).where("workflow_id IS NOT NULL").distinct()
     run, test, ok = F.col("attempt") & ~F.col("test"), F.col("attempt") & F.col("test"), F.col("ok")
     recent = F.col("t") > times.ntz(s.as_of - dt.timedelta(days=30))
-    counts = {"run_count": run, "run_success_count": run & ok, "test_count": test, "test_success_count": test & ok,
-              "run_count_30d": run & recent, "run_success_count_30d": run & ok & recent, "step_count_30d": recent}
-    found = done.groupBy("workflow_id").agg(
-        *(F.count_if(c).alias(name) for name, c in counts.items()), F.min(F.when(run, F.col("t"))).alias("first"), F.min(F.when(run & ok, F.col("t"))).alias("first_ok"))
-    joined = workflows.select("workflow_id", "shop_subdomain").join(found, "workflow_id", "left").fillna(0, list(counts))
-    names = list(counts)
+    counted = (run, run & ok, test, test & ok, run & recent, run & ok & recent, recent)
+    return done.groupBy("workflow_id").agg(
+        *(F.count_if(c).alias(name) for name, c in zip(RUN_COUNTS, counted, strict=True)), F.min(F.when(run, F.col("t"))).alias("first"), F.min(F.when(run & ok, F.col("t"))).alias("first_ok"))
+
+
+def workflow_run_report(workflows: DataFrame, tasks: DataFrame, s: Settings) -> DataFrame:
+    """Runs and tests of every staged workflow, how many succeeded, and how many in the last 30 days."""
+    names = RUN_COUNTS
+    joined = workflows.select("workflow_id", "shop_subdomain").join(workflow_run_counts(tasks, s), "workflow_id", "left").fillna(0, list(names))
     return joined.select(
         "workflow_id", "shop_subdomain", *names[:2],
         F.when(F.col("run_count") > 0, 100.0 * F.col("run_success_count") / F.col("run_count")).alias("run_success_percent"), *names[2:4],
@@ -108,3 +114,35 @@ def install_cohort_retention(shops: DataFrame, events: DataFrame, s: Settings) -
 def first_workflow_pairs(first: DataFrame) -> DataFrame:
     """From trigger to destination of each shop's first workflow: the pairs of apps, keys and names."""
     return first.select("shop_subdomain", "workflow_id", *(F.col(f"first_{x}_pair").alias(f"{x}_pair") for x in ("app", "key", "name")))
+
+
+def template_performance(workflows: DataFrame, tasks: DataFrame, s: Settings) -> DataFrame:
+    """How many shops take up each workflow template, keep it enabled and run it successfully.
+
+    The success rate is over all runs, so busy workflows weigh more. Workflows made without a template have the name ''."""
+    runs = workflow_run_counts(tasks, s).select("workflow_id", "run_count", "run_success_count", "first_ok")
+    days = times.day_boundaries(F.col("created_at_pt"), times.to_local(F.col("first_ok"), s.tz))
+    successful = F.col("run_success_count") > 0
+    return workflows.join(runs, "workflow_id", "left").groupBy("template_name").agg(
+        F.count(F.lit(1)).alias("workflows_count"), F.countDistinct("shop_subdomain").alias("shops_count"),
+        F.count_if(F.col("is_enabled") & ~F.col("is_deleted")).alias("enabled_workflows_count"),
+        F.count_if(successful).alias("successful_workflows_count"),
+        F.try_divide(100.0 * F.sum("run_success_count"), F.sum("run_count")).alias("run_success_percent"),
+        F.avg(F.when(successful, days)).alias("avg_days_to_success"))
+
+
+def usage_billing_audit(classified: DataFrame, charges: DataFrame, features: DataFrame, s: Settings) -> DataFrame:
+    """Billable actions of each shop and UTC month in the task log next to what the shop was billed for.
+
+    Shops and months known to one side only stay, with 0 on the other."""
+    month, past = times.month_start(F.col("created_at")).alias("month"), F.col("created_at") < times.ntz(s.as_of)
+    done = classified.where(F.col("is_billable") & past).select("task_id", "shop_subdomain", month).distinct()
+    run = done.groupBy("shop_subdomain", "month").agg(F.count(F.lit(1)).alias("run_actions"))
+    billed = charges.where(past).groupBy("shop_subdomain", month).agg(
+        F.sum("billed_count").alias("billed_actions"), F.sum("billed_amount").alias("billed_amount"))
+    sums = run.unionByName(billed, allowMissingColumns=True).groupBy("shop_subdomain", "month").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in (("run_actions", "long"), ("billed_actions", "long"), ("billed_amount", "double"))))
+    prices = features.select("shop_subdomain", F.col("price_per_action").try_cast("double").alias("price"))
+    return sums.join(prices, "shop_subdomain", "left").select(
+        "shop_subdomain", "month", "run_actions", "billed_actions", (F.col("billed_actions") - F.col("run_actions")).alias("action_difference"),
+        "billed_amount", (F.col("run_actions") * F.col("price")).alias("expected_amount"))

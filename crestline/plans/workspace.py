@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crestline.operators import json_paths
-from crestline.plans import activity, attribution, facts, marts, products, quality, reports, revenue, shop_features, staging, tasks
+from crestline.plans import activity, attribution, facts, marts, products, quality, reports, revenue, shop_features, staging, tasks, timeline
 from crestline.settings import Settings
 from crestline.sources import seeds
 from crestline.sources.storage import saved
@@ -237,6 +237,14 @@ class Workspace:
     def attribution_merge(self) -> DataFrame:
         return attribution.attribution_merge(self.first_touch_attribution, self.raw("app_lifecycle"))
 
+    @cached_property
+    def acquisition_journeys(self) -> DataFrame:
+        return attribution.acquisition_journeys(self.raw("page_views"), self.settings)
+
+    @cached_property
+    def campaign_performance(self) -> DataFrame:
+        return attribution.campaign_performance(self.attribution_merge, self.nth_billable_run, self.customer_ltv)
+
     # revenue ----------------------------------------------------------------
     @cached_property
     def partner_payout_import(self) -> DataFrame:
@@ -326,6 +334,19 @@ class Workspace:
     def first_workflow_pairs(self) -> DataFrame:
         return reports.first_workflow_pairs(shop_features.first_workflows(self.workflows_full, self.named_steps))
 
+    @cached_property
+    def template_performance(self) -> DataFrame:
+        return reports.template_performance(self.stg_workflows, self.parsed_tasks, self.settings)
+
+    @cached_property
+    def usage_billing_audit(self) -> DataFrame:
+        return reports.usage_billing_audit(self.classified_tasks, self.raw("usage_charges"), self.entitlement_features, self.settings)
+
+    @cached_property
+    def account_timeline(self) -> DataFrame:
+        tables = ("app_lifecycle", "workflows", "usage_charges", "user_profiles", "shop_installs")
+        return timeline.account_timeline(*map(self.raw, tables), self.staff, self.settings)
+
     # quality ----------------------------------------------------------------
     @cached_property
     def key_uniqueness_audit(self) -> DataFrame:
@@ -372,6 +393,11 @@ class Workspace:
     def quality_suite(self) -> DataFrame:
         return quality.quality_suite(self.model_tables(), self.settings.staged_shop_floor)
 
+    @cached_property
+    def declared_rule_checks(self) -> DataFrame:
+        tested = ("stg_billing_accounts", "stg_shops", "mart_workflows", "currency_rates", "stg_profiles")
+        return quality.declared_rule_checks({t: getattr(self, t) for t in tested}, self.lead_qualification)
+
     @cached_property
     def workflow_soft_delete_split(self) -> DataFrame:
         return staging.workflow_soft_delete_split(self.raw("workflows"))

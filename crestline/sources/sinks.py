@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crestline.functions import times
-from crestline.operators.windows import latest_per_key
+from crestline.operators.windows import global_sort, latest_per_key
 from crestline.sources import storage
 
 
@@ -32,6 +32,11 @@ def write_clustered(df: DataFrame, path: str, day_col: str, partitions: int | No
     df.repartitionByRange(n, F.col(day_col)).sortWithinPartitions(day_col).write.mode("overwrite").parquet(path)
 
 
+def write_sorted(df: DataFrame, path: str, spec: Sequence[tuple[str, str]]) -> None:
+    """Rebuild a table in the order of `spec`, within its files and from file to file."""
+    overwrite(global_sort(df, spec), path)
+
+
 def write_measured(df: DataFrame, path: str, measures: Mapping[str, Column], day_col: str | None = None) -> dict[str, object]:
     """Rebuild a table and return aggregates over its rows, taken while they are written."""
     if day_col:
@@ -135,30 +140,36 @@ class VersionedTable:
         mark = self.spark.read.schema("mark timestamp_ntz").json(f"{self.root}/mark-{v:06d}").first()
         return v, (mark["mark"] if mark is not None else None)
 
-    def _stored(self) -> DataFrame | None:
+    def stored(self) -> DataFrame | None:
+        """All rows of the current version, or None before the first."""
         cur = self.current()
         return None if cur is None else self.spark.read.parquet(f"{self.root}/data-{cur[0]:06d}")
 
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first merge."""
-        rows = self._stored()
+        rows = self.stored()
         return None if rows is None else rows.where(~F.col("_deleted")).drop("_deleted")
 
     def merge(self, changes: DataFrame, key: str, order: str, deleted: str) -> bool:
         """Apply a batch of changes: the newest row per key wins, stored or new; keys whose newest row
         is soft-deleted leave the table (a NULL flag keeps the row). A NULL change time is older than
         any other. Batches may overlap, repeat or come late. Returns whether it wrote."""
-        cur, base = self.current(), self._stored()
+        cur, base = self.current(), self.stored()
         stats = changes.agg(F.count(F.lit(1)).alias("n"), F.max(order).alias("m")).first()
         if stats["n"] == 0:
             return False
         new_mark = max((m for m in (stats["m"], cur and cur[1]) if m is not None), default=None)
-        version = (cur[0] + 1) if cur else 1
         fresh = changes.withColumn("_deleted", F.coalesce(F.col(deleted), F.lit(False)))
         pool = fresh if base is None else base.select(*fresh.columns).unionByName(fresh)
         newest = latest_per_key(pool, [key], [F.col(order).desc_nulls_last()])
-        newest.write.mode("overwrite").parquet(f"{self.root}/data-{version:06d}")
-        self.spark.createDataFrame([(None if new_mark is None else str(new_mark),)], "mark string").select(
+        self.commit(newest, new_mark)
+        return True
+
+    def commit(self, rows: DataFrame, mark: dt.datetime | None) -> None:
+        """Make `rows` the next version; `mark` is the highest change time in it."""
+        cur = self.current()
+        version = (cur[0] + 1) if cur else 1
+        rows.write.mode("overwrite").parquet(f"{self.root}/data-{version:06d}")
+        self.spark.createDataFrame([(None if mark is None else str(mark),)], "mark string").select(
             F.col("mark").cast("timestamp_ntz").alias("mark")
         ).coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{self.root}/mark-{version:06d}")
-        return True

@@ -28,8 +28,8 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", NAMES)
 def test_plan_is_distributed_and_jvm_only(spark, name):
-    # These two return what they wrote, so the model behind them is planned instead.
-    written = name in ("daily_revenue_ledger", "partner_payout_import")
+    # These return what they wrote, so the model behind them is planned instead.
+    written = name in ("daily_revenue_ledger", "partner_payout_import", "account_timeline")
     # The smallest tables have fewer shops than the floor of a real build.
     options = {"floor": 30} if name == "nightly_build" else {}
     df = getattr(Workspace(spark, data_dir("0.001")), name) if written else getattr(jobs, name)(spark, data_dir("0.001"), **options)
