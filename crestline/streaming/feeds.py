@@ -106,32 +106,32 @@ def read_funnel_firsts(spark: SparkSession, target: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily task usage
 
-def daily_task_usage(spark: SparkSession, source: str, target: str, checkpoint: str, schema, max_files=None) -> DataFrame:
-    """Billable runs and tasks per shop and UTC day as tasks stream in. Replayed copies are
-    dropped by task id in Spark's state; per (shop, day, run) the state keeps the distinct
-    task count and whether any task was billable, so the daily figures are exact."""
-    raw = read_feed(spark, source, schema, max_files).dropDuplicates(["task_id"])
-    classified = tasks.classify_tasks(tasks.parsed_tasks(raw))
-    per_run = classified.groupBy(
-        "shop_subdomain", F.to_date("created_at").alias("day"), "run_id"
-    ).agg(F.count(F.lit(1)).alias("tasks"), F.max(F.col("is_billable").cast("int")).alias("billable"))
+STORED_TASKS = f"shop_subdomain string, day date, run_id string, task_id string, is_billable boolean, {MONTH_COL} string, {BATCH_COL} long"
+STORED_USAGE = f"shop_subdomain string, day date, billable_runs long, tasks long, {MONTH_COL} string"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn(BATCH_COL, F.lit(batch_id)), target, BATCH_COL)
 
-    writer = per_run.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return read_daily_task_usage(spark, target)
+def daily_task_usage(spark: SparkSession, source: str, target: str, checkpoint: str, schema, max_files=None) -> DataFrame:
+    """Billable runs and tasks per shop and UTC day as tasks stream in. Replayed copies count once.
 
+    The tasks are stored by month. A batch adds its own and counts the months that it touched again, so tasks may
+    come or be replayed at any time, and the stream holds no state that grows with the log."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        month = F.coalesce(F.date_format("created_at", "yyyy-MM"), F.lit("none"))
+        arrived = tasks.classify_tasks(tasks.parsed_tasks(batch)).select(
+            "shop_subdomain", F.to_date("created_at").alias("day"), "run_id", "task_id", "is_billable", month.alias(MONTH_COL))
+        spread = arrived.distinct().withColumn(BATCH_COL, F.lit(batch_id)).hint("rebalance", MONTH_COL)
+        replace_partitions(spread, f"{target}/tasks", MONTH_COL, BATCH_COL)
+
+        stored = spark.read.schema(STORED_TASKS).parquet(f"{target}/tasks").where(F.col(BATCH_COL) <= batch_id)
+        months = [row[0] for row in stored.where(F.col(BATCH_COL) == batch_id).select(MONTH_COL).distinct().collect()]
+        single = stored.where(F.col(MONTH_COL).isin(months)).drop(BATCH_COL).distinct()
+        runs = single.groupBy(MONTH_COL, "shop_subdomain", "day", "run_id").agg(
+            F.count(F.lit(1)).alias("tasks"), F.bool_or("is_billable").alias("billable"))
+        usage = runs.groupBy(MONTH_COL, "shop_subdomain", "day").agg(F.count_if("billable").alias("billable_runs"), F.sum("tasks").alias("tasks"))
+        replace_partitions(usage.hint("rebalance", MONTH_COL), f"{target}/usage", MONTH_COL)
 
-def read_daily_task_usage(spark: SparkSession, target: str) -> DataFrame:
-    """Latest state of each (shop, day, run), rolled up to (shop, day)."""
-    changes = spark.read.parquet(target)
-    current = latest_per_key(changes, ["shop_subdomain", "day", "run_id"], [F.col(BATCH_COL).desc()])
-    return current.groupBy("shop_subdomain", "day").agg(
-        F.count_if(F.col("billable") == 1).alias("billable_runs"),
-        F.sum("tasks").cast("long").alias("tasks"),
-    )
+    run_until_caught_up(read_feed(spark, source, schema, max_files), handle, checkpoint)
+    return spark.read.schema(STORED_USAGE).parquet(f"{target}/usage").drop(MONTH_COL)
 
 
 # ---------------------------------------------------------------- first runs

@@ -135,6 +135,24 @@ def test_daily_task_usage_ignores_replays(spark):
     assert [tuple(r) for r in out.collect()] == [("s1", dt.date(2024, 1, 1), 1, 4)]
 
 
+def test_daily_task_usage_counts_late_tasks_of_any_month(spark):
+    rnd = random.Random(6)
+    meta = '{"trigger": {"step_type": "%s"}, "parents": [{"task_id": "r%d"}]}'
+    rows = [(f"t{i}", f"s{i % 3}", "success", dt.datetime(2024, 1, 30) + dt.timedelta(hours=rnd.randrange(200)), meta % (rnd.choice(("input", "output")), rnd.randrange(60))) for i in range(300)]
+    want = {}
+    for task, shop, _, at, metadata in rows:
+        runs, ids = want.setdefault((shop, at.date()), (set(), set()))
+        ids.add(task)
+        if '"input"' in metadata:
+            runs.add(metadata.split('"r')[1])
+    src, base = fresh_dir("usage-src"), fresh_dir("usage-out")
+    for i in range(3):
+        # Each batch holds tasks of all days, and repeats some of the one before.
+        spark.createDataFrame(rows[max(0, i * 100 - 20) : (i + 1) * 100], TASK_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        out = feeds.daily_task_usage(spark, os.path.join(src, "part*"), f"{base}/table", f"{base}/progress", TASK_SCHEMA)
+    assert sorted(map(tuple, out.collect())) == sorted((*key, len(runs), len(ids)) for key, (runs, ids) in want.items())
+
+
 def test_rerunning_a_ledger_day_replaces_it(spark):
     from crestline.plans.revenue import write_ledger
 
