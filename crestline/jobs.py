@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.plans import build, facts, lookups, revenue, tasks, timeline, weekly
+from crestline.plans import build, facts, lookups, reports, revenue, tasks, timeline, weekly
 from crestline.plans.workspace import Workspace
 from crestline.sources import sinks, storage
 from crestline.sources.tables import Sources
@@ -433,6 +433,17 @@ def template_performance(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).template_performance
 
 
+def account_id_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop with workflows, its largest install id; those of all shops without workflows share a row with a NULL shop."""
+    return Workspace(spark, root).account_id_lookup
+
+
+def crm_accounts(spark: SparkSession, root: str, link: str = "https://admin.shopify.com/store/{}") -> DataFrame:
+    """One wide row per staged shop for a CRM: account, billing and workflow use, with a link to the shop."""
+    ws = Workspace(spark, root).materialize("staged_shops")
+    return reports.crm_accounts(ws.stg_shops, {"billing": ws.stg_billing_accounts, "usage": ws.shop_workflow_usage}, link)
+
+
 def usage_billing_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per shop and month: billable actions in the task log against those billed."""
     return Workspace(spark, root).usage_billing_audit

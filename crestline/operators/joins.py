@@ -36,10 +36,13 @@ def next_event(events: DataFrame, key: str, ts: str, starts: Column, ends: Colum
 
 def id_lookup(keys: DataFrame, accounts: DataFrame, key: str, account_id: str, out: str) -> DataFrame:
     """The largest account id per key, keeping every account: accounts whose key matches no
-    row of `keys` collapse into one group with a NULL key (a right join, then `max`)."""
+    row of `keys` collapse into one group with a NULL key.
+
+    Accounts are reduced to one per key before the join, so a key with very many of them is no burden."""
     k = keys.select(F.col(key).alias("_lk")).distinct()
-    joined = k.join(accounts, k["_lk"] == accounts[key], "right")
-    return joined.groupBy(F.col("_lk").alias(key)).agg(F.max(account_id).alias(out))
+    largest = accounts.groupBy(key).agg(F.max(account_id).alias(out))
+    joined = k.join(largest, k["_lk"] == largest[key], "right")
+    return joined.groupBy(F.col("_lk").alias(key)).agg(F.max(out).alias(out))
 
 
 def union_tagged(frames: dict[str, DataFrame], label: str | None = "source") -> DataFrame:

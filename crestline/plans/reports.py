@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestline.functions import numbers, times
+from crestline.functions import numbers, text, times
+from crestline.operators.columns import drop_prefixed, prefixed
 from crestline.operators.windows import latest_per_key
 from crestline.plans import marts
 from crestline.settings import Settings
@@ -146,3 +147,20 @@ def usage_billing_audit(classified: DataFrame, charges: DataFrame, features: Dat
     return sums.join(prices, "shop_subdomain", "left").select(
         "shop_subdomain", "month", "run_actions", "billed_actions", (F.col("billed_actions") - F.col("run_actions")).alias("action_difference"),
         "billed_amount", (F.col("run_actions") * F.col("price")).alias("expected_amount"))
+
+
+#: Columns for cohort analysis, of no use to those who talk to a shop.
+ANALYSIS_PREFIXES = ("account_cohort_", "account_latest_", "account_first_installed_at_utc")
+
+
+def crm_accounts(shops: DataFrame, details: dict[str, DataFrame], link: str) -> DataFrame:
+    """One wide row per shop for a CRM, with a link to the shop.
+
+    Each column is named for the table it comes from (`details` maps a prefix to a table with one row per shop), so a
+    column that a table gains reaches the CRM without a change here. `link` has one `{}` for the shop's subdomain."""
+    wide = shops.select("shop_subdomain", text.deep_link(link, F.col("shop_subdomain")).alias("shop_link"))
+    for prefix, table in {"account": shops, **details}.items():
+        # Prefixing leaves the shop out, so it goes along under another name.
+        part, key = prefixed(table.withColumn("of_shop", F.col("shop_subdomain")), prefix), f"{prefix}_of_shop"
+        wide = wide.join(part, F.col("shop_subdomain") == F.col(key), "left").drop(key)
+    return drop_prefixed(wide, ANALYSIS_PREFIXES)

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestline.operators import json_paths
+from crestline.operators import joins, json_paths
 from crestline.plans import activity, attribution, facts, marts, products, quality, reports, revenue, shop_features, staging, tasks, timeline
 from crestline.settings import Settings
 from crestline.sources import seeds
@@ -338,6 +338,10 @@ class Workspace:
     def template_performance(self) -> DataFrame:
         return reports.template_performance(self.stg_workflows, self.parsed_tasks, self.settings)
 
+    @cached_property
+    def account_id_lookup(self) -> DataFrame:
+        return joins.id_lookup(self.raw("workflows"), self.raw("shop_installs"), "shop_subdomain", "install_id", "account_id")
+
     @cached_property
     def usage_billing_audit(self) -> DataFrame:
         return reports.usage_billing_audit(self.classified_tasks, self.raw("usage_charges"), self.entitlement_features, self.settings)

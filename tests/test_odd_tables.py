@@ -38,6 +38,7 @@ KEYS = {
     "billing_plan_usage": ["shop_subdomain"], "shop_account_card": ["shop_subdomain"], "workflow_run_report": ["workflow_id"],
     "revenue_movements": ["month"], "install_cohort_retention": ["cohort_month", "months_since_install"], "first_workflow_pairs": ["shop_subdomain"],
     "streaming_nth_run": ["shop_subdomain"], "snapshot_history": ["snapshot_date"],
+    "account_id_lookup": ["shop_subdomain"], "crm_accounts": ["shop_subdomain"],
     "account_timeline": ["shop_subdomain", "position"], "acquisition_journeys": ["user_id"], "campaign_performance": ["source", "campaign"],
     "declared_rule_checks": ["table_name", "column_name", "rule"], "profile_history": ["shop_subdomain", "valid_from"],
     "streaming_workflow_outages": ["first_task_id"], "template_performance": ["template_name"], "usage_billing_audit": ["shop_subdomain", "month"],
