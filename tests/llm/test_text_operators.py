@@ -267,6 +267,23 @@ def test_shared_scores_equal_single_words():
     assert token_counts.segment_counts(["abcé", "", "cab"], scores) == {"abcé": 3, "": 0, "cab": 2}
 
 
+def test_token_counts_equal_a_search_of_all_segmentations():
+    rnd = random.Random(8)
+    pieces = {"".join(rnd.choices("abé", k=rnd.randrange(1, 5))) for _ in range(25)} - {"é"}
+    scores = {piece: -rnd.uniform(1, 9) for piece in sorted(pieces)}
+    unknown = min(scores.values()) - 10
+
+    def best(word):
+        if not word:
+            return 0.0, 0
+        size = len(word[0].encode())
+        options = [(unknown * size, size, word[1:])] + [(scores[word[:n]], 1, word[n:]) for n in range(1, len(word) + 1) if word[:n] in scores]
+        return max((score + best(rest)[0], tokens + best(rest)[1]) for score, tokens, rest in options)
+
+    words = {"".join(rnd.choices("abé", k=rnd.randrange(9))) for _ in range(150)}
+    assert token_counts.segment_counts(words, scores) == {w: best(w)[1] for w in words}
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs TOKENIZER_DIR")
 def test_bpe_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
